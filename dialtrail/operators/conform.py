@@ -73,7 +73,10 @@ def stored_columns() -> list[Column]:
 def conform_records(records: DataFrame, check_day: bool = False) -> DataFrame:
     """Every record with its ``reasons`` and the 50 fields in stored types plus call time and day.
 
-    The checks and conversions all run in one projection over the records.
+    The checks and conversions all run in one projection over the records;
+    ``raw_id`` keeps the id as it arrived. Callers that filter on ``reasons``
+    and then join should checkpoint this result first, so that the filter's
+    large expression does not travel into later plans as a constraint.
     """
     keys = [k for k in RECORD_KEYS if k in records.columns]
     extra = ["record_json"] if "record_json" in records.columns else []
@@ -81,6 +84,7 @@ def conform_records(records: DataFrame, check_day: bool = False) -> DataFrame:
     return records.select(
         *keys,
         *extra,
+        F.col("id").alias("raw_id"),
         reject_reasons(check_day).alias("reasons"),
         *stored_columns(),
         ts.alias("call_ts"),
@@ -90,7 +94,7 @@ def conform_records(records: DataFrame, check_day: bool = False) -> DataFrame:
 
 def conform_types(records: DataFrame) -> DataFrame:
     """Records that fit the stored types, converted."""
-    return conform_records(records).where(F.size("reasons") == 0).drop("reasons")
+    return conform_records(records).where(F.size("reasons") == 0).drop("reasons", "raw_id")
 
 
 def project_fields(raw_records: DataFrame, spec: Sequence[tuple[str, bool]]) -> DataFrame:

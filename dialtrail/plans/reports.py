@@ -22,6 +22,7 @@ from dialtrail.functions.links import lacks_scheme, with_scheme
 from dialtrail.functions.time import days_between
 from dialtrail.operators.filters import range_scope_condition
 from dialtrail.plans.warehouse import Warehouse
+from dialtrail.session import tune_for_wide_records
 from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, rows_of_days, write_day_partitions
 from dialtrail.sources.feeds import response_outcomes, source_calls, source_campaigns, source_sites, unwrap_envelopes
 from dialtrail.sources.tables import read_calls, read_table, scan_erp_calls
@@ -32,6 +33,7 @@ def _calls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
+    tune_for_wide_records(spark)
     return read_table(spark, root, "feed_responses")
 
 
@@ -300,7 +302,7 @@ def conform_types_job(spark: SparkSession, root: str, days: Sequence[str] | None
     warehouse = warehouse or Warehouse.fresh(spark, "conform_types")
     records = source_calls(_responses(spark, root), days=days)
     checked = materialise(conform_records(records))
-    append_table(checked.where(F.size("reasons") > 0).select("response_id", "request_day", "reasons"), warehouse.quarantine)
+    append_table(checked.where(F.size("reasons") > 0).select("response_id", "request_day", "raw_id", "call_date", "reasons"), warehouse.quarantine)
     valid = checked.where(F.size("reasons") == 0)
     return valid.select(
         "response_id", "id", "call_date", "numa", "wait_time", "duration", "site_id", "ac_id", "city", "is_transfer", "file_link", "tags"
@@ -342,8 +344,8 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_vs_stored_diff(spark: SparkSession, root: str) -> DataFrame:
     """Contact ids that a re-fetched day's feed and the stored table disagree on."""
-    conformed = conform_types(source_calls(_responses(spark, root)))
-    return feed_vs_stored(conformed, _calls(spark, root))
+    checked = materialise(conform_records(source_calls(_responses(spark, root))))
+    return feed_vs_stored(checked.where(F.size("reasons") == 0), _calls(spark, root))
 
 
 # Dimension steps -----------------------------------------------------------

@@ -27,18 +27,33 @@ def build_session(
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+WIDE_RECORD_SETTINGS = {
+    # Call records carry 50 converted fields; deriving constraints from every
+    # alias of such projections costs the optimizer more than it saves.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def tune_for_wide_records(spark: SparkSession) -> None:
+    """Settings the record-conforming jobs rely on, applied to the session."""
+    for key, value in WIDE_RECORD_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
