@@ -64,3 +64,25 @@ def range_scope_condition(first: str | dt.date, last: str | dt.date, site_ids: S
         & in_own_day_open(F.col("call_ts"), day)
         & sites_condition(site_ids)
     )
+
+
+# Reference SQL (DuckDB) for the filters with their default parameters.
+
+CALL_TIME_SQL = (
+    "CASE WHEN regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_cast(call_date AS TIMESTAMP) END"
+)
+
+FILTER_PERIOD_SQL = f"""
+SELECT call_key, call_date FROM web_calls
+WHERE {CALL_TIME_SQL} > TIMESTAMP '2025-04-15 00:00:00' AND {CALL_TIME_SQL} < TIMESTAMP '2025-04-15 23:59:59'
+"""
+
+FILTER_SITES_SQL = "SELECT call_key, site_id FROM web_calls WHERE site_id IN (10001, 10002, 10003)"
+
+FILTER_UNMATCHED_SQL = "SELECT call_key, id FROM web_calls WHERE erp_call_id IS NULL"
+
+FILTER_SCHEMELESS_LINKS_SQL = """
+SELECT call_key, file_link FROM web_calls
+WHERE file_link IS NOT NULL AND length(file_link) > 0 AND lower(substr(file_link, 1, 4)) <> 'http'
+"""

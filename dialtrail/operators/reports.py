@@ -375,3 +375,246 @@ def clean_search_text_report(calls: DataFrame) -> DataFrame:
     return calls.select(
         "call_key", clean_search_text("search_query").alias("search_query"), clean_search_text("last_query").alias("last_query")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), written
+# from each report's definition rather than from the Spark plan.
+
+PARSED_CALLS_SQL = """
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_cast(call_date AS TIMESTAMP) END AS call_ts
+  FROM web_calls
+),
+calls AS (SELECT *, CAST(call_ts AS DATE) AS call_day FROM parsed)
+"""
+
+CALLS_BY_CAMPAIGN_DAY_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT call_day, ac_id,
+       count(DISTINCT id) AS calls,
+       count(DISTINCT CASE WHEN status = 'normal' THEN id END) AS answered,
+       count(DISTINCT CASE WHEN status = 'lost' THEN id END) AS lost,
+       count(*) AS rows
+FROM calls WHERE call_day IS NOT NULL GROUP BY call_day, ac_id
+"""
+
+CALLS_BY_SITE_DAY_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT c.call_day, c.site_id, s.domain, count(*) AS calls,
+       count(*) FILTER (WHERE c.status = 'normal') AS answered,
+       avg(c.duration) FILTER (WHERE c.status = 'normal') AS mean_duration
+FROM calls c LEFT JOIN sites s ON s.id = c.site_id
+WHERE c.call_day IS NOT NULL GROUP BY c.call_day, c.site_id, s.domain
+"""
+
+LOST_CALL_RATE_BY_HOUR_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT site_id, CAST(hour(call_ts) AS INTEGER) AS hour, count(*) AS calls,
+       count(*) FILTER (WHERE status = 'lost') AS lost,
+       count(*) FILTER (WHERE status = 'lost') / count(*) AS lost_rate
+FROM calls WHERE call_day IS NOT NULL AND direction = 'in' GROUP BY ALL
+"""
+
+ERP_LINK_RATE_BY_DAY_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT call_day, count(*) AS calls, count(erp_call_id) AS linked,
+       count(*) FILTER (WHERE erp_call_id IS NOT NULL AND erp_call_id NOT IN (SELECT calls_id FROM erp_calls)) AS dangling,
+       count(erp_call_id) / count(*) AS link_rate
+FROM calls WHERE call_day IS NOT NULL GROUP BY call_day
+"""
+
+UTM_CHANNEL_BREAKDOWN_SQL = """
+SELECT lower(regexp_replace(utm_source, '^\\s+|\\s+$', '', 'g')) AS source,
+       lower(regexp_replace(utm_medium, '^\\s+|\\s+$', '', 'g')) AS medium,
+       count(*) AS calls, count(*) FILTER (WHERE status = 'normal') AS answered,
+       count(*) FILTER (WHERE sale_date IS NOT NULL AND sale_date <> '') AS with_sale
+FROM web_calls GROUP BY ALL
+"""
+
+FIRST_VS_LAST_CAMPAIGN_SQL = """
+WITH names AS (SELECT id, arg_max(name, campaign_key) AS name FROM campaigns WHERE id IS NOT NULL GROUP BY id),
+pairs AS (SELECT visitor_first_ac, ac_id, count(*) AS calls FROM web_calls
+          WHERE visitor_first_ac IS NOT NULL AND ac_id IS NOT NULL GROUP BY ALL)
+SELECT p.visitor_first_ac, p.ac_id, p.calls, p.visitor_first_ac = p.ac_id AS same,
+       f.name AS first_name, l.name AS last_name
+FROM pairs p LEFT JOIN names f ON f.id = p.visitor_first_ac LEFT JOIN names l ON l.id = p.ac_id
+"""
+
+REPEAT_CALLERS_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT numa, count(DISTINCT id) AS calls, min(call_ts) AS first_call, max(call_ts) AS last_call,
+       count(DISTINCT call_day) AS days
+FROM calls WHERE numa IS NOT NULL AND numa <> '' AND call_day IS NOT NULL
+GROUP BY numa HAVING count(DISTINCT id) >= 2
+"""
+
+OPERATOR_STATS_SQL = """
+SELECT operator_name, count(*) AS calls, CAST(sum(coalesce(duration, 0)) AS BIGINT) AS talk_seconds,
+       avg(wait_time) AS mean_wait, count(*) FILTER (WHERE is_transfer = '1') AS transfers
+FROM web_calls WHERE status = 'normal' AND operator_name IS NOT NULL GROUP BY operator_name
+"""
+
+SALE_REVENUE_BY_CAMPAIGN_SQL = """
+WITH s AS (
+  SELECT ac_id, replace(replace(sale_cost, ' ', ''), ',', '.') AS t FROM web_calls
+  WHERE sale_cost IS NOT NULL AND sale_cost <> ''
+), a AS (
+  SELECT ac_id, CASE WHEN regexp_full_match(t, '[0-9]+([.][0-9]{1,2})?') THEN CAST(t AS DECIMAL(18,2)) END AS amount FROM s
+)
+SELECT ac_id, count(amount) AS sales, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue,
+       count(*) FILTER (WHERE amount IS NULL) AS unparsed
+FROM a GROUP BY ac_id
+"""
+
+CALLS_WITH_DIMENSIONS_SQL = """
+WITH names AS (SELECT id, arg_max(name, campaign_key) AS name FROM campaigns WHERE id IS NOT NULL GROUP BY id)
+SELECT c.call_key, c.ac_id, a.name AS campaign_name, c.visitor_first_ac, f.name AS first_campaign_name,
+       c.site_id, s.domain
+FROM web_calls c LEFT JOIN names a ON a.id = c.ac_id LEFT JOIN names f ON f.id = c.visitor_first_ac
+LEFT JOIN sites s ON s.id = c.site_id
+"""
+
+ORPHAN_DIMENSION_KEYS_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+site_uses AS (
+  SELECT 'site' AS dimension, CAST(site_id AS BIGINT) AS id, call_key, call_day FROM calls
+  WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT id FROM sites)
+),
+campaign_ids AS (
+  SELECT DISTINCT call_key, call_day, CAST(x AS BIGINT) AS id
+  FROM (SELECT call_key, call_day, ac_id AS x FROM calls UNION ALL SELECT call_key, call_day, visitor_first_ac FROM calls)
+  WHERE x IS NOT NULL
+),
+campaign_uses AS (
+  SELECT 'campaign' AS dimension, id, call_key, call_day FROM campaign_ids
+  WHERE id NOT IN (SELECT id FROM campaigns WHERE id IS NOT NULL)
+)
+SELECT dimension, id, count(*) AS rows, min(call_day) AS first_day, max(call_day) AS last_day
+FROM (SELECT * FROM site_uses UNION ALL SELECT * FROM campaign_uses) GROUP BY dimension, id
+"""
+
+UNLINKED_ERP_CALLS_SQL = """
+SELECT calls_id, phone, call_datetime FROM erp_calls
+WHERE CAST(call_datetime AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-15'
+  AND calls_id NOT IN (SELECT erp_call_id FROM web_calls WHERE erp_call_id IS NOT NULL)
+"""
+
+SHARED_ERP_LINKS_SQL = """
+SELECT erp_call_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids, min(call_key) AS min_call_key,
+       max(call_key) AS max_call_key
+FROM web_calls WHERE erp_call_id IS NOT NULL GROUP BY erp_call_id HAVING count(*) > 1
+"""
+
+CALLS_BY_SCENARIO_SQL = """
+SELECT scenario_name, count(*) AS calls, count(*) FILTER (WHERE status = 'lost') AS lost,
+       count(*) FILTER (WHERE status = 'lost') / count(*) AS lost_rate, avg(wait_time) AS mean_wait
+FROM web_calls GROUP BY scenario_name
+"""
+
+GEO_CALL_BREAKDOWN_SQL = """
+SELECT regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS country,
+       regexp_replace(region, '^\\s+|\\s+$', '', 'g') AS region,
+       regexp_replace(city, '^\\s+|\\s+$', '', 'g') AS city,
+       count(*) AS calls, count(DISTINCT CASE WHEN numa <> '' THEN numa END) AS callers
+FROM web_calls GROUP BY ALL
+"""
+
+TAG_FREQUENCIES_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+pieces AS (SELECT call_key, call_day, unnest(string_split(tags, ' ')) AS tag FROM calls WHERE call_day IS NOT NULL)
+SELECT call_day, tag, count(DISTINCT call_key) AS calls, count(*) AS uses FROM pieces WHERE tag <> '' GROUP BY ALL
+"""
+
+TOP_CALLERS_BY_DAY_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+counts AS (SELECT call_day, numa, count(*) AS calls FROM calls
+           WHERE call_day IS NOT NULL AND numa IS NOT NULL AND numa <> '' GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY call_day ORDER BY calls DESC, numa) AS INTEGER) AS rank FROM counts)
+SELECT call_day, rank, numa, calls FROM ranked WHERE rank <= 10
+"""
+
+SESSION_TO_CALL_DELAY_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+d AS (
+  SELECT site_id, epoch(call_ts) - epoch(
+           CASE WHEN regexp_full_match(session_start, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_cast(session_start AS TIMESTAMP) END) AS delay
+  FROM calls
+)
+SELECT site_id, count(*) AS n, avg(delay) AS mean_seconds, CAST(max(delay) AS BIGINT) AS max_seconds,
+       count(*) FILTER (WHERE delay < 0) AS negative
+FROM d WHERE delay IS NOT NULL GROUP BY site_id
+"""
+
+LINK_QUALITY_AUDIT_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT c.call_key, c.erp_call_id,
+       CASE WHEN e.calls_id IS NULL THEN 'dangling'
+            WHEN c.numa IS NULL OR e.phone IS NULL OR rtrim(c.numa, ' ') <> rtrim(e.phone, ' ') THEN 'phone_mismatch'
+            WHEN c.call_ts IS NULL OR e.call_datetime IS NULL OR abs(date_diff('minute', c.call_ts, e.call_datetime)) > 1
+                 THEN 'time_mismatch'
+            ELSE 'ok' END AS status
+FROM calls c LEFT JOIN erp_calls e ON e.calls_id = c.erp_call_id
+WHERE c.erp_call_id IS NOT NULL
+"""
+
+MINUTE_BOUNDARY_DIFF_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT c.call_key, c.erp_call_id, CAST(abs(date_diff('minute', c.call_ts, e.call_datetime)) AS BIGINT) AS minutes
+FROM calls c JOIN erp_calls e ON e.calls_id = c.erp_call_id
+WHERE c.call_ts IS NOT NULL AND e.call_datetime IS NOT NULL
+"""
+
+PARSE_CALL_TIME_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT call_key, call_date, call_ts, call_day FROM calls
+"""
+
+DUPLICATE_STORED_CALLS_SQL = """
+SELECT id, count(*) AS n_rows, min(call_key) AS first_key, max(call_key) AS last_key,
+       count(DISTINCT (id, call_date, session_start, communication_type, status, numa, numb, wait_time, duration,
+             file_link, operator_name, coach_name, scenario_name, is_transfer, tags, communication_number, site_id,
+             ac_id, visitor_id, visitor_type, visits_count, other_adv_contacts, country, region, city,
+             visitor_first_ac, search_engine, search_query, page_url, referrer_domain, referrer, ua_client_id,
+             utm_campaign, utm_content, utm_medium, utm_source, utm_term, os_ad_id, os_campaign_id, os_service_name,
+             os_source_id, gclid, yclid, ef_id, session_id, sale_date, sale_cost, direction, last_query,
+             is_visitor_by_numa)) = 1 AS same_content
+FROM web_calls WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+MISSED_CALL_CALLBACKS_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+timed AS (SELECT call_key, numa, status, call_ts FROM calls WHERE call_ts IS NOT NULL AND numa IS NOT NULL AND numa <> ''),
+lost AS (SELECT * FROM timed WHERE status = 'lost'),
+cand AS (
+  SELECT l.call_key, arg_min(n.call_key, (n.call_ts, n.call_key)) AS callback_key,
+         min(epoch(n.call_ts) - epoch(l.call_ts)) AS delay
+  FROM lost l JOIN timed n ON n.numa = l.numa AND n.status = 'normal'
+    AND n.call_ts > l.call_ts AND n.call_ts <= l.call_ts + INTERVAL 1 DAY
+  GROUP BY l.call_key
+)
+SELECT l.call_key, l.numa, c.callback_key, CAST(c.delay AS BIGINT) AS delay_seconds
+FROM lost l LEFT JOIN cand c ON c.call_key = l.call_key
+"""
+
+CALLER_SESSIONS_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+base AS (
+  SELECT numa, call_ts FROM (
+    SELECT numa, call_ts, id, row_number() OVER (PARTITION BY id ORDER BY call_key) AS r FROM calls
+    WHERE numa IS NOT NULL AND numa <> '' AND call_ts IS NOT NULL
+  ) WHERE id IS NULL OR r = 1
+),
+marked AS (
+  SELECT numa, call_ts,
+         CASE WHEN lag(call_ts) OVER (PARTITION BY numa ORDER BY call_ts) IS NULL
+                OR epoch(call_ts) - epoch(lag(call_ts) OVER (PARTITION BY numa ORDER BY call_ts)) > 1800
+              THEN 1 ELSE 0 END AS is_start
+  FROM base
+),
+numbered AS (SELECT *, sum(is_start) OVER (PARTITION BY numa ORDER BY call_ts ROWS UNBOUNDED PRECEDING) AS s FROM marked)
+SELECT numa, min(call_ts) AS session_start, max(call_ts) AS session_end, count(*) AS calls
+FROM numbered GROUP BY numa, s
+"""

@@ -1,9 +1,47 @@
 """Reference SQL for the queries whose result plain SQL can state, keyed by query name.
 
 Each statement runs in DuckDB over the same tables, registered as views under
-their table names; the tests compare it with the Spark plan's result.
+their table names; the tests compare it with the Spark plan's result. The
+statements live beside the code they check.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from dialtrail.operators import checks, filters, reports
+from dialtrail.plans import linking
+
+ORACLE_SQL: dict[str, str] = {
+    "calls_by_campaign_day": reports.CALLS_BY_CAMPAIGN_DAY_SQL,
+    "calls_by_site_day": reports.CALLS_BY_SITE_DAY_SQL,
+    "lost_call_rate_by_hour": reports.LOST_CALL_RATE_BY_HOUR_SQL,
+    "erp_link_rate_by_day": reports.ERP_LINK_RATE_BY_DAY_SQL,
+    "utm_channel_breakdown": reports.UTM_CHANNEL_BREAKDOWN_SQL,
+    "first_vs_last_campaign": reports.FIRST_VS_LAST_CAMPAIGN_SQL,
+    "repeat_callers": reports.REPEAT_CALLERS_SQL,
+    "operator_stats": reports.OPERATOR_STATS_SQL,
+    "sale_revenue_by_campaign": reports.SALE_REVENUE_BY_CAMPAIGN_SQL,
+    "calls_with_dimensions": reports.CALLS_WITH_DIMENSIONS_SQL,
+    "orphan_dimension_keys": reports.ORPHAN_DIMENSION_KEYS_SQL,
+    "unlinked_erp_calls": reports.UNLINKED_ERP_CALLS_SQL,
+    "shared_erp_links": reports.SHARED_ERP_LINKS_SQL,
+    "duplicate_stored_calls": reports.DUPLICATE_STORED_CALLS_SQL,
+    "calls_by_scenario": reports.CALLS_BY_SCENARIO_SQL,
+    "geo_call_breakdown": reports.GEO_CALL_BREAKDOWN_SQL,
+    "tag_frequencies": reports.TAG_FREQUENCIES_SQL,
+    "top_callers_by_day": reports.TOP_CALLERS_BY_DAY_SQL,
+    "session_to_call_delay": reports.SESSION_TO_CALL_DELAY_SQL,
+    "link_quality_audit": reports.LINK_QUALITY_AUDIT_SQL,
+    "minute_boundary_diff": reports.MINUTE_BOUNDARY_DIFF_SQL,
+    "parse_call_time": reports.PARSE_CALL_TIME_SQL,
+    "missed_call_callbacks": reports.MISSED_CALL_CALLBACKS_SQL,
+    "caller_sessions": reports.CALLER_SESSIONS_SQL,
+    "filter_period": filters.FILTER_PERIOD_SQL,
+    "filter_sites": filters.FILTER_SITES_SQL,
+    "filter_unmatched": filters.FILTER_UNMATCHED_SQL,
+    "filter_schemeless_links": filters.FILTER_SCHEMELESS_LINKS_SQL,
+    "count_period": checks.COUNT_PERIOD_SQL,
+    "pending_periods": checks.PENDING_PERIODS_SQL,
+    "match_candidates": linking.MATCH_CANDIDATES_SQL,
+    "apply_matches": linking.APPLY_MATCHES_SQL,
+    "relink_late_erp_calls": linking.RELINK_LATE_ERP_CALLS_SQL,
+}
