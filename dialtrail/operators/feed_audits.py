@@ -60,7 +60,7 @@ def schema_drift(raw_records: DataFrame) -> DataFrame:
 def feed_vs_stored(conformed: DataFrame, calls: DataFrame) -> DataFrame:
     """Per day present in both the feed and the table: contact ids on one side only."""
     feed_ids = (
-        conformed.where(F.col("call_day") == F.col("request_day"))
+        conformed.where((F.col("call_day") == F.col("request_day")) & F.col("id").isNotNull())
         .select(F.col("call_day").alias("day"), "id")
         .distinct()
     )
@@ -71,7 +71,7 @@ def feed_vs_stored(conformed: DataFrame, calls: DataFrame) -> DataFrame:
     feed_side = feed_ids.join(both, "day", "left_semi")
     stored_side = stored_ids.where(F.col("id").isNotNull()).join(both, "day", "left_semi").distinct()
     feed_only = feed_side.join(stored_side, ["day", "id"], "left_anti").withColumn("side", F.lit("feed_only"))
-    stored_only = stored_side.join(feed_side.where(F.col("id").isNotNull()), ["day", "id"], "left_anti").withColumn("side", F.lit("stored_only"))
+    stored_only = stored_side.join(feed_side, ["day", "id"], "left_anti").withColumn("side", F.lit("stored_only"))
     return feed_only.unionByName(stored_only).select("day", "id", "side")
 
 
