@@ -129,12 +129,13 @@ def visitor_identity_components(calls: DataFrame) -> DataFrame:
         proposed = edges.join(ident_label, ["kind", "value"]).groupBy("call_key").agg(F.min("ident_label").alias("new_label"))
         updated = materialise(
             labels.join(proposed, "call_key", "left").select(
-                "call_key", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label")
+                "call_key",
+                F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
+                F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("changed"),
             )
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "call_key").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        labels = updated.select("call_key", "label")
+        if updated.where("changed").limit(1).count() == 0:
             break
     all_calls = calls.select("call_key").join(labels, "call_key", "left").withColumn(
         "component_key", F.coalesce(F.col("label"), F.col("call_key"))

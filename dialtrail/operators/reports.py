@@ -61,12 +61,23 @@ def top_k_per_group(counts: DataFrame, group: list[str], item: str, measure: str
 
 
 def calls_by_campaign_day(calls: DataFrame) -> DataFrame:
-    ids = F.col("id")
-    return _parsed(calls).groupBy("call_day", "ac_id").agg(
-        F.count_distinct(ids).alias("calls"),
-        F.count_distinct(F.when(F.col("status") == "normal", ids)).alias("answered"),
-        F.count_distinct(F.when(F.col("status") == "lost", ids)).alias("lost"),
-        F.count(F.lit(1)).alias("rows"),
+    """Distinct calls per day and campaign, answered and lost, plus all rows.
+
+    Two plain aggregates instead of three distinct counts: first per (day,
+    campaign, id) with its status flags, which pre-aggregates in each task,
+    then per (day, campaign). No row is expanded before the shuffle.
+    """
+    per_id = _parsed(calls).groupBy("call_day", "ac_id", "id").agg(
+        F.max(F.col("status") == "normal").alias("_answered"),
+        F.max(F.col("status") == "lost").alias("_lost"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    has_id = F.col("id").isNotNull()
+    return per_id.groupBy("call_day", "ac_id").agg(
+        F.count_if(has_id).alias("calls"),
+        F.count_if(has_id & F.coalesce(F.col("_answered"), F.lit(False))).alias("answered"),
+        F.count_if(has_id & F.coalesce(F.col("_lost"), F.lit(False))).alias("lost"),
+        F.sum("_rows").cast("long").alias("rows"),
     )
 
 

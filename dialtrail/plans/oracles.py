@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dialtrail.operators import checks, filters, reports
 from dialtrail.plans import linking
+from dialtrail.sources import feeds
 
 ORACLE_SQL: dict[str, str] = {
     "calls_by_campaign_day": reports.CALLS_BY_CAMPAIGN_DAY_SQL,
@@ -44,4 +45,8 @@ ORACLE_SQL: dict[str, str] = {
     "match_candidates": linking.MATCH_CANDIDATES_SQL,
     "apply_matches": linking.APPLY_MATCHES_SQL,
     "relink_late_erp_calls": linking.RELINK_LATE_ERP_CALLS_SQL,
+    "unwrap_envelopes": feeds.UNWRAP_ENVELOPES_SQL,
+    "check_feeds": feeds.CHECK_FEEDS_SQL,
+    "source_campaigns": feeds.SOURCE_CAMPAIGNS_SQL,
+    "source_sites": feeds.SOURCE_SITES_SQL,
 }

@@ -11,20 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtrail.functions.links import lacks_scheme, with_scheme
 from dialtrail.operators import callers, reports
 from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods
-from dialtrail.operators.conform import conform_records, conform_types, flatten_arrays, project_fields
+from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
 from dialtrail.operators.feed_audits import audit_json, encode_json_fields, feed_vs_stored, late_records, rejects, schema_drift
 from dialtrail.operators.filters import filter_period, filter_schemeless_links, filter_sites, filter_unmatched, scope_condition
-from dialtrail.operators.keys import assign_surrogate_keys, stored_max
-from dialtrail.functions.links import lacks_scheme, with_scheme
-from dialtrail.functions.time import days_between
 from dialtrail.operators.filters import range_scope_condition
+from dialtrail.operators.keys import assign_surrogate_keys, stored_max
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import tune_for_wide_records
 from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, rows_of_days, write_day_partitions
-from dialtrail.sources.feeds import response_outcomes, source_calls, source_campaigns, source_sites, unwrap_envelopes
+from dialtrail.sources.feeds import source_calls, source_campaigns, source_sites, unwrap_envelopes
 from dialtrail.sources.tables import read_calls, read_table, scan_erp_calls
 
 

@@ -19,10 +19,17 @@ WAREHOUSE_CONF = "spark.dialtrail.warehouse"
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dialtrail", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "dialtrail",
+    driver_memory: str = "8g",
+    checkpoint: str | None = None,
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
-    spark = (
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    ``checkpoint`` names the shared checkpoint folder (``spark.checkpoint.dir``).
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
@@ -35,8 +42,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.constraintPropagation.enabled", "false")
-        .getOrCreate()
     )
+    if checkpoint:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -54,6 +63,34 @@ def tune_for_wide_records(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Operators that run Python inside tasks (pandas UDFs, stateful stream
+    functions, the feed data source) need the package on every executor; it is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="dialtrail-package-"), "dialtrail.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -64,12 +101,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="dialtrail-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

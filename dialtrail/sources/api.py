@@ -32,6 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from dialtrail.functions.time import days_between
 from dialtrail.plans.warehouse import Warehouse
+from dialtrail.session import ship_package
 from dialtrail.sources.tables import table_path
 
 FEED_PATHS = {"calls": "v1/call/", "campaigns": "v1/ac/", "sites": "v1/site/"}
@@ -172,6 +173,7 @@ class FeedSource(DataSource):
 
 def fetch_feeds(spark: SparkSession, first: str, last: str, **options: str) -> DataFrame:
     """Raw responses of every feed and day in ``first``..``last``, fetched in parallel."""
+    ship_package(spark)
     spark.dataSource.register(FeedSource)
     reader = spark.read.format("callfeed").option("first", first).option("last", last)
     for key, value in options.items():

@@ -154,3 +154,69 @@ def source_sites(responses: DataFrame, days: Sequence[str | dt.date] | None = No
     return winners.select("request_day", "response_id", rec).select(
         "request_day", integer_from_text(F.col("rec.id"), "bigint").alias("id"), F.col("rec.domain").alias("domain")
     )
+
+
+# Reference SQL (DuckDB) for the feed readers.
+
+OK_RESPONSE_SQL = (
+    "(http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "
+    "AND json_extract(body, '$.success')::VARCHAR = 'true' END, false))"
+)
+
+UNWRAP_ENVELOPES_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, feed, request_day, page, http_status, body FROM feed_responses),
+j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc,
+         {OK_RESPONSE_SQL} AS ok
+  FROM r
+)
+SELECT response_id, feed, request_day, page, http_status,
+       CASE WHEN NOT coalesce(ok, false) THEN 'failed'
+            WHEN coalesce(json_array_length(doc, '$.data'), 0) = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+       json_extract_string(doc, '$.message') AS message,
+       CASE WHEN coalesce(ok, false) THEN CAST(coalesce(json_array_length(doc, '$.data'), 0) AS INTEGER) END AS n_records
+FROM j
+"""
+
+CHECK_FEEDS_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, feed, request_day, page, http_status, received_at, body FROM feed_responses),
+j AS (
+  SELECT *, {OK_RESPONSE_SQL} AS ok,
+         CASE WHEN {OK_RESPONSE_SQL} THEN coalesce(json_array_length(body, '$.data'), 0) END AS n
+  FROM r
+),
+pages AS (
+  SELECT feed, request_day, page, bool_or(ok) AS has_success,
+         arg_max(n, (ok, received_at, response_id)) AS n
+  FROM j GROUP BY ALL
+),
+days AS (
+  SELECT feed, request_day, CAST(count(*) AS INTEGER) AS pages,
+         CAST(sum(CASE WHEN has_success THEN n ELSE 0 END) AS BIGINT) AS n_records, bool_and(has_success) AS all_ok
+  FROM pages GROUP BY ALL
+)
+SELECT feed, request_day, pages, n_records,
+       CASE WHEN NOT all_ok THEN 'failed' WHEN n_records = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+       all_ok AND n_records > 0 AS proceed
+FROM days
+"""
+
+
+def _list_records_sql(feed: str, value: str, id_type: str) -> str:
+    return f"""
+WITH ok AS (
+  SELECT DISTINCT response_id, request_day, received_at, body FROM feed_responses
+  WHERE feed = '{feed}' AND {OK_RESPONSE_SQL}
+),
+w AS (SELECT *, row_number() OVER (PARTITION BY request_day ORDER BY received_at DESC, response_id DESC) AS r FROM ok),
+e AS (SELECT request_day, unnest(json_extract(body, '$.data[*]')) AS rec FROM w WHERE r = 1)
+SELECT request_day,
+       CASE WHEN regexp_full_match(json_extract_string(rec, '$.id'), '[+-]?[0-9]+')
+            THEN try_cast(json_extract_string(rec, '$.id') AS {id_type}) END AS id,
+       json_extract_string(rec, '$.{value}') AS {value}
+FROM e
+"""
+
+
+SOURCE_CAMPAIGNS_SQL = _list_records_sql("campaigns", "name", "INTEGER")
+SOURCE_SITES_SQL = _list_records_sql("sites", "domain", "BIGINT")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialtrail.operators.conform import conform_types
 from dialtrail.plans.warehouse import Warehouse
-from dialtrail.session import tune_for_wide_records
+from dialtrail.session import ship_package, tune_for_wide_records
 from dialtrail.sources.feeds import call_records, successful
 from dialtrail.sources.tables import read_if_present
 from dialtrail.streaming.incremental import landed_responses_stream
@@ -101,6 +101,7 @@ def first_record_per_id(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
 
 def dedupe_feed_records(spark: SparkSession, folder: str, output: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     tune_for_wide_records(spark)
+    ship_package(spark)
     responses = landed_responses_stream(spark, folder, max_files_per_trigger)
     unique_responses = successful(responses, "calls").dropDuplicates(["response_id"])
     records = conform_types(call_records(unique_responses)).select("id", "call_date", "response_id", "numa", "received_at")

@@ -13,9 +13,8 @@ from dialtrail.session import CHECKPOINT_CONF, build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="dialtrail-test-checkpoints-"))
+    session = build_session("local[4]", shuffle_partitions=8, checkpoint=tempfile.mkdtemp(prefix="dialtrail-test-checkpoints-"))
+    assert session.sparkContext.getConf().get(CHECKPOINT_CONF)
     yield session
 
 

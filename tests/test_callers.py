@@ -130,3 +130,24 @@ def test_top_k_per_group_matches_full_ranking(spark):
         ranked = sorted(((-m, item) for (gg, item), m in totals.items() if gg == g))[:10]
         want += [(g, i + 1, item) for i, (_, item) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_nearest_matches_equal_pairwise_winners_for_a_busy_number(spark):
+    from dialtrail.operators.matching import best_matches, match_candidates, nearest_matches
+
+    rng = random.Random(11)
+    calls, erp = [], []
+    for k in range(400):
+        numa = "70000000001" if k % 3 else rng.choice(["7002", "7002 ", "", None])
+        ts = BASE + dt.timedelta(seconds=rng.randint(0, 600))
+        calls.append((k, ts.strftime("%Y-%m-%d %H:%M:%S"), numa, None))
+    for j in range(600):
+        phone = "70000000001" if j % 2 else rng.choice(["7002", "", None, "+7002"])
+        # Whole seconds only, so many ERP rows tie on time and on gap.
+        erp.append((1000 + rng.randint(0, 300), phone, BASE + dt.timedelta(seconds=rng.randint(0, 660))))
+    erp = list({(cid, p, t) for cid, p, t in erp})
+    cdf = with_call_time(spark.createDataFrame(calls, "call_key long, call_date string, numa string, erp_call_id long"))
+    edf = spark.createDataFrame(erp, "calls_id long, phone string, call_datetime timestamp_ntz")
+    pairwise = {r.call_key: r.match_id for r in best_matches(match_candidates(cdf, edf)).collect()}
+    nearest = {r.call_key: r.match_id for r in nearest_matches(cdf, edf).collect()}
+    assert pairwise and nearest == pairwise

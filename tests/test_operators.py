@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from dialtrail.functions.json import duplicate_keys_allowed, json_text_reason
 from dialtrail.functions.links import with_scheme
 from dialtrail.functions.text import clean_search_text
@@ -251,4 +249,3 @@ def test_day_filter_reaches_parquet_scan(spark, data_dir):
 
     plan = scan_table(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "call_datetime" in plan.split("PushedFilters")[1][:300]
-    assert F is not None
