@@ -66,7 +66,7 @@ def range_scope_condition(first: str | dt.date, last: str | dt.date, site_ids: S
     )
 
 
-# Reference SQL (DuckDB) for the filters with their default parameters.
+# Oracle SQL (DuckDB) for the filters with their default parameters.
 
 CALL_TIME_SQL = (
     "CASE WHEN regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "

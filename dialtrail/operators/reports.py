@@ -388,7 +388,7 @@ def clean_search_text_report(calls: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), written
+# Oracle SQL (DuckDB, tables registered as views under their names), written
 # from each report's definition rather than from the Spark plan.
 
 PARSED_CALLS_SQL = """

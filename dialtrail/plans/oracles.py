@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state, keyed by query name.
+"""Oracle SQL for the queries whose result plain SQL can state, keyed by query name.
 
 Each statement runs in DuckDB over the same tables, registered as views under
 their table names; the tests compare it with the Spark plan's result. The
@@ -7,8 +7,9 @@ statements live beside the code they check.
 
 from __future__ import annotations
 
-from dialtrail.operators import checks, filters, reports
+from dialtrail.operators import checks, dimensions, filters, reports
 from dialtrail.plans import linking
+from dialtrail.plans import reports as jobs
 from dialtrail.sources import feeds
 
 ORACLE_SQL: dict[str, str] = {
@@ -49,4 +50,14 @@ ORACLE_SQL: dict[str, str] = {
     "check_feeds": feeds.CHECK_FEEDS_SQL,
     "source_campaigns": feeds.SOURCE_CAMPAIGNS_SQL,
     "source_sites": feeds.SOURCE_SITES_SQL,
+    "repair_links": jobs.REPAIR_LINKS_SQL,
+    "repair_stored_links": jobs.REPAIR_STORED_LINKS_SQL,
+    "dedupe_stored_calls": jobs.DEDUPE_STORED_CALLS_SQL,
+    "scan_table": jobs.SCAN_TABLE_SQL,
+    "check_keys": jobs.CHECK_KEYS_SQL,
+    "daily_load_status": checks.DAILY_LOAD_STATUS_SQL,
+    "rename_campaigns": dimensions.DIMENSION_ORACLES["rename_campaigns"],
+    "insert_new_sites": dimensions.DIMENSION_ORACLES["insert_new_sites"],
+    "site_domain_conflicts": dimensions.DIMENSION_ORACLES["site_domain_conflicts"],
+    "campaign_name_history": dimensions.DIMENSION_ORACLES["campaign_name_history"],
 }

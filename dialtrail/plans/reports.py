@@ -430,3 +430,53 @@ def dedupe_stored_calls_job(spark: SparkSession, root: str, warehouse: Warehouse
     record_counts(spark, warehouse.audit, "dedupe_stored_calls", None, {"rows_removed": dropped.count()})
     return kept.select("call_key", "id", "erp_call_id")
 
+
+
+# Oracle SQL (DuckDB) for the maintenance jobs and the ERP scan, default parameters.
+
+_CALL_TIME = (
+    "CASE WHEN regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_cast(call_date AS TIMESTAMP) END"
+)
+_LACKS_SCHEME = "file_link IS NOT NULL AND length(file_link) > 0 AND lower(substr(file_link, 1, 4)) <> 'http'"
+
+REPAIR_LINKS_SQL = f"""
+WITH c AS (SELECT call_key, file_link, {_CALL_TIME} AS t FROM web_calls)
+SELECT call_key,
+       CASE WHEN {_LACKS_SCHEME} THEN 'http:' || file_link ELSE file_link END AS file_link,
+       coalesce({_LACKS_SCHEME}, false) AS repaired
+FROM c WHERE t > TIMESTAMP '2025-04-19 00:00:00' AND t < TIMESTAMP '2025-04-19 23:59:59'
+"""
+
+REPAIR_STORED_LINKS_SQL = f"""
+WITH c AS (SELECT call_key, file_link, {_CALL_TIME} AS t FROM web_calls),
+s AS (
+  SELECT *, coalesce(CAST(t AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-20'
+                     AND t > CAST(CAST(t AS DATE) AS TIMESTAMP)
+                     AND t < CAST(CAST(t AS DATE) AS TIMESTAMP) + INTERVAL '23:59:59', false) AS in_scope
+  FROM c
+)
+SELECT call_key, CASE WHEN in_scope AND {_LACKS_SCHEME} THEN 'http:' || file_link ELSE file_link END AS file_link FROM s
+"""
+
+DEDUPE_STORED_CALLS_SQL = """
+WITH keyed AS (SELECT * FROM web_calls WHERE id IS NOT NULL),
+per_id AS (
+  SELECT id, min(call_key) AS keep, arg_min(erp_call_id, call_key) FILTER (WHERE erp_call_id IS NOT NULL) AS fill
+  FROM keyed GROUP BY id
+)
+SELECT k.call_key, k.id, coalesce(k.erp_call_id, p.fill) AS erp_call_id
+FROM keyed k JOIN per_id p ON p.id = k.id AND k.call_key = p.keep
+UNION ALL
+SELECT call_key, id, erp_call_id FROM web_calls WHERE id IS NULL
+"""
+
+SCAN_TABLE_SQL = """
+SELECT calls_id, phone, call_datetime FROM erp_calls
+WHERE call_datetime >= TIMESTAMP '2025-04-15 23:58:00' AND call_datetime < TIMESTAMP '2025-04-21 00:02:00'
+"""
+
+CHECK_KEYS_SQL = """
+SELECT CAST(id AS VARCHAR) AS key_value, count(*) AS n_rows, CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS problem
+FROM campaigns GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""

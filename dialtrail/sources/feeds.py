@@ -156,7 +156,7 @@ def source_sites(responses: DataFrame, days: Sequence[str | dt.date] | None = No
     )
 
 
-# Reference SQL (DuckDB) for the feed readers.
+# Oracle SQL (DuckDB) for the feed readers.
 
 OK_RESPONSE_SQL = (
     "(http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "

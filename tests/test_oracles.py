@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the rows DuckDB computes from the definition."""
+"""Each query with oracle SQL returns exactly the rows DuckDB computes from the definition."""
 
 import duckdb
 import pytest
@@ -46,6 +46,16 @@ QUERIES = {
     "check_feeds": reports.check_feeds_report,
     "source_campaigns": reports.source_campaigns_report,
     "source_sites": reports.source_sites_report,
+    "repair_links": reports.repair_links_job,
+    "repair_stored_links": reports.repair_stored_links_job,
+    "dedupe_stored_calls": reports.dedupe_stored_calls_job,
+    "scan_table": reports.scan_table,
+    "check_keys": reports.check_keys_report,
+    "daily_load_status": reports.daily_load_status_report,
+    "rename_campaigns": reports.rename_campaigns_job,
+    "insert_new_sites": reports.insert_new_sites_job,
+    "site_domain_conflicts": reports.site_domain_conflicts,
+    "campaign_name_history": reports.campaign_name_history,
 }
 TABLES = ("web_calls", "feed_responses", "erp_calls", "campaigns", "sites")
 
