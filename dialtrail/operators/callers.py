@@ -105,7 +105,8 @@ def visitor_identity_components(calls: DataFrame) -> DataFrame:
 
     Label propagation on the bipartite graph of calls and identifiers: each
     identifier takes the smallest label of its calls, each call the smallest
-    label of its identifiers, until nothing changes. Both steps are grouped
+    label of its identifiers and then the label of that label (pointer
+    jumping), until nothing changes. Both steps are grouped
     aggregates, so a very common identifier is pre-aggregated in every task.
     Each round is checkpointed to keep the plan short. Rounds run until no
     label changes, so every group is complete.
@@ -127,15 +128,23 @@ def visitor_identity_components(calls: DataFrame) -> DataFrame:
     while True:
         ident_label = edges.join(labels, "call_key").groupBy("kind", "value").agg(F.min("label").alias("ident_label"))
         proposed = edges.join(ident_label, ["kind", "value"]).groupBy("call_key").agg(F.min("ident_label").alias("new_label"))
+        hopped = labels.join(proposed, "call_key", "left").select(
+            "call_key",
+            F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
+            F.col("label").alias("old_label"),
+        )
+        # Pointer jumping: a call's label is itself a call of the same group, so
+        # taking that call's label is safe and halves long chains every round.
+        targets = hopped.select(F.col("call_key").alias("target"), F.col("label").alias("target_label"))
         updated = materialise(
-            labels.join(proposed, "call_key", "left").select(
+            hopped.join(targets, hopped["label"] == targets["target"], "left").select(
                 "call_key",
-                F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("target_label"), F.col("label"))).alias("label"),
+                "old_label",
             )
         )
         labels = updated.select("call_key", "label")
-        if updated.where("changed").limit(1).count() == 0:
+        if updated.where(F.col("label") != F.col("old_label")).limit(1).count() == 0:
             break
     all_calls = calls.select("call_key").join(labels, "call_key", "left").withColumn(
         "component_key", F.coalesce(F.col("label"), F.col("call_key"))
