@@ -56,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "scan_table": jobs.SCAN_TABLE_SQL,
     "check_keys": jobs.CHECK_KEYS_SQL,
     "daily_load_status": checks.DAILY_LOAD_STATUS_SQL,
+    "previous_day_periods": checks.PREVIOUS_DAY_PERIODS_SQL,
     "rename_campaigns": dimensions.DIMENSION_ORACLES["rename_campaigns"],
     "insert_new_sites": dimensions.DIMENSION_ORACLES["insert_new_sites"],
     "site_domain_conflicts": dimensions.DIMENSION_ORACLES["site_domain_conflicts"],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dialtrail.functions.links import lacks_scheme, with_scheme
 from dialtrail.operators import callers, reports
-from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods
+from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods, previous_day_periods
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
 from dialtrail.operators.feed_audits import audit_json, encode_json_fields, feed_vs_stored, late_records, rejects, schema_drift
@@ -249,6 +249,12 @@ def daily_load_status_report(spark: SparkSession, root: str, first: str = "2025-
     return daily_load_status(spark, _calls(spark, root), _responses(spark, root), first, last, site_ids)
 
 
+def previous_day_periods_report(spark: SparkSession, root: str) -> DataFrame:
+    """The load period of every day on which responses were landed (the run dates)."""
+    run_dates = _responses(spark, root).select(F.to_date("received_at").alias("run_date")).distinct()
+    return previous_day_periods(run_dates)
+
+
 def check_keys_report(spark: SparkSession, root: str, table: str = "campaigns", key: str = "id") -> DataFrame:
     """Key values that are NULL or repeated."""
     return check_keys(read_table(spark, root, table), key)

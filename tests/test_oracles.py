@@ -52,6 +52,7 @@ QUERIES = {
     "scan_table": reports.scan_table,
     "check_keys": reports.check_keys_report,
     "daily_load_status": reports.daily_load_status_report,
+    "previous_day_periods": reports.previous_day_periods_report,
     "rename_campaigns": reports.rename_campaigns_job,
     "insert_new_sites": reports.insert_new_sites_job,
     "site_domain_conflicts": reports.site_domain_conflicts,
