@@ -100,13 +100,13 @@ def test_records_conforming_and_rejects(spark, data_dir, scale):
     )
     assert got == want
 
-    valid = sorted(
+    valid = [
         (rid, int(v["id"]) if v["id"] else (0 if v["id"] == "" else None), v["call_date"])
         for rid, day, page, v in records
         if not [x for x in reasons(v, day) if x != "wrong_day"]
-    )
-    got_valid = sorted((r.response_id, r.id, r.call_date) for r in reports.conform_types_job(spark, folder).collect())
-    assert got_valid == sorted(valid, key=repr) or sorted(got_valid, key=repr) == sorted(valid, key=repr)
+    ]
+    got_valid = [(r.response_id, r.id, r.call_date) for r in reports.conform_types_job(spark, folder).collect()]
+    assert sorted(got_valid, key=repr) == sorted(valid, key=repr)
 
     first, last = dt.date(2025, 4, 18), dt.date(2025, 5, 1)
     want_rejects = sorted(
