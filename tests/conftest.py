@@ -8,7 +8,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from dialtrail.session import CHECKPOINT_CONF, build_session  # noqa: E402
+from dialtrail.session import CHECKPOINT_CONF, build_session
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ BASE = dt.datetime(2025, 4, 1)
 
 
 def make_calls(spark, n=600, seed=7):
+    """Random calls made up for the test; the phone numbers are invented."""
     rng = random.Random(seed)
     rows = []
     for k in range(n):

@@ -9,6 +9,7 @@ from dialtrail.operators.matching import match_candidates, nearest_matches
 from dialtrail.sources.tables import with_call_time
 
 BASE = dt.datetime(2025, 4, 19, 23, 57, 0)
+# Invented phone numbers, some with a trailing space or a prefix.
 PHONES = st.sampled_from(["7000", "7000 ", "7001", "", None, "+7000"])
 OFFSETS = st.integers(min_value=0, max_value=600)
 

@@ -21,7 +21,7 @@ T = dt.datetime
 
 
 def calls_df(spark, rows):
-    """rows: (call_key, call_date, numa, site_id, erp_call_id)."""
+    """rows: (call_key, call_date, numa, site_id, erp_call_id); numbers and records are made up for the tests."""
     df = spark.createDataFrame(rows, "call_key long, call_date string, numa string, site_id int, erp_call_id long")
     return with_call_time(df)
 
