@@ -66,3 +66,25 @@ def record_counts(spark: SparkSession, path: str, job: str, run_date: str | dt.d
     )
     audit.write.mode("append").parquet(path)
     return audit
+
+
+def export_to_database(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10000,
+    mode: str = "append",
+    truncate: bool = False,
+) -> None:
+    """Write a table into a SQL database in batches of ``batch_size`` rows per statement.
+
+    With ``mode="overwrite"`` and ``truncate`` the target keeps its definition
+    and is emptied first, which is how a staging table is refreshed.
+    """
+    (
+        df.write.mode(mode)
+        .option("batchsize", str(batch_size))
+        .option("truncate", "true" if truncate else "false")
+        .jdbc(url, table, properties=dict(properties or {}))
+    )

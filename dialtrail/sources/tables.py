@@ -73,3 +73,27 @@ def erp_window(erp: DataFrame, first: str | dt.date, last: str | dt.date) -> Dat
 def scan_erp_calls(spark: SparkSession, root: str, first: str | dt.date, last: str | dt.date) -> DataFrame:
     """The ERP phone log for a range of call days, widened for matches across midnight."""
     return erp_window(read_table(spark, root, "erp_calls"), first, last).select("calls_id", "phone", "call_datetime")
+
+
+def read_erp_calls_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    lower_id: int,
+    upper_id: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The ERP phone log read from its SQL database in ``num_partitions`` parallel ranges of ``calls_id``.
+
+    Time-range filters on the result are pushed into each range query.
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column="calls_id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=num_partitions,
+        properties=dict(properties or {}),
+    ).select("calls_id", "phone", "call_datetime")
