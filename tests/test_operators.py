@@ -249,3 +249,19 @@ def test_day_filter_reaches_parquet_scan(spark, data_dir):
 
     plan = scan_table(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "call_datetime" in plan.split("PushedFilters")[1][:300]
+
+
+def test_day_filter_prunes_day_partitions(spark, tmp_path):
+    calls = calls_df(
+        spark,
+        [(1, "2024-01-15 10:00:00", "1", 1, None), (2, "2024-01-16 10:00:00", "1", 1, None), (3, "bad", "1", 1, None)],
+    )
+    path = str(tmp_path / "calls")
+    calls.write.partitionBy("call_day").parquet(path)
+    stored = spark.read.parquet(path)
+    from dialtrail.operators.filters import filter_period
+
+    day = filter_period(stored, "2024-01-15")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "call_day" in plan.split("PartitionFilters")[1][:200]
+    assert [r.call_key for r in day.collect()] == [1]
