@@ -80,3 +80,15 @@ def test_stream_equals_backfill_across_a_restart(spark, data_dir):
     run_dates = [str(d + dt.timedelta(days=1)) for d in days]
     batch = import_days(spark, inputs, run_dates).rows
     assert content(streamed) == content(batch)
+
+
+def test_surrogate_keys_over_the_landed_records(spark, data_dir):
+    from dialtrail.plans.imports import assign_surrogate_keys_job
+
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_dir}/{scale}"
+        top = stored_max(read_table(spark, root, "web_calls"), "call_key")
+        rows = sorted(assign_surrogate_keys_job(spark, root).collect(), key=lambda r: r.call_key)
+        assert [r.call_key for r in rows] == list(range(top + 1, top + 1 + len(rows)))
+        order = [(r.call_day, r.id, r.response_id) for r in rows]
+        assert order == sorted(order)
