@@ -34,9 +34,13 @@ def assign_surrogate_keys(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` ``start_after + 1 .. start_after + n`` in ``order_by`` order."""
-    spark = rows.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges
+    # of a small input; merged ranges stay in order, so the numbering holds.
+    if num_partitions:
+        ranged = rows.repartitionByRange(num_partitions, *order_by)
+    else:
+        ranged = rows.repartitionByRange(*order_by)
+    ordered = ranged.sortWithinPartitions(*order_by)
     tagged = materialise(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     )
