@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dialtrail.functions.arrays import split_tags
 from dialtrail.functions.text import clean_search_text, normalise_term
-from dialtrail.functions.time import as_date, minute_boundaries, parse_call_time, seconds_between
+from dialtrail.functions.time import as_date, minute_boundaries, parse_call_time, seconds_between, wall_seconds
 from dialtrail.schema import CALL_FIELD_NAMES
 
 TOP_K_SPREAD = 64
@@ -185,6 +185,47 @@ def operator_stats(calls: DataFrame) -> DataFrame:
     )
 
 
+def operator_hourly_load(calls: DataFrame) -> DataFrame:
+    """Answered calls and talk time per operator and clock hour, with the days worked in that hour.
+
+    Aggregated first per (operator, hour, day), which pre-aggregates in each
+    task, so the days count is a plain count and a busy operator is never one
+    hot distinct set.
+    """
+    answered = _parsed(calls).where((F.col("status") == "normal") & F.col("operator_name").isNotNull())
+    per_day = answered.groupBy("operator_name", F.hour("call_ts").alias("hour"), "call_day").agg(
+        F.count(F.lit(1)).alias("_calls"),
+        F.sum(F.coalesce(F.col("duration"), F.lit(0))).alias("_talk"),
+    )
+    out = per_day.groupBy("operator_name", "hour").agg(
+        F.sum("_calls").cast("long").alias("calls"),
+        F.sum("_talk").cast("long").alias("talk_seconds"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return out.withColumn("calls_per_day", F.col("calls") / F.col("days"))
+
+
+def erp_match_gap_histogram(calls: DataFrame, erp: DataFrame) -> DataFrame:
+    """How far apart in time linked calls and their ERP rows are: links per signed gap in seconds.
+
+    The gap is the ERP row's time minus the call's time, in whole seconds
+    rounded down, read as wall-clock times with no zone. Every stored call row
+    with a parsed time and a link counts once per ERP row carrying the linked
+    id. Calls are first counted per (linked id, call time), so an ERP id shared
+    by very many calls reaches the join as one row per distinct call time.
+    """
+    linked = (
+        _parsed(calls)
+        .where(F.col("erp_call_id").isNotNull())
+        .groupBy("erp_call_id", "call_ts")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    rows = erp.where(F.col("calls_id").isNotNull() & F.col("call_datetime").isNotNull()).select("calls_id", "call_datetime")
+    joined = linked.join(rows, linked["erp_call_id"] == rows["calls_id"])
+    gap = F.floor(wall_seconds("call_datetime") - wall_seconds("call_ts")).cast("long").alias("gap_seconds")
+    return joined.groupBy(gap).agg(F.sum("_n").cast("long").alias("links"))
+
+
 # A money amount once spaces are removed and a comma is read as the decimal point.
 AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
 
@@ -467,6 +508,23 @@ SELECT operator_name, count(*) AS calls, CAST(sum(coalesce(duration, 0)) AS BIGI
 FROM web_calls WHERE status = 'normal' AND operator_name IS NOT NULL GROUP BY operator_name
 """
 
+OPERATOR_HOURLY_LOAD_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT operator_name, CAST(hour(call_ts) AS INTEGER) AS hour, count(*) AS calls,
+       CAST(sum(coalesce(duration, 0)) AS BIGINT) AS talk_seconds, count(DISTINCT call_day) AS days,
+       count(*) / count(DISTINCT call_day) AS calls_per_day
+FROM calls WHERE call_day IS NOT NULL AND status = 'normal' AND operator_name IS NOT NULL
+GROUP BY ALL
+"""
+
+ERP_MATCH_GAP_HISTOGRAM_SQL = f"""
+WITH {PARSED_CALLS_SQL}
+SELECT CAST(floor(epoch(e.call_datetime) - epoch(c.call_ts)) AS BIGINT) AS gap_seconds, count(*) AS links
+FROM calls c JOIN erp_calls e ON e.calls_id = c.erp_call_id
+WHERE c.call_day IS NOT NULL AND e.call_datetime IS NOT NULL
+GROUP BY ALL
+"""
+
 SALE_REVENUE_BY_CAMPAIGN_SQL = """
 WITH s AS (
   SELECT ac_id, replace(replace(sale_cost, ' ', ''), ',', '.') AS t FROM web_calls

@@ -21,6 +21,8 @@ ORACLE_SQL: dict[str, str] = {
     "first_vs_last_campaign": reports.FIRST_VS_LAST_CAMPAIGN_SQL,
     "repeat_callers": reports.REPEAT_CALLERS_SQL,
     "operator_stats": reports.OPERATOR_STATS_SQL,
+    "operator_hourly_load": reports.OPERATOR_HOURLY_LOAD_SQL,
+    "erp_match_gap_histogram": reports.ERP_MATCH_GAP_HISTOGRAM_SQL,
     "sale_revenue_by_campaign": reports.SALE_REVENUE_BY_CAMPAIGN_SQL,
     "calls_with_dimensions": reports.CALLS_WITH_DIMENSIONS_SQL,
     "orphan_dimension_keys": reports.ORPHAN_DIMENSION_KEYS_SQL,

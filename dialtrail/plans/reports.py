@@ -84,6 +84,16 @@ def operator_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.operator_stats(_calls(spark, root))
 
 
+def operator_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Answered calls, talk time and days worked per operator and clock hour, for staffing."""
+    return reports.operator_hourly_load(_calls(spark, root))
+
+
+def erp_match_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Links per signed gap in seconds between stored calls and their ERP rows, to tune the match rule."""
+    return reports.erp_match_gap_histogram(_calls(spark, root), read_table(spark, root, "erp_calls"))
+
+
 def sale_revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     """Sales and revenue per campaign from the money text, with unparsed amounts counted."""
     return reports.sale_revenue_by_campaign(_calls(spark, root))

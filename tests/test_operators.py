@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 
 from dialtrail.functions.json import duplicate_keys_allowed, json_text_reason
 from dialtrail.functions.links import with_scheme
@@ -13,6 +14,7 @@ from dialtrail.operators.dimensions import checked_new_sites, new_campaigns, ren
 from dialtrail.operators.filters import filter_sites
 from dialtrail.operators.keys import assign_surrogate_keys
 from dialtrail.operators.matching import apply_matches, match_candidates
+from dialtrail.operators.reports import erp_match_gap_histogram, operator_hourly_load
 from dialtrail.schema import CALL_FIELD_NAMES
 from dialtrail.sources.feeds import source_calls, unwrap_envelopes
 from dialtrail.sources.tables import with_call_time
@@ -265,3 +267,51 @@ def test_day_filter_prunes_day_partitions(spark, tmp_path):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "call_day" in plan.split("PartitionFilters")[1][:200]
     assert [r.call_key for r in day.collect()] == [1]
+
+
+def test_gap_histogram_against_plain_python(spark):
+    calls = calls_df(
+        spark,
+        [
+            (1, "2024-01-15 10:00:00", "5", 1, 9),
+            (2, "2024-01-15 10:00:00", "6", 1, 9),  # a second call on the same ERP row
+            (3, "2024-01-15 10:05:30", "7", 1, 8),  # ERP row listed twice, at two times
+            (4, "2024-01-15 10:06:00", "8", 1, 77),  # link to an unknown ERP row
+            (5, "15.01.2024 10:00", "9", 1, 9),  # unparsed time
+            (6, "2024-01-15 10:07:00", "9", 1, None),
+            (7, "2024-01-15 10:08:00", "9", 1, 6),  # ERP row without a time
+        ],
+    )
+    erp = erp_df(
+        spark,
+        [
+            (9, "5", T(2024, 1, 15, 10, 0, 20, 500000)),
+            (8, "7", T(2024, 1, 15, 10, 5, 0)),
+            (8, "7", T(2024, 1, 15, 10, 5, 0)),
+            (6, "9", None),
+        ],
+    )
+    got = {r["gap_seconds"]: r["links"] for r in erp_match_gap_histogram(calls, erp).collect()}
+    call_times = {1: T(2024, 1, 15, 10, 0), 2: T(2024, 1, 15, 10, 0), 3: T(2024, 1, 15, 10, 5, 30)}
+    links = {1: 9, 2: 9, 3: 8}
+    erp_times = {9: [T(2024, 1, 15, 10, 0, 20, 500000)], 8: [T(2024, 1, 15, 10, 5, 0)] * 2}
+    want: dict[int, int] = {}
+    for key, ts in call_times.items():
+        for erp_ts in erp_times[links[key]]:
+            gap = math.floor((erp_ts - ts).total_seconds())
+            want[gap] = want.get(gap, 0) + 1
+    assert got == want == {20: 2, -30: 2}
+
+
+def test_operator_hourly_load_counts_days(spark):
+    schema = "call_date string, status string, operator_name string, duration int"
+    rows = [
+        ("2024-01-15 10:10:00", "normal", "ann", 60),
+        ("2024-01-15 10:50:00", "normal", "ann", None),
+        ("2024-01-16 10:05:00", "normal", "ann", 30),
+        ("2024-01-16 11:05:00", "lost", "ann", 30),
+        ("2024-01-16 11:06:00", "normal", None, 30),
+        ("bad time", "normal", "ann", 30),
+    ]
+    out = operator_hourly_load(with_call_time(spark.createDataFrame(rows, schema))).collect()
+    assert [tuple(r) for r in out] == [("ann", 10, 3, 90, 2, 1.5)]

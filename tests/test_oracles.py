@@ -17,6 +17,8 @@ QUERIES = {
     "first_vs_last_campaign": reports.first_vs_last_campaign,
     "repeat_callers": reports.repeat_callers,
     "operator_stats": reports.operator_stats,
+    "operator_hourly_load": reports.operator_hourly_load,
+    "erp_match_gap_histogram": reports.erp_match_gap_histogram,
     "sale_revenue_by_campaign": reports.sale_revenue_by_campaign,
     "calls_with_dimensions": reports.calls_with_dimensions,
     "orphan_dimension_keys": reports.orphan_dimension_keys,
