@@ -378,6 +378,35 @@ def tag_frequencies(calls: DataFrame) -> DataFrame:
     return per_call.groupBy("call_day", "tag").agg(F.count(F.lit(1)).alias("calls"), F.sum("_uses").cast("long").alias("uses"))
 
 
+def calls_by_tag_and_campaign(calls: DataFrame) -> DataFrame:
+    """Per week (starting Monday), campaign and tag: calls carrying the tag, its uses, and the share
+    of the campaign's calls that week that carry it.
+
+    Both sides aggregate before they meet: tag pieces per (week, campaign, tag,
+    call) and calls per (week, campaign, call), so the join is between two
+    small aggregates, and a campaign holding most calls is spread over its
+    calls in the first step.
+    """
+    weekly = _parsed(calls).withColumn("week", F.trunc("call_day", "week"))
+    tags = weekly.select("week", "ac_id", "call_key", F.explode(split_tags("tags")).alias("tag"))
+    per_call = tags.groupBy("week", "ac_id", "tag", "call_key").agg(F.count(F.lit(1)).alias("_uses"))
+    per_tag = per_call.groupBy("week", "ac_id", "tag").agg(
+        F.count("call_key").alias("calls"), F.sum("_uses").cast("long").alias("uses")
+    )
+    totals = (
+        weekly.groupBy("week", "ac_id", "call_key")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("week", "ac_id")
+        .agg(F.count("call_key").alias("campaign_calls"))
+    )
+    totals = totals.select(F.col("week").alias("_week"), F.col("ac_id").alias("_ac_id"), "campaign_calls")
+    # Calls without a campaign form their own group, so the key match is null-safe.
+    on = (per_tag["week"] == totals["_week"]) & per_tag["ac_id"].eqNullSafe(totals["_ac_id"])
+    joined = per_tag.join(totals, on, "left")
+    share = F.when(F.col("campaign_calls") > 0, F.col("calls") / F.col("campaign_calls"))
+    return joined.select("week", "ac_id", "tag", "calls", "uses", "campaign_calls", share.alias("share"))
+
+
 def top_callers_by_day(calls: DataFrame, k: int = 10) -> DataFrame:
     counts = _callers(calls).groupBy("call_day", "numa").agg(F.count(F.lit(1)).alias("calls"))
     top = top_k_per_group(counts, ["call_day"], "numa", "calls", k)
@@ -596,6 +625,18 @@ pieces AS (SELECT call_key, call_day, unnest(string_split(tags, ' ')) AS tag FRO
 SELECT call_day, tag, count(DISTINCT call_key) AS calls, count(*) AS uses FROM pieces WHERE tag <> '' GROUP BY ALL
 """
 
+CALLS_BY_TAG_AND_CAMPAIGN_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+weekly AS (SELECT *, CAST(date_trunc('week', call_day) AS DATE) AS week FROM calls WHERE call_day IS NOT NULL),
+pieces AS (SELECT week, ac_id, call_key, unnest(string_split(tags, ' ')) AS tag FROM weekly),
+per_tag AS (SELECT week, ac_id, tag, count(DISTINCT call_key) AS calls, count(*) AS uses
+            FROM pieces WHERE tag <> '' GROUP BY ALL),
+totals AS (SELECT week, ac_id, count(DISTINCT call_key) AS campaign_calls FROM weekly GROUP BY ALL)
+SELECT p.week, p.ac_id, p.tag, p.calls, p.uses, t.campaign_calls,
+       CASE WHEN t.campaign_calls > 0 THEN p.calls / t.campaign_calls END AS share
+FROM per_tag p LEFT JOIN totals t ON t.week = p.week AND t.ac_id IS NOT DISTINCT FROM p.ac_id
+"""
+
 TOP_CALLERS_BY_DAY_SQL = f"""
 WITH {PARSED_CALLS_SQL},
 counts AS (SELECT call_day, numa, count(*) AS calls FROM calls

@@ -32,6 +32,7 @@ ORACLE_SQL: dict[str, str] = {
     "calls_by_scenario": reports.CALLS_BY_SCENARIO_SQL,
     "geo_call_breakdown": reports.GEO_CALL_BREAKDOWN_SQL,
     "tag_frequencies": reports.TAG_FREQUENCIES_SQL,
+    "calls_by_tag_and_campaign": reports.CALLS_BY_TAG_AND_CAMPAIGN_SQL,
     "top_callers_by_day": reports.TOP_CALLERS_BY_DAY_SQL,
     "session_to_call_delay": reports.SESSION_TO_CALL_DELAY_SQL,
     "link_quality_audit": reports.LINK_QUALITY_AUDIT_SQL,

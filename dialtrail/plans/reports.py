@@ -158,6 +158,11 @@ def geo_call_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.geo_call_breakdown(read_table(spark, root, "web_calls"))
 
 
+def calls_by_tag_and_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Tag use per campaign and week, to see which campaigns bring which call topics."""
+    return reports.calls_by_tag_and_campaign(_calls(spark, root))
+
+
 def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """How often each tag is used per call day."""
     return reports.tag_frequencies(_calls(spark, root))

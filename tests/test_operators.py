@@ -14,7 +14,7 @@ from dialtrail.operators.dimensions import checked_new_sites, new_campaigns, ren
 from dialtrail.operators.filters import filter_sites
 from dialtrail.operators.keys import assign_surrogate_keys
 from dialtrail.operators.matching import apply_matches, match_candidates
-from dialtrail.operators.reports import erp_match_gap_histogram, operator_hourly_load
+from dialtrail.operators.reports import calls_by_tag_and_campaign, erp_match_gap_histogram, operator_hourly_load
 from dialtrail.schema import CALL_FIELD_NAMES
 from dialtrail.sources.feeds import source_calls, unwrap_envelopes
 from dialtrail.sources.tables import with_call_time
@@ -315,3 +315,23 @@ def test_operator_hourly_load_counts_days(spark):
     ]
     out = operator_hourly_load(with_call_time(spark.createDataFrame(rows, schema))).collect()
     assert [tuple(r) for r in out] == [("ann", 10, 3, 90, 2, 1.5)]
+
+
+def test_tags_per_campaign_week(spark):
+    schema = "call_key long, call_date string, ac_id int, tags string"
+    rows = [
+        (1, "2024-01-14 23:59:59", 5, "price price"),  # Sunday: week of Monday 2024-01-08
+        (2, "2024-01-15 00:00:00", 5, "price  delivery"),  # Monday: a new week
+        (3, "2024-01-16 09:00:00", 5, None),
+        (4, "2024-01-16 09:00:00", None, "price"),
+        (5, "2024-01-16 09:00:00", None, ""),
+        (6, "not a time", 5, "price"),
+    ]
+    out = calls_by_tag_and_campaign(with_call_time(spark.createDataFrame(rows, schema)))
+    got = {(str(r["week"]), r["ac_id"], r["tag"]): tuple(r)[3:] for r in out.collect()}
+    assert got == {
+        ("2024-01-08", 5, "price"): (1, 2, 1, 1.0),
+        ("2024-01-15", 5, "price"): (1, 1, 2, 0.5),
+        ("2024-01-15", 5, "delivery"): (1, 1, 2, 0.5),
+        ("2024-01-15", None, "price"): (1, 1, 2, 0.5),
+    }

@@ -28,6 +28,7 @@ QUERIES = {
     "calls_by_scenario": reports.calls_by_scenario,
     "geo_call_breakdown": reports.geo_call_breakdown,
     "tag_frequencies": reports.tag_frequencies,
+    "calls_by_tag_and_campaign": reports.calls_by_tag_and_campaign,
     "top_callers_by_day": reports.top_callers_by_day,
     "session_to_call_delay": reports.session_to_call_delay,
     "link_quality_audit": reports.link_quality_audit,
