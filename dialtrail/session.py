@@ -63,6 +63,23 @@ def tune_for_wide_records(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    Streams whose state grows with the number of distinct keys (one entry per
+    contact id, kept for good) would otherwise hold all of it in executor
+    memory; RocksDB keeps it on the executors' disks and snapshots it into the
+    stream checkpoint. A checkpoint keeps the provider it was started with.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(STATE_STORE_CONF, default) == default:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 _SHIPPED: set[str] = set()
 
 

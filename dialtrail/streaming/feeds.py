@@ -7,8 +7,9 @@ later one stops counting and no page is ever dropped as late.
 
 ``dedupe_feed_records`` emits each contact id once, as pages arrive. Response
 copies are dropped by a streaming deduplication on ``response_id``; ids seen
-before live in the state store of a grouped stateful operator, which is
-checkpointed with the stream, so a restart never emits an id twice. Records
+before live in the state store of a grouped stateful operator (RocksDB, as
+the state grows with the ids), which is checkpointed with the stream, so a
+restart never emits an id twice. Records
 without an id bypass the state and are all kept.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialtrail.operators.conform import conform_types
 from dialtrail.plans.warehouse import Warehouse
-from dialtrail.session import ship_package, tune_for_wide_records
+from dialtrail.session import ship_package, tune_for_wide_records, use_disk_backed_state
 from dialtrail.sources.feeds import call_records, successful
 from dialtrail.sources.tables import read_if_present
 from dialtrail.streaming.incremental import landed_responses_stream
@@ -101,6 +102,7 @@ def first_record_per_id(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
 
 def dedupe_feed_records(spark: SparkSession, folder: str, output: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     tune_for_wide_records(spark)
+    use_disk_backed_state(spark)
     ship_package(spark)
     responses = landed_responses_stream(spark, folder, max_files_per_trigger)
     unique_responses = successful(responses, "calls").dropDuplicates(["response_id"])
