@@ -211,8 +211,9 @@ def erp_match_gap_histogram(calls: DataFrame, erp: DataFrame) -> DataFrame:
     The gap is the ERP row's time minus the call's time, in whole seconds
     rounded down, read as wall-clock times with no zone. Every stored call row
     with a parsed time and a link counts once per ERP row carrying the linked
-    id. Calls are first counted per (linked id, call time), so an ERP id shared
-    by very many calls reaches the join as one row per distinct call time.
+    id; links to unknown ERP ids and ERP rows without a time give no gap.
+    Calls are first counted per (linked id, call time), so an ERP id shared by
+    very many calls reaches the join as one row per distinct call time.
     """
     linked = (
         _parsed(calls)
