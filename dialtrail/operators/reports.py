@@ -205,6 +205,33 @@ def operator_hourly_load(calls: DataFrame) -> DataFrame:
     return out.withColumn("calls_per_day", F.col("calls") / F.col("days"))
 
 
+def campaign_call_funnel(calls: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per credited campaign: calls, answered, linked to the ERP log and with a sale, with the rates.
+
+    The counts are one partial aggregate per campaign; the campaign name is
+    joined to the aggregate (one row per campaign), not to the calls.
+    """
+    counts = _parsed(calls).groupBy("ac_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("status") == "normal").alias("answered"),
+        F.count("erp_call_id").alias("linked"),
+        F.count_if(_present(F.col("sale_date"))).alias("sold"),
+    )
+    names = campaign_names(campaigns).select(F.col("id").alias("_id"), F.col("name").alias("campaign_name"))
+    named = counts.join(names, counts["ac_id"] == names["_id"], "left")
+    return named.select(
+        "ac_id",
+        "campaign_name",
+        "calls",
+        "answered",
+        "linked",
+        "sold",
+        (F.col("answered") / F.col("calls")).alias("answer_rate"),
+        (F.col("linked") / F.col("calls")).alias("link_rate"),
+        (F.col("sold") / F.col("calls")).alias("sale_rate"),
+    )
+
+
 def erp_match_gap_histogram(calls: DataFrame, erp: DataFrame) -> DataFrame:
     """How far apart in time linked calls and their ERP rows are: links per signed gap in seconds.
 
@@ -547,6 +574,19 @@ FROM calls WHERE call_day IS NOT NULL AND status = 'normal' AND operator_name IS
 GROUP BY ALL
 """
 
+CAMPAIGN_CALL_FUNNEL_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+names AS (SELECT id, arg_max(name, campaign_key) AS name FROM campaigns WHERE id IS NOT NULL GROUP BY id),
+counts AS (
+  SELECT ac_id, count(*) AS calls, count(*) FILTER (WHERE status = 'normal') AS answered,
+         count(erp_call_id) AS linked, count(*) FILTER (WHERE sale_date IS NOT NULL AND sale_date <> '') AS sold
+  FROM calls WHERE call_day IS NOT NULL GROUP BY ac_id
+)
+SELECT c.ac_id, n.name AS campaign_name, c.calls, c.answered, c.linked, c.sold,
+       c.answered / c.calls AS answer_rate, c.linked / c.calls AS link_rate, c.sold / c.calls AS sale_rate
+FROM counts c LEFT JOIN names n ON n.id = c.ac_id
+"""
+
 ERP_MATCH_GAP_HISTOGRAM_SQL = f"""
 WITH {PARSED_CALLS_SQL}
 SELECT CAST(floor(epoch(e.call_datetime) - epoch(c.call_ts)) AS BIGINT) AS gap_seconds, count(*) AS links

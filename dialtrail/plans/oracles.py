@@ -23,6 +23,7 @@ ORACLE_SQL: dict[str, str] = {
     "operator_stats": reports.OPERATOR_STATS_SQL,
     "operator_hourly_load": reports.OPERATOR_HOURLY_LOAD_SQL,
     "erp_match_gap_histogram": reports.ERP_MATCH_GAP_HISTOGRAM_SQL,
+    "campaign_call_funnel": reports.CAMPAIGN_CALL_FUNNEL_SQL,
     "sale_revenue_by_campaign": reports.SALE_REVENUE_BY_CAMPAIGN_SQL,
     "calls_with_dimensions": reports.CALLS_WITH_DIMENSIONS_SQL,
     "orphan_dimension_keys": reports.ORPHAN_DIMENSION_KEYS_SQL,

@@ -89,6 +89,11 @@ def operator_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return reports.operator_hourly_load(_calls(spark, root))
 
 
+def campaign_call_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: calls, answered, ERP-linked and sold, with the rates of each step."""
+    return reports.campaign_call_funnel(_calls(spark, root), read_table(spark, root, "campaigns"))
+
+
 def erp_match_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Links per signed gap in seconds between stored calls and their ERP rows, to tune the match rule."""
     return reports.erp_match_gap_histogram(_calls(spark, root), read_table(spark, root, "erp_calls"))

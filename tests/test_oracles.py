@@ -19,6 +19,7 @@ QUERIES = {
     "operator_stats": reports.operator_stats,
     "operator_hourly_load": reports.operator_hourly_load,
     "erp_match_gap_histogram": reports.erp_match_gap_histogram,
+    "campaign_call_funnel": reports.campaign_call_funnel,
     "sale_revenue_by_campaign": reports.sale_revenue_by_campaign,
     "calls_with_dimensions": reports.calls_with_dimensions,
     "orphan_dimension_keys": reports.orphan_dimension_keys,
