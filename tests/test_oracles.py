@@ -86,3 +86,12 @@ def test_query_matches_oracle(spark, tables, name):
     assert df.columns == [d[0] for d in rel.description]
     want = Counter(tuple(normalise(v) for v in r) for r in rel.fetchall())
     assert rows_of(df) == want
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_plan_has_no_pairs_or_row_python(spark, data_dir, name):
+    """No query builds all pairs or runs Python row by row; joins are keyed."""
+    df = QUERIES[name](spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
