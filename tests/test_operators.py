@@ -14,7 +14,12 @@ from dialtrail.operators.dimensions import checked_new_sites, new_campaigns, ren
 from dialtrail.operators.filters import filter_sites
 from dialtrail.operators.keys import assign_surrogate_keys
 from dialtrail.operators.matching import apply_matches, match_candidates
-from dialtrail.operators.reports import calls_by_tag_and_campaign, erp_match_gap_histogram, operator_hourly_load
+from dialtrail.operators.reports import (
+    calls_by_tag_and_campaign,
+    campaign_call_funnel,
+    erp_match_gap_histogram,
+    operator_hourly_load,
+)
 from dialtrail.schema import CALL_FIELD_NAMES
 from dialtrail.sources.feeds import source_calls, unwrap_envelopes
 from dialtrail.sources.tables import with_call_time
@@ -335,3 +340,25 @@ def test_tags_per_campaign_week(spark):
         ("2024-01-15", 5, "delivery"): (1, 1, 2, 0.5),
         ("2024-01-15", None, "price"): (1, 1, 2, 0.5),
     }
+
+
+def test_campaign_funnel_names_and_rates(spark):
+    schema = "call_date string, ac_id int, status string, erp_call_id long, sale_date string"
+    rows = [
+        ("2024-01-15 10:00:00", 1, "normal", 7, "2024-01-20"),
+        ("2024-01-15 11:00:00", 1, "lost", None, ""),
+        ("2024-01-15 12:00:00", 1, "normal", None, None),
+        ("2024-01-15 13:00:00", 2, "normal", 8, None),  # campaign the dimension does not know
+        ("2024-01-15 14:00:00", None, "lost", None, None),
+        ("no time", 1, "normal", 9, "2024-01-20"),
+    ]
+    calls = with_call_time(spark.createDataFrame(rows, schema))
+    campaigns = spark.createDataFrame(
+        [(10, 1, "old name"), (11, 1, "new name"), (12, None, "no id")], "campaign_key long, id int, name string"
+    )
+    got = {r["ac_id"]: tuple(r)[1:] for r in campaign_call_funnel(calls, campaigns).collect()}
+    assert got == {
+        1: ("new name", 3, 2, 1, 1, 2 / 3, 1 / 3, 1 / 3),
+        2: (None, 1, 1, 1, 0, 1.0, 1.0, 0.0),
+        None: (None, 1, 0, 0, 0, 0.0, 0.0, 0.0),
+    }
