@@ -2,15 +2,15 @@
 
 ``hourly_call_volume`` keeps, per micro-batch, the call counts of every
 successful page response it saw, keyed by response; the current counts are
-those of each page's latest successful response, so a page replaced by a
-later one stops counting and no page is ever dropped as late.
+those of each page's latest successful response, so a page replaced by a later
+one stops counting and no page is ever dropped as late.
 
 ``dedupe_feed_records`` emits each contact id once, as pages arrive. Response
 copies are dropped by a streaming deduplication on ``response_id``; ids seen
-before live in the state store of a grouped stateful operator (RocksDB, as
-the state grows with the ids), which is checkpointed with the stream, so a
-restart never emits an id twice. Records
-without an id bypass the state and are all kept.
+before live in the state store of a grouped stateful operator (RocksDB, as the
+state grows with the ids), which is checkpointed with the stream, so a restart
+never emits an id twice. Records without an id bypass the state and are all
+kept.
 """
 
 from __future__ import annotations
