@@ -10,6 +10,8 @@ pre-aggregate before every shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,16 +68,17 @@ def caller_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     return sessions.select("numa", "session_start", "session_end", "calls")
 
 
-def missed_call_callbacks(calls: DataFrame, within_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def missed_call_callbacks(calls: DataFrame, within_seconds: int = SECONDS_PER_DAY, carry: Sequence[str] = ()) -> DataFrame:
     """For each missed call, the earliest later answered call of the same number within a day.
 
     Calls are grouped by (number, day). A callback lies in the missed call's day
     or the next one, so the candidate is the first answered call later in the
     same day, else the first answered call of the next day, checked against the
-    time limit. Ties in time go to the smallest ``call_key``.
+    time limit. Ties in time go to the smallest ``call_key``. Columns named in
+    ``carry`` are kept from each missed call, after the four result columns.
     """
     timed = calls.where(F.col("call_ts").isNotNull() & F.col("numa").isNotNull() & (F.col("numa") != "")).select(
-        "call_key", "numa", "status", _seconds("call_ts").alias("t")
+        "call_key", "numa", "status", _seconds("call_ts").alias("t"), *carry
     )
     timed = timed.withColumn("day_n", F.floor(F.col("t") / SECONDS_PER_DAY)).where(F.col("status").isin("lost", "normal"))
     answered = F.when(F.col("status") == "normal", F.struct(F.col("t"), F.col("call_key")))
@@ -97,6 +100,26 @@ def missed_call_callbacks(calls: DataFrame, within_seconds: int = SECONDS_PER_DA
         "numa",
         F.when(ok, F.col("_cand.call_key")).alias("callback_key"),
         F.when(ok, F.col("_cand.t") - F.col("t")).cast("long").alias("delay_seconds"),
+        *carry,
+    )
+
+
+def callback_service_levels(calls: DataFrame) -> DataFrame:
+    """Per site and day of the missed call: missed calls, those called back, within 15 minutes and
+    within an hour, and the mean delay of the callbacks.
+
+    Built on :func:`missed_call_callbacks` with the site and day carried from
+    each missed call, so nothing joins back to the calls; the rollup is a
+    partial aggregate per (site, day).
+    """
+    callbacks = missed_call_callbacks(calls, carry=("site_id", "call_day"))
+    delay = F.col("delay_seconds")
+    return callbacks.groupBy("site_id", "call_day").agg(
+        F.count(F.lit(1)).alias("missed"),
+        F.count("callback_key").alias("called_back"),
+        F.count_if(delay <= 15 * 60).alias("within_15_minutes"),
+        F.count_if(delay <= 60 * 60).alias("within_1_hour"),
+        F.avg(delay).alias("mean_delay_seconds"),
     )
 
 

@@ -750,6 +750,28 @@ SELECT l.call_key, l.numa, c.callback_key, CAST(c.delay AS BIGINT) AS delay_seco
 FROM lost l LEFT JOIN cand c ON c.call_key = l.call_key
 """
 
+CALLBACK_SERVICE_LEVELS_SQL = f"""
+WITH {PARSED_CALLS_SQL},
+timed AS (SELECT call_key, numa, status, call_ts, site_id, call_day FROM calls
+          WHERE call_ts IS NOT NULL AND numa IS NOT NULL AND numa <> ''),
+lost AS (SELECT * FROM timed WHERE status = 'lost'),
+cand AS (
+  SELECT l.call_key, arg_min(n.call_key, (n.call_ts, n.call_key)) AS callback_key,
+         min(epoch(n.call_ts) - epoch(l.call_ts)) AS delay
+  FROM lost l JOIN timed n ON n.numa = l.numa AND n.status = 'normal'
+    AND n.call_ts > l.call_ts AND n.call_ts <= l.call_ts + INTERVAL 1 DAY
+  GROUP BY l.call_key
+),
+callbacks AS (
+  SELECT l.site_id, l.call_day, c.callback_key, CAST(c.delay AS BIGINT) AS delay
+  FROM lost l LEFT JOIN cand c ON c.call_key = l.call_key
+)
+SELECT site_id, call_day, count(*) AS missed, count(callback_key) AS called_back,
+       count(*) FILTER (WHERE delay <= 900) AS within_15_minutes,
+       count(*) FILTER (WHERE delay <= 3600) AS within_1_hour, avg(delay) AS mean_delay_seconds
+FROM callbacks GROUP BY ALL
+"""
+
 CALLER_SESSIONS_SQL = f"""
 WITH {PARSED_CALLS_SQL},
 base AS (

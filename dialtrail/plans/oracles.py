@@ -40,6 +40,7 @@ ORACLE_SQL: dict[str, str] = {
     "minute_boundary_diff": reports.MINUTE_BOUNDARY_DIFF_SQL,
     "parse_call_time": reports.PARSE_CALL_TIME_SQL,
     "missed_call_callbacks": reports.MISSED_CALL_CALLBACKS_SQL,
+    "callback_service_levels": reports.CALLBACK_SERVICE_LEVELS_SQL,
     "caller_sessions": reports.CALLER_SESSIONS_SQL,
     "filter_period": filters.FILTER_PERIOD_SQL,
     "filter_sites": filters.FILTER_SITES_SQL,

@@ -213,6 +213,11 @@ def missed_call_callbacks(spark: SparkSession, root: str) -> DataFrame:
     return callers.missed_call_callbacks(_calls(spark, root))
 
 
+def callback_service_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and day: missed calls and how many were called back within a day, 15 minutes and an hour."""
+    return callers.callback_service_levels(_calls(spark, root))
+
+
 def visitor_identity_components(spark: SparkSession, root: str) -> DataFrame:
     """Calls grouped into one person by shared number, visitor id or client id."""
     return callers.visitor_identity_components(read_table(spark, root, "web_calls"))

@@ -36,6 +36,7 @@ QUERIES = {
     "minute_boundary_diff": reports.minute_boundary_diff,
     "parse_call_time": reports.parse_call_time,
     "missed_call_callbacks": reports.missed_call_callbacks,
+    "callback_service_levels": reports.callback_service_levels,
     "caller_sessions": reports.caller_sessions,
     "filter_period": reports.filter_period_report,
     "filter_sites": reports.filter_sites_report,
