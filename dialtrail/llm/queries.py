@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtrail.llm.decontamination import find_leaks
 from dialtrail.llm.labelled import fold
+from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import pack
 from dialtrail.llm.pii import fit_tagger, personal_spans
 from dialtrail.llm.quality import fit_quality, quality_score
@@ -62,3 +63,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
+
+
+def near_vectors_of_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    return near_vectors(read(spark, folder, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
