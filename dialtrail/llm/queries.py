@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.llm.decontamination import find_leaks
+from dialtrail.llm.jaccard import similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import pack
@@ -68,3 +69,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_of_table(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9."""
     return near_vectors(read(spark, folder, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return similar_groups(read(spark, folder, "documents"))
