@@ -14,6 +14,7 @@ from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import pack
 from dialtrail.llm.pii import fit_tagger, personal_spans
 from dialtrail.llm.quality import fit_quality, quality_score
+from dialtrail.llm.repeats import remove_repeats
 from dialtrail.llm.sharding import shard_documents
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -74,3 +75,8 @@ def near_vectors_of_table(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return similar_groups(read(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeats(read(spark, folder, "documents")).drop("kept")
