@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialtrail.llm.decontamination import find_leaks
 from dialtrail.llm.jaccard import similar_groups
 from dialtrail.llm.labelled import fold
+from dialtrail.llm.language_model import score_documents
 from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import pack
 from dialtrail.llm.pii import fit_tagger, personal_spans
@@ -80,3 +81,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model that a tenth of them is kept out of."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scores = score_documents(read(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
