@@ -225,7 +225,8 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text).withColumn("key", F.xxhash64("doc_id", "text"))
     shared = shared_phrases(phrase_rows(texts.select("key", "text"), length))
-    spans = repeated_strings(contexts(texts.select("key", "text").join(shared, "key"), length), length)
+    # Both joins read the same columns of ``texts``, so Spark deals the texts out once for the two.
+    spans = repeated_strings(contexts(texts.join(shared, "key"), length), length)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
