@@ -78,10 +78,10 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
                     docs, places = np.unique(owner[one], return_inverse=True)
                     arrays = (kinds, counts.astype(np.uint32), context[one], places.astype(np.uint32 if len(docs) > 65535 else np.uint16))
                     at = first + docs
-                    out.append((int(part[one[0]]), *(a.tobytes() for a in arrays), ids[at].astype(np.int64).tobytes(), rows[at].tobytes(), flags[at].tobytes()))
+                    out.append((int(part[one[0]]), int(rows[first]), *(a.tobytes() for a in arrays), ids[at].astype(np.int64).tobytes(), rows[at].tobytes(), flags[at].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], NAMES)
 
-    kind = "part long, " + ", ".join(f"{n} binary" for n in NAMES[1:])
+    kind = "part long, run long, " + ", ".join(f"{n} binary" for n in NAMES[2:])
     rows = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
@@ -91,7 +91,7 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
     return rows.mapInArrow(scan, kind).repartitionById(parts, F.col("part").cast("int"))
 
 
-NAMES = ["part", "words", "counts", "contexts", "places", "doc_ids", "rows", "train"]
+NAMES = ["part", "run", "words", "counts", "contexts", "places", "doc_ids", "rows", "train"]
 NO_ID = -(1 << 63)
 
 
@@ -210,6 +210,14 @@ class Seating:
         return np.where(known, self.count[at], 0) if len(self.words) else np.zeros(len(tokens)), chance
 
 
+def _documents(blocks: list[np.ndarray]) -> pa.RecordBatch:
+    """The documents of one run with their sums over all parts."""
+    table = np.concatenate(blocks, axis=1)
+    _, first, place = np.unique(table[1], return_index=True, return_inverse=True)
+    sums = [np.bincount(place, column.view(np.float64), len(first)) for column in table[2:]]
+    return pa.RecordBatch.from_arrays([pa.array(table[0, first]), *map(pa.array, sums)], ["doc_id", "n", "k", "base", "score"])
+
+
 def fit_totals(blocks: DataFrame, parts: int) -> Totals:
     """Seat all training words once and sum the restaurants' totals."""
 
@@ -266,11 +274,23 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
                 tokens, context, places, ids, rows, _ = _block(one.to_pylist()[0])
                 count, chance = seating.score(tokens, context, shared.value)
                 sums = [np.bincount(places, x, len(ids)) for x in (np.ones(len(places)), count > 0, np.log10(count + 0.1), np.log10(chance))]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(rows), *map(pa.array, sums)], ["doc_id", "row", "n", "k", "base", "score"])
+                yield pa.RecordBatch.from_arrays([one.column("run"), pa.array([np.array([ids, rows, *(s.view(np.int64) for s in sums)]).tobytes()])], ["run", "sums"])
 
-    kind = "doc_id long, row long, n double, k double, base double, score double"
-    parts_of = word_blocks(documents, train, parts).mapInArrow(score, kind)
-    sums = parts_of.groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in ("n", "k", "base", "score")))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, held = None, []
+        for batch in batches:
+            for own, sums in zip(batch.column("run").to_pylist(), batch.column("sums").to_pylist()):
+                if own != run and held:
+                    yield _documents(held)
+                    held = []
+                run = own
+                held.append(np.frombuffer(sums, np.int64).reshape(6, -1))
+        if held:
+            yield _documents(held)
+
+    scored = word_blocks(documents, train, parts).mapInArrow(score, "run long, sums binary")
+    kind = "doc_id long, n double, k double, base double, score double"
+    sums = scored.repartition("run").sortWithinPartitions("run").mapInArrow(add, kind)
     whole = float(np.log10(totals.tokens + 0.1 * (totals.vocabulary + 1)))
     return sums.select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
