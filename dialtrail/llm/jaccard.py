@@ -95,6 +95,26 @@ def signed_sets(documents: DataFrame, size: int, least: Fraction) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, mark long, check long, head array<long>")
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries (node, n, at, element) whose element is in more than one set, read in element order."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, seen = None, None
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch])
+                element = table.column("element").to_numpy()
+                same = np.zeros(len(element), bool)
+                same[1:] = element[1:] == element[:-1]
+                same[:-1] |= same[1:].copy()
+                same[0] |= element[0] == seen
+                waiting = None if same[-1] else table.slice(len(element) - 1).combine_chunks().to_batches()[0]
+                seen = element[-1] if same[-1] else None
+                yield from table.filter(pa.array(same)).to_batches()
+
+    return entries.repartition("element").sortWithinPartitions("element").mapInArrow(keep, entries.schema)
+
+
 def full_sets(documents: DataFrame, size: int) -> DataFrame:
     """doc_id and the whole set of each document."""
 
@@ -134,12 +154,10 @@ def similar_groups(documents: DataFrame, size: int = 5, least: Fraction = Fracti
     """
     ship_package(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = materialise(signed_sets(documents, size, least))
+    signed = signed_sets(documents, size, least)
     marks = ["n", "mark", "check"]
     kinds = signed.filter("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node"), F.min_by("head", "doc_id").alias("head"))
-    entries = kinds.select("node", "n", F.posexplode("head").alias("at", "element"))
-    shared = entries.groupBy("element").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("element")
-    lists = materialise(entries.join(shared, "element"))
+    lists = materialise(shared_entries(kinds.select("node", F.col("n").cast("int"), F.posexplode("head").alias("at", "element"))))
 
     band = F.floor(F.log("n") / F.log(F.lit(least.denominator / least.numerator)))
     lists = lists.withColumn("band", band)
@@ -148,8 +166,10 @@ def similar_groups(documents: DataFrame, size: int = 5, least: Fraction = Fracti
     near_first = lists.join(firsts, ["element", "band"]).filter((F.col("node") > F.col("b")) & _possible(least))
     first_pairs = materialise(near_first.select(F.col("node").alias("a"), "b").distinct())
 
-    nodes = lists.select("node").distinct()
-    sets = materialise(full_sets(documents.join(nodes, documents["doc_id"] == nodes["node"], "left_semi"), size).dropDuplicates(["node"]))
+    partner = lists.select("element", F.col("node").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"))
+    paired = lists.join(partner, (lists["element"] == partner["element"]) & (F.col("node") != F.col("b")) & _possible(least), "left_semi")
+    nodes = materialise(paired.select(F.col("node").alias("doc_id")).distinct())
+    sets = materialise(full_sets(documents.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size))
     links = materialise(alike(first_pairs, sets, least))
     groups = components(links)
     grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "band")
@@ -160,6 +180,8 @@ def similar_groups(documents: DataFrame, size: int = 5, least: Fraction = Fracti
     rest = crossing.select(F.col("node").alias("a"), "b").distinct()
     more = materialise(alike(rest, sets, least))
 
-    equal = signed.join(kinds.select(*marks, "node"), marks, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("node", "doc_id").alias("node"))
+    named = signed.select("doc_id", *marks)
+    first = named.filter("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node"))
+    equal = named.join(first, marks, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("node", "doc_id").alias("node"))
     final = components(links.unionByName(more))
     return equal.join(final, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
