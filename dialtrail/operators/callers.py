@@ -27,9 +27,11 @@ def _seconds(ts: str) -> F.Column:
 
 
 def _distinct_contacts(calls: DataFrame) -> DataFrame:
-    """One row per non-NULL contact id (copies of a reloaded day agree); NULL ids all stay."""
-    with_id = calls.where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    return with_id.unionByName(calls.where(F.col("id").isNull()))
+    """One row per non-NULL contact id, the copy with the smallest ``call_key``; NULL ids all stay."""
+    others = [c for c in calls.columns if c not in ("id", "call_key")]
+    first = calls.where(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(F.struct(*others), "call_key").alias("first"))
+    with_id = first.select("id", "first.*")
+    return with_id.unionByName(calls.where(F.col("id").isNull()).drop("call_key"))
 
 
 def caller_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
@@ -37,7 +39,7 @@ def caller_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     gap = gap_minutes * 60
     bucket_s = bucket_minutes * 60
     base = _distinct_contacts(
-        calls.where(F.col("numa").isNotNull() & (F.col("numa") != "") & F.col("call_ts").isNotNull()).select("id", "numa", "call_ts")
+        calls.where(F.col("numa").isNotNull() & (F.col("numa") != "") & F.col("call_ts").isNotNull()).select("call_key", "id", "numa", "call_ts")
     ).select("numa", "call_ts", _seconds("call_ts").alias("t"))
     base = base.withColumn("bucket", F.floor(F.col("t") / bucket_s))
 
@@ -53,7 +55,7 @@ def caller_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     starts = starts.withColumn("is_start", previous.isNull() | (F.col("t") - previous > gap))
 
     # The latest session start at or before each call, first within its bucket ...
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     marked = starts.withColumn("local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(upto))
     # ... and otherwise carried in from the last earlier bucket that has a start.
     bucket_starts = marked.groupBy("numa", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_start"))
@@ -82,7 +84,7 @@ def missed_call_callbacks(calls: DataFrame, within_seconds: int = SECONDS_PER_DA
     )
     timed = timed.withColumn("day_n", F.floor(F.col("t") / SECONDS_PER_DAY)).where(F.col("status").isin("lost", "normal"))
     answered = F.when(F.col("status") == "normal", F.struct(F.col("t"), F.col("call_key")))
-    later_same_day = Window.partitionBy("numa", "day_n").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
+    later_same_day = Window.partitionBy("numa", "day_n").orderBy(-F.col("t")).rangeBetween(Window.unboundedPreceding, -1)
     with_next = timed.withColumn("same_day", F.min(answered).over(later_same_day)).where(F.col("status") == "lost")
 
     first_of_day = (

@@ -17,10 +17,21 @@ from dialtrail.functions.links import lacks_scheme
 from dialtrail.functions.time import as_date, in_day, in_own_day_open
 
 
+def day_condition(first: str | dt.date, last: str | dt.date | None = None) -> Column:
+    """Parsed call time on a day from ``first`` to ``last`` (default: the same day).
+
+    The call time's text starts with its day, so comparing the text as well loses no
+    call and lets Parquet skip row groups of a table that is not stored by day.
+    """
+    first, last = as_date(first), as_date(last or first)
+    text = (F.col("call_date") >= first.isoformat()) & (F.col("call_date") < (last + dt.timedelta(days=1)).isoformat())
+    return text & F.col("call_day").between(F.lit(first), F.lit(last))
+
+
 def period_condition(d: str | dt.date, bounds: str = "open") -> Column:
     """Parsed call time inside day ``d`` (both ends excluded under ``open``)."""
     d = as_date(d)
-    return (F.col("call_day") == F.lit(d)) & in_day(F.col("call_ts"), d, bounds)
+    return day_condition(d) & in_day(F.col("call_ts"), d, bounds)
 
 
 def filter_period(calls: DataFrame, d: str | dt.date, bounds: str = "open") -> DataFrame:
@@ -60,7 +71,7 @@ def range_scope_condition(first: str | dt.date, last: str | dt.date, site_ids: S
     """In scope for some day of ``first``..``last``: each day's ends are excluded."""
     day = F.col("call_day")
     return (
-        day.between(F.lit(as_date(first)), F.lit(as_date(last)))
+        day_condition(first, last)
         & in_own_day_open(F.col("call_ts"), day)
         & sites_condition(site_ids)
     )

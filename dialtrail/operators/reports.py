@@ -255,7 +255,7 @@ def erp_match_gap_histogram(calls: DataFrame, erp: DataFrame) -> DataFrame:
 
 
 # A money amount once spaces are removed and a comma is read as the decimal point.
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def money_amount(c: Column) -> Column:

@@ -17,12 +17,12 @@ from dialtrail.operators.checks import check_feeds, count_period, daily_load_sta
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
 from dialtrail.operators.feed_audits import audit_json, encode_json_fields, feed_vs_stored, late_records, rejects, schema_drift
-from dialtrail.operators.filters import filter_period, filter_schemeless_links, filter_sites, filter_unmatched, scope_condition
+from dialtrail.operators.filters import day_condition, filter_period, filter_schemeless_links, filter_sites, filter_unmatched, scope_condition
 from dialtrail.operators.filters import range_scope_condition
 from dialtrail.operators.keys import assign_surrogate_keys, stored_max
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import tune_for_wide_records
-from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, rows_of_days, write_day_partitions
+from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, rows_of_days, write_day_partitions
 from dialtrail.sources.feeds import source_calls, source_campaigns, source_sites, unwrap_envelopes
 from dialtrail.sources.tables import read_calls, read_table, scan_erp_calls
 
@@ -422,7 +422,7 @@ def repair_links_job(spark: SparkSession, root: str, day: str = "2025-04-19", si
     warehouse = warehouse or Warehouse.fresh(spark, "repair_links")
     calls = _calls(spark, root)
     scope = scope_condition(day, site_ids)
-    day_rows = calls.where(F.col("call_day") == F.lit(day).cast("date"))
+    day_rows = calls.where(day_condition(day))
     repaired = materialise(
         day_rows.withColumn("in_scope", F.coalesce(scope, F.lit(False)))
         .withColumn("repaired", F.col("in_scope") & lacks_scheme("file_link"))
@@ -456,8 +456,9 @@ def dedupe_stored_calls_job(spark: SparkSession, root: str, warehouse: Warehouse
     kept = materialise(callers.dedupe_calls(calls))
     kept_keys = kept.select("call_key")
     dropped = calls.join(kept_keys, "call_key", "left_anti")
-    changed_days = dropped.select("call_day").distinct()
-    write_day_partitions(rows_of_days(kept, changed_days), warehouse.calls)
+    changed_days = materialise(dropped.select("call_day").distinct())
+    days = [row["call_day"] for row in changed_days.collect()]
+    replace_days(materialise(rows_of_days(kept, changed_days)), days, warehouse.calls)
     record_counts(spark, warehouse.audit, "dedupe_stored_calls", None, {"rows_removed": dropped.count()})
     return kept.select("call_key", "id", "erp_call_id")
 

@@ -11,6 +11,7 @@ than shuffling by day, so one very busy day is still written by many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,20 @@ def write_day_partitions(calls: DataFrame, path: str) -> None:
     )
 
 
+def replace_days(calls: DataFrame, days: Iterable[dt.date | None], path: str) -> None:
+    """Make ``calls`` the whole content of the given days' partitions; other days stay as they are.
+
+    ``calls`` must be materialised and hold rows of these days only. A day without
+    rows is left empty, which a dynamic overwrite alone would not do. None names the
+    partition of calls whose time does not parse.
+    """
+    write_day_partitions(calls, path)
+    filled = {row["call_day"] for row in calls.select("call_day").distinct().collect()}
+    nothing = calls.select(*CALL_TABLE_COLUMNS).drop("call_day").limit(0)
+    for day in set(days) - filled:
+        nothing.write.mode("overwrite").parquet(f"{path}/call_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def append_day_partitions(calls: DataFrame, path: str) -> None:
     """Append rows to their day partitions without deduplication."""
     calls.select(*CALL_TABLE_COLUMNS).write.mode("append").partitionBy("call_day").parquet(path)

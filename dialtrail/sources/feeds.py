@@ -32,7 +32,7 @@ from dialtrail.schema import (
     SITE_ENVELOPE_SCHEMA,
 )
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 RESPONSE_KEYS = ("response_id", "feed", "request_day", "page", "http_status", "received_at")
 
 

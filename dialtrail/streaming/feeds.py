@@ -35,19 +35,29 @@ def hour_of(ts: F.Column) -> F.Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
+PAGE = ["response_id", "request_day", "page", "received_at"]
+
+
 def page_counts(batch: DataFrame) -> DataFrame:
-    """Per successful calls response: accepted records per (hour, site), with the page's identity."""
-    records = conform_types(call_records(successful(batch, "calls")))
-    return records.groupBy(
-        "response_id", "request_day", "page", "received_at", hour_of(F.col("call_ts")).alias("window_start"), "site_id"
-    ).agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") == "lost").alias("lost"))
+    """Per successful calls response: accepted records per (hour, site), with the page's identity.
+
+    Copies of one response count once. Each response also gives a row without calls,
+    so a page whose latest response holds no accepted record is still replaced.
+    """
+    responses = successful(batch, "calls").dropDuplicates(["response_id"])
+    records = conform_types(call_records(responses))
+    counts = records.groupBy(*PAGE, hour_of(F.col("call_ts")).alias("window_start"), "site_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") == "lost").alias("lost")
+    )
+    landed = responses.select(*PAGE).withColumns({"calls": F.lit(0).cast("long"), "lost": F.lit(0).cast("long")})
+    return counts.unionByName(landed, allowMissingColumns=True)
 
 
 def current_hourly_counts(counts: DataFrame) -> DataFrame:
     """Sum the counts of each page's latest successful response."""
-    per_response = counts.dropDuplicates(["response_id", "window_start", "site_id"])
+    per_response = counts.where("calls > 0").dropDuplicates(["response_id", "window_start", "site_id"])
     winners = (
-        per_response.select("request_day", "page", "received_at", "response_id")
+        counts.select(*PAGE)
         .distinct()
         .withColumn(
             "_r",
