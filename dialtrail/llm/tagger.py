@@ -30,8 +30,8 @@ def new_weights(codes: int, tags: int, seed: int = 3) -> dict[str, np.ndarray]:
     return weights
 
 
-def _lstm(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states of one direction, and what the gradient needs of each step."""
+def _lstm(x: np.ndarray, w: np.ndarray, b: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
+    """Hidden states of one direction, and (with ``keep``) what the gradient needs of each step."""
     steps, batch, _ = x.shape
     h, c = np.zeros((batch, UNITS), np.float32), np.zeros((batch, UNITS), np.float32)
     fed = x @ w[:EMBEDDING] + b
@@ -43,7 +43,8 @@ def _lstm(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list
         g = np.tanh(z[:, 3 * UNITS :])
         before, c = c, f * c + i * g
         squashed = np.tanh(c)
-        kept.append((h, before, i, f, o, g, squashed))
+        if keep:
+            kept.append((h, before, i, f, o, g, squashed))
         h = out[t] = o * squashed
     return out, kept
 
@@ -67,16 +68,11 @@ def _lstm_gradient(x, w, kept, dout) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def emissions(weights: dict, codes: np.ndarray) -> np.ndarray:
     """Tag scores (step, window, tag) of character codes (step, window)."""
     x = weights["embed"][codes]
-    left, _ = _lstm(x, weights["left_w"], weights["left_b"])
-    right, _ = _lstm(x[::-1], weights["right_w"], weights["right_b"])
+    left, _ = _lstm(x, weights["left_w"], weights["left_b"], keep=False)
+    right, _ = _lstm(x[::-1], weights["right_w"], weights["right_b"], keep=False)
     return np.concatenate([left, right[::-1]], 2) @ weights["out"] + weights["bias"]
 
 
-def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis, keepdims=True)
-    return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
-
-
 def _step(weights: dict, codes: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
     """Mean negative log-likelihood of the tag sequences and its gradient."""
     steps, batch = codes.shape
@@ -85,17 +81,20 @@ def _step(weights: dict, codes: np.ndarray, tags: np.ndarray) -> tuple[float, di
     right, kept_right = _lstm(x[::-1], weights["right_w"], weights["right_b"])
     hidden = np.concatenate([left, right[::-1]], 2)
     scores, moves = hidden @ weights["out"] + weights["bias"], weights["moves"]
-    ahead, back = np.empty_like(scores), np.zeros_like(scores)
-    ahead[0] = scores[0]
-    for t in range(1, steps):
-        ahead[t] = scores[t] + _log_sum(ahead[t - 1][:, :, None] + moves, 1)
+    # Forward and backward sums as probabilities, scaled to one at every step.
+    top, ways = scores.max(2, keepdims=True), np.exp(moves)
+    likely = np.exp(scores - top)
+    ahead, back, norm = np.empty_like(scores), np.ones_like(scores), np.empty_like(top)
+    for t in range(steps):
+        ahead[t] = likely[t] * (ahead[t - 1] @ ways) if t else likely[t]
+        norm[t] = ahead[t].sum(1, keepdims=True)
+        ahead[t] /= norm[t]
+    likely /= norm
     for t in range(steps - 2, -1, -1):
-        back[t] = _log_sum(moves + (scores[t + 1] + back[t + 1])[:, None, :], 2)
-    total = _log_sum(ahead[-1], 1)
-    dscores = np.exp(ahead + back - total[None, :, None])
-    dmoves = np.zeros_like(moves)
-    for t in range(1, steps):
-        dmoves += np.exp(ahead[t - 1][:, :, None] + moves + (scores[t] + back[t])[:, None, :] - total[:, None, None]).sum(0)
+        back[t] = (likely[t + 1] * back[t + 1]) @ ways.T
+    total = np.log(norm).sum() + top.sum()
+    dscores = ahead * back
+    dmoves = ways * np.tensordot(ahead[:-1], (likely * back)[1:], ((0, 1), (0, 1)))
     rows, columns = np.ogrid[:steps, :batch]
     gold = scores[rows, columns, tags].sum() + moves[tags[:-1], tags[1:]].sum()
     dscores[rows, columns, tags] -= 1
@@ -105,9 +104,9 @@ def _step(weights: dict, codes: np.ndarray, tags: np.ndarray) -> tuple[float, di
     grads = {"out": np.tensordot(hidden, dscores, ((0, 1), (0, 1))), "bias": dscores.sum((0, 1)), "moves": dmoves}
     dx, grads["left_w"], grads["left_b"] = _lstm_gradient(x, weights["left_w"], kept_left, dhidden[:, :, :UNITS])
     dy, grads["right_w"], grads["right_b"] = _lstm_gradient(x[::-1], weights["right_w"], kept_right, dhidden[::-1, :, UNITS:])
-    grads["embed"] = np.zeros_like(weights["embed"])
-    np.add.at(grads["embed"], codes, dx + dy[::-1])
-    return float(total.sum() - gold) / batch, grads
+    used = np.eye(len(weights["embed"]), dtype=np.float32)[codes]
+    grads["embed"] = np.tensordot(used, dx + dy[::-1], ((0, 1), (0, 1)))
+    return float(total - gold) / batch, grads
 
 
 def fit(codes: np.ndarray, tags: np.ndarray, n_codes: int, n_tags: int, epochs: int = 8, batch: int = 64, rate: float = 0.01) -> dict:
@@ -130,15 +129,23 @@ def fit(codes: np.ndarray, tags: np.ndarray, n_codes: int, n_tags: int, epochs:
     return weights
 
 
-def best_path(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The likeliest tag sequence for one run of characters."""
-    total, came = scores[0], np.empty(scores.shape, np.int8)
-    for t in range(1, len(scores)):
-        ways = total[:, None] + moves
-        came[t] = ways.argmax(0)
-        total = ways.max(0) + scores[t]
-    path = np.empty(len(scores), np.int8)
-    path[-1] = total.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = came[t, path[t]]
+def best_paths(scores: np.ndarray, begins: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The likeliest tag sequence of every run of characters, at the places of its scores.
+
+    Run ``i`` has the rows ``begins[i]`` to ``begins[i] + sizes[i]`` of ``scores``. All runs advance together.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    rows, sizes = begins[order], sizes[order]
+    active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+    totals, path = scores.copy(), np.zeros(len(scores), np.int8)
+    total = totals[rows].T
+    for t in range(1, sizes[0]):
+        own = rows[: active[t]] + t
+        total = (total[:, None, : len(own)] + moves[:, :, None]).max(0) + scores[own].T
+        totals[own] = total.T
+    onward = np.zeros((len(rows), scores.shape[1]), np.float32)
+    for t in range(sizes[0] - 1, -1, -1):
+        own = rows[: active[t]] + t
+        path[own] = tags = (totals[own] + onward[: len(own)]).argmax(1)
+        onward[: len(own)] = moves.T[tags]
     return path
