@@ -18,6 +18,7 @@ blocks is a group of its own, so no task holds a whole large bucket.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ ERROR_WIDTH = 4.0
 """Standard deviations of estimation error that a bound allows for."""
 
 
+@lru_cache(maxsize=8)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix, the same in every task."""
     q, r = np.linalg.qr(np.random.default_rng([seed, size]).standard_normal((size, size)))
@@ -71,7 +73,7 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.nda
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    values = np.array(column.to_pylist(), float)
+    values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
@@ -116,7 +118,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
 
     def compare(group: pa.Table) -> pa.Table:
         node, weight = (group.column(c).to_numpy() for c in ("node", "weight"))
-        unit, codes = _unit(group.column("vector").combine_chunks()), np.array(group.column("codes").to_pylist())
+        unit, codes = _unit(group.column("vector").combine_chunks()), group.column("codes").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
         part, low, high = (group.column(c)[0].as_py() for c in ("part", "low", "high"))
         own = group.column("block").to_numpy()
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
