@@ -104,8 +104,11 @@ class HttpsTransport:
         yield (response_key(feed, day, 1, received), feed, day, 1, date_from, date_till, status, received, body)
 
 
+LANDED_COLUMNS = ["response_id", "feed", "request_day", "page", "date_from", "date_till", "http_status", "received_at", "body"]
+
+
 class LandedTransport:
-    """Replays landed responses of one feed and day from a Parquet table."""
+    """Replays landed responses of one feed and day from a Parquet table, each response once."""
 
     def __init__(self, options: dict[str, str]):
         self.path = options["landed_path"]
@@ -119,21 +122,14 @@ class LandedTransport:
     def fetch(self, feed: str, day: dt.date) -> Iterator[tuple]:
         import pyarrow.dataset as ds
 
-        table = ds.dataset(self.path, format="parquet").to_table(
-            filter=(ds.field("feed") == feed) & (ds.field("request_day") == day)
-        )
-        for row in table.to_pylist():
-            yield (
-                row["response_id"],
-                row["feed"],
-                row["request_day"],
-                row["page"],
-                row["date_from"],
-                row["date_till"],
-                row["http_status"],
-                row["received_at"],
-                row["body"],
-            )
+        wanted = (ds.field("feed") == feed) & (ds.field("request_day") == day)
+        seen = set()
+        for batch in ds.dataset(self.path, format="parquet").to_batches(columns=LANDED_COLUMNS, filter=wanted, batch_size=64):
+            for row in batch.to_pylist():
+                key = row["response_id"]
+                if key is None or key not in seen:
+                    seen.add(key)
+                    yield tuple(row.values())
 
 
 TRANSPORTS = {"https": HttpsTransport, "landed": LandedTransport}

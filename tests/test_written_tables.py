@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from dialtrail.functions.time import parse_call_time
 from dialtrail.operators.callers import missed_call_callbacks
 from dialtrail.operators.filters import filter_period
@@ -13,6 +14,7 @@ from dialtrail.plans.linking import apply_matches_job
 from dialtrail.plans.reports import dedupe_stored_calls_job
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.sinks.store import CALL_TABLE_COLUMNS, write_day_partitions
+from dialtrail.sources.api import fetch_feeds_job
 from dialtrail.sources.feeds import integer_from_text
 from dialtrail.sources.tables import read_calls, read_table
 from dialtrail.streaming.feeds import current_hourly_counts, hourly_call_volume, page_counts
@@ -104,3 +106,14 @@ def test_text_with_a_final_line_feed_is_neither_time_nor_number(spark):
 def test_day_filter_reaches_the_scan_of_a_table_not_stored_by_day(spark, data_dir, capsys):
     filter_period(read_calls(spark, f"{data_dir}/sf0.01"), "2025-04-19").explain("formatted")
     assert "GreaterThanOrEqual(call_date,2025-04-19)" in capsys.readouterr().out
+
+
+def test_fetched_responses_are_landed_once(spark, data_dir):
+    """Every response repeated in the source, for the test, is landed a single time."""
+    given = read_table(spark, f"{data_dir}/sf0.001", "feed_responses")
+    root = tempfile.mkdtemp(prefix="dialtrail-test-root-")
+    given.unionByName(given).write.parquet(f"{root}/feed_responses.parquet")
+    days = given.agg(F.min("request_day").cast("string").alias("first"), F.max("request_day").cast("string").alias("last")).first()
+    landed = fetch_feeds_job(spark, root, days["first"], days["last"], new_warehouse())
+    columns = ["response_id", "feed", "request_day", "page", "http_status", "received_at", "body"]
+    assert rows_of(landed.select(columns)) == rows_of(given.select(columns).distinct())
