@@ -123,13 +123,16 @@ def shared_phrases(rows: DataFrame) -> DataFrame:
 
 
 def contexts(texts: DataFrame, length: int) -> DataFrame:
-    """(mark, key, place, before, around): shared phrases with the bytes that a string over them can reach."""
+    """(mark, key, row, place, before, around): shared phrases with the bytes that a string over them can reach.
+
+    Equal rows have one key; ``row`` tells them apart.
+    """
     half = length // 2
     reach = length - half
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, wanted = batch.column("key").to_numpy(), batch.column("marks")
+            keys, numbers, wanted = batch.column("key").to_numpy(), batch.column("row").to_numpy(), batch.column("marks")
             for first, data, offsets in _pieces(batch):
                 marks, starts = phrases(data, offsets, length)
                 owner = _owned(offsets, starts)
@@ -149,14 +152,16 @@ def contexts(texts: DataFrame, length: int) -> DataFrame:
                         [
                             pa.array(marks[some[part]].view(np.int64)),
                             pa.array(keys[first + owner[some[part]]]),
+                            pa.array(numbers[first + owner[some[part]]]),
                             pa.array(starts[some[part]] - offsets[owner[some[part]]]),
                             pa.array((starts[some[part]] - low[part]).astype(np.int32)),
                             pa.array([data[a:b].tobytes() for a, b in zip(low[part], high[part])], pa.binary()),
                         ],
-                        ["mark", "key", "place", "before", "around"],
+                        ["mark", "key", "row", "place", "before", "around"],
                     )
 
-    return texts.mapInArrow(cut, "mark long, key long, place long, before int, around binary")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.mapInArrow(cut, "mark long, key long, row long, place long, before int, around binary")
 
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
@@ -165,13 +170,13 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Strings of the phrase at hand that were seen once, with their places, and those seen again.
-        held = np.zeros((0, 3), np.int64)
+        held = np.zeros((0, 4), np.int64)
         again = np.zeros(0, np.int64)
         last = None
         for batch in batches:
             for at in range(0, batch.num_rows, 4000):
                 part = batch.slice(at, 4000)
-                mark, key, place = (part.column(c).to_numpy() for c in ("mark", "key", "place"))
+                mark, key, row, place = (part.column(c).to_numpy() for c in ("mark", "key", "row", "place"))
                 data, offsets = text_bytes(part.column("around"))
                 hashes, starts = string_hashes(data, offsets, length)
                 if mark[0] != last:
@@ -179,9 +184,12 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
                 owner = _owned(offsets, starts)
                 begin = place[owner] - part.column("before").to_numpy()[owner] + starts - offsets[owner]
                 code = mix(hashes + mark[owner].view(np.uint64)).view(np.int64)
-                table = np.concatenate([held, np.column_stack([code, key[owner], begin])])
+                table = np.concatenate([held, np.column_stack([code, key[owner], begin, row[owner]])])
                 values, kind, count = np.unique(table[:, 0], return_inverse=True, return_counts=True)
-                twice = (count > 1) | np.isin(values, again)
+                # A phrase that overlaps itself brings one string several times from the same place.
+                often = np.flatnonzero(count[kind] > 1)
+                often = often[_distinct(*table[often][:, [0, 3, 2]].T)]
+                twice = (np.bincount(kind[often], minlength=len(values)) > 1) | np.isin(values, again)
                 found = table[twice[kind]]
                 last = mark[-1]
                 current = np.r_[np.full(len(held), last == mark[0]), mark[owner] == last]
