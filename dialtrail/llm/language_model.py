@@ -3,8 +3,8 @@
 A word is drawn from the restaurant of its context, the hashed class of the word
 before it (``CONTEXTS`` classes). Context restaurants share one parent, the
 restaurant of single words, whose parent is uniform over the vocabulary. Customers
-are the training corpus's words; Gibbs steps take customers from their tables and
-seat them again, and the predictive probabilities of the last steps are averaged.
+are the training corpus's words; every Gibbs step seats all of them again, and the
+predictive probabilities of the last steps are averaged.
 
 Words are dealt to tasks by hash. All customers of a word sit in one task, in every
 context, so seating needs nothing from other tasks but the restaurants' totals: two
@@ -19,6 +19,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ CONTEXTS = 1024
 DISCOUNT, PARENT_DISCOUNT = 0.8, 0.7
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 8, 4
+EXACT = 256
 RUN_BYTES = 1 << 22
 END = np.uint64(0x5851F42D4C957F2D)
 """Stands for the end of a text, which is also the context of its first word."""
@@ -132,32 +134,45 @@ class Customers:
         return rows
 
 
-def reseat(sizes: np.ndarray, owner: np.ndarray, total: np.ndarray, fresh: np.ndarray, discount: float, rng) -> tuple[np.ndarray, np.ndarray]:
-    """One Gibbs step: in every group, take a random customer from the table and seat the customer again.
+@cache
+def log_seatings(n: int, discount: float) -> np.ndarray:
+    """Log of the weight of all ways to seat ``n`` customers at 1 to ``n`` tables (generalised Stirling numbers)."""
+    if n == 1:
+        return np.zeros(1)
+    less = log_seatings(n - 1, discount)
+    joined = less + np.log(n - 1 - discount * np.arange(1, n))
+    return np.logaddexp(np.r_[joined, -np.inf], np.r_[-np.inf, less])
 
-    ``sizes`` and ``owner`` describe the tables, sorted by group; ``total`` are the groups'
-    customers and ``fresh`` their weight for a new table.
+
+def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng) -> np.ndarray:
+    """One Gibbs step: seat all customers of every group anew and give the groups' numbers of tables.
+
+    ``fresh`` is a group's weight for a new table. Predictions need only the number of tables, so that is
+    drawn from its distribution given the customers: exactly for up to ``EXACT`` customers, and
+    for more from a binomial with the mean and variance of the saddle point (within about 2 %).
     """
-    ends = np.cumsum(total)
-    pick = lambda n, add: np.searchsorted(np.cumsum(sizes), ends - total + np.floor(rng.random(len(total)) * n) + add, "right")
-    left = pick(total, 0)
-    sizes = sizes.copy()
-    sizes[left] -= 1
-    tables = np.bincount(owner, sizes > 0, len(total))
-    old = np.maximum(total - 1 - discount * tables, 0)
-    new = rng.random(len(total)) * (fresh + old) < fresh
-    starts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(total)))[:-1]]).astype(np.int64)
-    running = np.cumsum(np.maximum(sizes - discount, 0))
-    base = np.where(starts > 0, running[starts - 1], 0)
-    span = running[np.r_[starts[1:], len(sizes)] - 1] - base
-    new |= span <= 0
-    joined = np.minimum(np.searchsorted(running, base + rng.random(len(total)) * span, "right"), len(sizes) - 1)
-    np.add.at(sizes, joined[~new], 1)
-    own = np.flatnonzero(new)
-    sizes, owner = np.r_[sizes, np.ones(len(own), sizes.dtype)], np.r_[owner, own]
-    order = np.argsort(owner, kind="stable")
-    order = order[sizes[order] > 0]
-    return sizes[order], owner[order]
+    tables = np.ones(len(customers))
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, own in zip(sizes.tolist(), np.split(order, starts[1:])):
+        if 1 < n <= EXACT:
+            weights = log_seatings(n, discount) + np.log(fresh[own])[:, None] * np.arange(1, n + 1)
+            chances = np.cumsum(np.exp(weights - weights.max(1, keepdims=True)), 1)
+            tables[own] = 1 + (chances < rng.random((len(own), 1)) * chances[:, -1:]).sum(1)
+    many = np.flatnonzero(customers > EXACT)
+    if len(many):
+        n, weight = customers[many].astype(float), fresh[many]
+        low, high = np.full(len(many), -700.0), np.zeros(len(many))
+        for _ in range(60):
+            middle = (low + high) / 2
+            above = np.log(weight) + np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(n)
+            low, high = np.where(above, middle, low), np.where(above, high, middle)
+        rest = np.exp(high)
+        mean = -weight / discount * np.expm1(discount * high)
+        spread = mean - n * rest / (rest + (1 - discount) * (1 - rest))
+        trials = np.ceil(mean / np.clip(1 - spread / mean, 1e-6, 1))
+        tables[many] = np.minimum(1 + rng.binomial(trials.astype(np.int64), np.minimum(mean * (1 - 1 / n) / trials, 1)), n)
+    return tables
 
 
 class Seating:
@@ -170,7 +185,6 @@ class Seating:
         self.customers = np.bincount(context, n, CONTEXTS)
         rng = np.random.default_rng(11)
         many = np.flatnonzero(n > 1)
-        sizes, owner = n[many].copy(), np.arange(len(many))
         tables = np.ones(len(n))
         self.sharpness, self.parent = np.zeros(len(n)), np.zeros(len(self.words))
         for step in range(BURN_IN + SAMPLES):
@@ -186,8 +200,7 @@ class Seating:
                 self.parent += parent / SAMPLES
             if len(many):
                 fresh = (STRENGTH + DISCOUNT * every[context[many]]) * parent[word[many]]
-                sizes, owner = reseat(sizes, owner, n[many], fresh, DISCOUNT, rng)
-                tables[many] = np.bincount(owner, minlength=len(many))
+                tables[many] = seat(n[many], fresh, DISCOUNT, rng)
         self.tables = np.bincount(context, tables, CONTEXTS)
 
     @staticmethod
