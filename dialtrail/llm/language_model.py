@@ -1,24 +1,21 @@
 """A hierarchical Pitman-Yor language model over all documents, seated by Gibbs sampling.
 
-A word is drawn from the restaurant of its context, the hashed class of the word
-before it (``CONTEXTS`` classes). Context restaurants share one parent, the
-restaurant of single words, whose parent is uniform over the vocabulary. Customers
-are the training corpus's words; every Gibbs step seats all of them again, and the
-predictive probabilities of the last steps are averaged.
-
-Words are dealt to tasks by hash. All customers of a word sit in one task, in every
-context, so seating needs nothing from other tasks but the restaurants' totals: two
-numbers for each context. A first pass seats everybody and sums those totals;
-the second seats again with them fixed and scores every word of every document. A
-task keeps counts for each word and context only; single occurrences wait in a
-scratch file of the task.
+A word is drawn from the restaurant of its context, the word before it. Context
+restaurants share one parent, the restaurant of single words, whose parent is uniform
+over the vocabulary. Customers are the training corpus's words; every Gibbs step seats
+all customers of the context restaurants again, and the last steps are averaged.
+
+Words are dealt to tasks by hash, and so are contexts. A word's task counts its
+customers in every context and knows its share of the parent restaurant. A context's
+task gets the counts of all words in it, seats them, and answers each word's task
+with the restaurant's totals and the tables of its words. After ``ROUNDS`` exchanges,
+in which the parent follows the tables, the words' tasks score every word of every
+document. No task or driver holds all words or all contexts.
 """
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -29,7 +26,7 @@ from pyspark.sql import functions as F
 from dialtrail.llm.text_arrays import mix, runs, text_bytes, words
 from dialtrail.session import ship_package
 
-CONTEXTS = 1024
+ROUNDS = 2
 DISCOUNT, PARENT_DISCOUNT = 0.8, 0.7
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 8, 4
@@ -39,25 +36,16 @@ END = np.uint64(0x5851F42D4C957F2D)
 """Stands for the end of a text, which is also the context of its first word."""
 
 
-@dataclass
-class Totals:
-    """Sums over all restaurants: customers and tables of each context, and of the parent; words and vocabulary."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    vocabulary: int
-
-    @property
-    def tokens(self) -> int:
-        return int(self.customers.sum())
+def dealt(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word or context."""
+    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
 def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
     """Words of runs of documents, dealt into ``parts`` by hash: one row for each run and part.
 
-    words: distinct words, sorted; counts: how often each follows in contexts and
-    places; places point into doc_ids, rows and train.
+    words: distinct words, sorted; counts: how often each follows in befores and
+    places; befores point into contexts, places into doc_ids, rows and train.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +58,17 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(size)), size)
                 tokens = np.full(len(owner), END)
                 tokens[np.delete(np.arange(len(owner)), np.cumsum(size) - 1)] = found
-                context = np.r_[END, tokens[:-1]] & np.uint64(CONTEXTS - 1)
-                part = ((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+                context = np.r_[END, tokens[:-1]]
+                part = dealt(tokens, parts)
                 order = np.lexsort((context, tokens, part))
-                tokens, context, owner, part = tokens[order], context[order].astype(np.uint16), owner[order], part[order]
+                tokens, context, owner, part = tokens[order], context[order], owner[order], part[order]
                 out = []
                 for one in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
                     kinds, counts = np.unique(tokens[one], return_counts=True)
                     docs, places = np.unique(owner[one], return_inverse=True)
-                    arrays = (kinds, counts.astype(np.uint32), context[one], places.astype(np.uint32 if len(docs) > 65535 else np.uint16))
+                    contexts, befores = np.unique(context[one], return_inverse=True)
+                    pointers = (x.astype(np.uint32 if len(kind) > 65535 else np.uint16) for x, kind in ((befores, contexts), (places, docs)))
+                    arrays = (kinds, counts.astype(np.uint32), contexts, *pointers)
                     at = first + docs
                     out.append((int(part[one[0]]), int(rows[first]), *(a.tobytes() for a in arrays), ids[at].astype(np.int64).tobytes(), rows[at].tobytes(), flags[at].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], NAMES)
@@ -90,24 +80,25 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
         train.alias("train"),
         F.col("text").cast("string"),
     )
-    return rows.mapInArrow(scan, kind).repartitionById(parts, F.col("part").cast("int"))
+    return rows.mapInArrow(scan, kind)
 
 
-NAMES = ["part", "run", "words", "counts", "contexts", "places", "doc_ids", "rows", "train"]
+NAMES = ["part", "run", "words", "counts", "contexts", "befores", "places", "doc_ids", "rows", "train"]
 NO_ID = -(1 << 63)
 
 
-def _block(row: dict) -> tuple[np.ndarray, ...]:
-    """Word, context and document place of every occurrence, and the documents' columns."""
-    context = np.frombuffer(row["contexts"], np.uint16)
-    wide = len(row["places"]) == 4 * len(context)
-    tokens = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.uint32))
-    columns = (np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["rows"], np.int64), np.frombuffer(row["train"], bool))
-    return tokens, context, np.frombuffer(row["places"], np.uint32 if wide else np.uint16), *columns
+def _blocks(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of each block: the word, place of the context and place of the document of every occurrence; contexts; the documents' columns."""
+    for i in range(table.num_rows):
+        row = table.slice(i, 1).to_pylist()[0]
+        tokens = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.uint32))
+        befores, places = (np.frombuffer(row[c], np.uint32 if len(row[c]) == 4 * len(tokens) else np.uint16) for c in ("befores", "places"))
+        columns = (np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["rows"], np.int64), np.frombuffer(row["train"], bool))
+        yield tokens, befores, places, np.frombuffer(row["contexts"], np.uint64), *columns
 
 
 def pair_code(tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mix(tokens + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(tokens + context * np.uint64(0x9E3779B97F4A7C15))
 
 
 class Customers:
@@ -119,7 +110,7 @@ class Customers:
 
     def add(self, tokens: np.ndarray, context: np.ndarray) -> None:
         codes, first, n = np.unique(pair_code(tokens, context), return_index=True, return_counts=True)
-        self.rows.append(np.column_stack([codes, tokens[first], context[first].astype(np.uint64), n.astype(np.uint64)]))
+        self.rows.append(np.column_stack([codes, tokens[first], context[first], n.astype(np.uint64)]))
         self.waiting += len(codes)
         if self.waiting > len(self.rows[0]) + 1_000_000:
             self.merge()
@@ -175,81 +166,123 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng) -> np.n
     return tables
 
 
-class Seating:
-    """Tables of one task's words in all contexts, and what they predict."""
+def seat_restaurants(customers: np.ndarray, owner: np.ndarray, single: np.ndarray, parent: np.ndarray, rng) -> tuple[np.ndarray, np.ndarray]:
+    """Mean tables of each pair with several customers, and of each restaurant.
 
-    def __init__(self, rows: np.ndarray, totals: Totals | None, parts: int):
-        self.codes, context, n = rows[:, 0], rows[:, 2].astype(np.int64), rows[:, 3].astype(np.int64)
-        self.words, word = np.unique(rows[:, 1], return_inverse=True)
-        self.count = np.bincount(word, n, len(self.words))
-        self.customers = np.bincount(context, n, CONTEXTS)
+    ``owner`` is a pair's restaurant, ``parent`` its word's probability in the parent,
+    and ``single`` counts the restaurants' words with one customer.
+    """
+    tables, mean = np.ones(len(customers)), np.zeros(len(customers))
+    for step in range(BURN_IN + SAMPLES):
+        every = single + np.bincount(owner, tables, len(single))
+        tables = seat(customers, (STRENGTH + DISCOUNT * every[owner]) * parent, DISCOUNT, rng)
+        if step >= BURN_IN:
+            mean += tables / SAMPLES
+    return mean, single + np.bincount(owner, mean, len(single))
+
+
+class Words:
+    """One part's words: their customers in all contexts, and what they predict once contexts have answered."""
+
+    def __init__(self, blocks: pa.Table, answers: pa.Table | None, parts: int):
+        customers, asked = Customers(), [np.zeros(0, np.uint64)]
+        for tokens, befores, places, contexts, _, _, train in _blocks(blocks):
+            learnt = train[places]
+            customers.add(tokens[learnt], contexts[befores[learnt]])
+            asked.append(contexts)
+        rows = customers.merge()
+        self.parts, self.codes, self.customers = parts, rows[:, 0], rows[:, 3].astype(np.int64)
+        self.words, self.word = np.unique(rows[:, 1], return_inverse=True)
+        self.count = np.bincount(self.word, self.customers, len(self.words))
+        # Contexts and pairs stand in the order of the contexts' parts, in which the answers come.
+        self.contexts = np.unique(np.concatenate(asked))
+        self.context = np.searchsorted(self.contexts, rows[:, 2])
+        part = dealt(self.contexts, parts)
+        self.order = np.argsort(part, kind="stable")
+        many = np.flatnonzero(self.customers > 1)
+        self.many = many[np.argsort(part[self.context[many]], kind="stable")]
+        self.ends = np.searchsorted(part[self.order], np.arange(parts + 1))
+        self.many_ends = np.searchsorted(part[self.context[self.many]], np.arange(parts + 1))
+        self.tables = np.ones(len(rows))
+        self.tokens, self.vocabulary, self.served, self.every = 0, len(self.words), float(len(self.words)), 0.0
+        if answers is not None:
+            answers = answers.sort_by("context_part").to_pydict()
+            values = lambda name: np.frombuffer(b"".join(answers[name]), np.float32).astype(float)
+            self.guests_of, self.tables_of = np.zeros(len(self.contexts)), np.zeros(len(self.contexts))
+            self.guests_of[self.order], self.tables_of[self.order] = values("customers"), values("tables")
+            self.tables[self.many] = values("seated")
+            self.tokens, self.vocabulary, self.served = (answers[c][0] for c in ("tokens", "vocabulary", "served"))
+            self.every = sum(answers["every"])
+        guests = np.bincount(self.word, self.tables, len(self.words))
+        fresh = np.full(len(guests), (STRENGTH + PARENT_DISCOUNT * self.served) / (self.vocabulary + 1))
         rng = np.random.default_rng(11)
-        many = np.flatnonzero(n > 1)
-        tables = np.ones(len(n))
-        self.sharpness, self.parent = np.zeros(len(n)), np.zeros(len(self.words))
-        for step in range(BURN_IN + SAMPLES):
-            guests = np.bincount(word, tables, len(self.words))
-            local = np.bincount(context, tables, CONTEXTS)
-            self.shared = self._parents(guests, rng)
-            vocabulary = totals.vocabulary if totals else parts * len(self.words)
-            every = totals.tables if totals else parts * local
-            served = totals.parent_tables if totals else parts * self.shared.sum()
-            parent = (guests - PARENT_DISCOUNT * self.shared + (STRENGTH + PARENT_DISCOUNT * served) / (vocabulary + 1)) / (STRENGTH + every.sum())
-            if step >= BURN_IN:
-                self.sharpness += (n - DISCOUNT * tables) / SAMPLES
-                self.parent += parent / SAMPLES
-            if len(many):
-                fresh = (STRENGTH + DISCOUNT * every[context[many]]) * parent[word[many]]
-                tables[many] = seat(n[many], fresh, DISCOUNT, rng)
-        self.tables = np.bincount(context, tables, CONTEXTS)
-
-    @staticmethod
-    def _parents(guests: np.ndarray, rng) -> np.ndarray:
-        """Tables in the parent restaurant: a word's later guests open one ever more rarely."""
-        extra = np.maximum(guests, 1) ** 0.1 - 1
-        return 1 + np.floor(extra + rng.random(len(guests)))
-
-    def score(self, tokens: np.ndarray, context: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+        self.shared = sum(seat(np.rint(guests).astype(np.int64), fresh, PARENT_DISCOUNT, rng) for _ in range(SAMPLES)) / SAMPLES
+        self.gain = guests - PARENT_DISCOUNT * self.shared
+
+    def questions(self, part: int) -> pa.Table:
+        """One row for each part of contexts: what they need to know about these words."""
+        customers = np.bincount(self.context, self.customers, len(self.contexts))[self.order]
+        single = np.bincount(self.context, self.customers == 1, len(self.contexts))[self.order]
+        place = np.empty(len(self.order), np.int64)
+        place[self.order] = np.arange(len(self.order))
+        owner, many, gain = place[self.context[self.many]], self.customers[self.many], self.gain[self.word[self.many]]
+        totals = (int(self.customers.sum()), len(self.words), float(self.shared.sum()), float(self.tables.sum()))
+        out = []
+        for k in range(self.parts):
+            own, pairs = slice(*self.ends[k : k + 2]), slice(*self.many_ends[k : k + 2])
+            arrays = (self.contexts[self.order[own]], customers[own].astype(np.int64), single[own].astype(np.uint32))
+            of_pairs = ((owner[pairs] - self.ends[k]).astype(np.uint32), many[pairs], gain[pairs].astype(np.float32))
+            out.append((k, part, *(a.tobytes() for a in (*arrays, *of_pairs)), *totals))
+        return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], QUESTION)
+
+    def score(self, tokens: np.ndarray, befores: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count in training and predictive probability of each word in its context."""
-        at = np.minimum(np.searchsorted(self.words, tokens), max(0, len(self.words) - 1))
-        known = self.words[at] == tokens if len(self.words) else np.zeros(len(tokens), bool)
-        base = (STRENGTH + PARENT_DISCOUNT * totals.parent_tables) / (totals.vocabulary + 1) / (STRENGTH + totals.tables.sum())
-        parent = np.where(known, self.parent[at], base) if len(self.words) else np.full(len(tokens), base)
-        codes = pair_code(tokens, context)
-        pair = np.minimum(np.searchsorted(self.codes, codes), max(0, len(self.codes) - 1))
-        own = np.where(self.codes[pair] == codes, self.sharpness[pair], 0) if len(self.codes) else np.zeros(len(tokens))
-        scale = STRENGTH + totals.customers[context]
-        chance = (own + (STRENGTH + DISCOUNT * totals.tables[context]) * parent) / scale
-        return np.where(known, self.count[at], 0) if len(self.words) else np.zeros(len(tokens)), chance
-
-
-def _documents(blocks: list[np.ndarray]) -> pa.RecordBatch:
+        base = (STRENGTH + PARENT_DISCOUNT * self.served) / (self.vocabulary + 1)
+        place = np.searchsorted(self.contexts, contexts)[befores]
+        count, gain, own = np.zeros((3, len(tokens)))
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+            known = self.words[at] == tokens
+            count, gain = np.where(known, self.count[at], 0), np.where(known, self.gain[at], 0)
+            codes = pair_code(tokens, contexts[befores])
+            pair = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            own = np.where(self.codes[pair] == codes, self.customers[pair] - DISCOUNT * self.tables[pair], 0)
+        parent = (gain + base) / (STRENGTH + self.every)
+        return count, (own + (STRENGTH + DISCOUNT * self.tables_of[place]) * parent) / (STRENGTH + self.guests_of[place])
+
+
+QUESTION = ["context_part", "part", "contexts", "customers", "single", "owner", "many", "gain", "tokens", "vocabulary", "served", "every"]
+ANSWER = ["part", "context_part", "customers", "tables", "seated", "tokens", "vocabulary", "served", "every"]
+TOTALS = "tokens long, vocabulary long, served double, every double"
+
+
+def answer(questions: pa.Table) -> pa.Table:
+    """Seat all customers of one part of the contexts; one row for each part of words."""
+    asked = questions.to_pydict()
+    arrays = lambda name, kind: [np.frombuffer(x, kind) for x in asked[name]]
+    contexts = arrays("contexts", np.uint64)
+    ends = np.cumsum([0, *map(len, contexts)])
+    kinds, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    customers, single = (np.bincount(place, np.concatenate(arrays(*c)), len(kinds)) for c in (("customers", np.int64), ("single", np.uint32)))
+    owners = arrays("owner", np.uint32)
+    owner = place[np.concatenate([o + at for o, at in zip(owners, ends)]).astype(np.int64)]
+    tokens, vocabulary, served, every = (sum(asked[c]) for c in QUESTION[-4:])
+    parent = (np.concatenate(arrays("gain", np.float32)) + (STRENGTH + PARENT_DISCOUNT * served) / (vocabulary + 1)) / (STRENGTH + every)
+    seated, tables = seat_restaurants(np.concatenate(arrays("many", np.int64)), owner, single, parent, np.random.default_rng(11))
+    seats, out = np.cumsum([0, *map(len, owners)]), []
+    for i, part in enumerate(asked["part"]):
+        own = place[ends[i] : ends[i + 1]]
+        values = (customers[own], tables[own], seated[seats[i] : seats[i + 1]])
+        out.append((part, asked["context_part"][i], *(v.astype(np.float32).tobytes() for v in values), tokens, vocabulary, served, float(tables.sum())))
+    return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], ANSWER)
+
+
+def _documents(blocks: list[np.ndarray], tokens: int) -> pa.RecordBatch:
     """The documents of one run with their sums over all parts."""
     table = np.concatenate(blocks, axis=1)
     _, first, place = np.unique(table[1], return_index=True, return_inverse=True)
     sums = [np.bincount(place, column.view(np.float64), len(first)) for column in table[2:]]
-    return pa.RecordBatch.from_arrays([pa.array(table[0, first]), *map(pa.array, sums)], ["doc_id", "n", "k", "base", "score"])
-
-
-def fit_totals(blocks: DataFrame, parts: int) -> Totals:
-    """Seat all training words once and sum the restaurants' totals."""
-
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers = Customers()
-        for batch in batches:
-            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                tokens, context, places, _, _, train = _block(row)
-                customers.add(tokens[train[places]], context[train[places]])
-        found = Seating(customers.merge(), None, parts)
-        columns = [np.arange(CONTEXTS), found.customers, found.tables]
-        rest = [np.array([-1]), np.array([len(found.words)]), np.array([found.shared.sum() if len(found.words) else 0.0])]
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[a, b].astype(float)) for a, b in zip(columns, rest)], ["context", "n", "t"])
-
-    sums = blocks.mapInArrow(seat, "context double, n double, t double").groupBy("context").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-    found = {int(r["context"]): (r["n"], r["t"]) for r in sums.collect()}
-    customers, tables = np.array([found.get(c, (0, 0)) for c in range(CONTEXTS)]).T
-    vocabulary, parents = found.get(-1, (0, 0))
-    return Totals(customers, tables, parents, int(vocabulary))
+    return pa.RecordBatch.from_arrays([pa.array(table[0, first]), *map(pa.array, sums), pa.array(np.full(len(first), tokens))], ["doc_id", "n", "k", "base", "score", "tokens"])
 
 
 def score_documents(documents: DataFrame, train: Column) -> DataFrame:
@@ -264,53 +297,49 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    totals = fit_totals(word_blocks(documents.filter(train), F.lit(True), parts), parts)
-    shared = spark.sparkContext.broadcast(totals)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers = Customers()
-        with tempfile.TemporaryFile() as scratch:
-            writer = None
-            for batch in batches:
-                writer = writer or pa.ipc.new_stream(scratch, batch.schema)
-                for i in range(batch.num_rows):
-                    one = batch.slice(i, 1)
-                    tokens, context, places, _, _, learnt = _block(one.to_pylist()[0])
-                    customers.add(tokens[learnt[places]], context[learnt[places]])
-                    writer.write_batch(one)
-            if writer is None:
-                return
-            writer.close()
-            seating = Seating(customers.merge(), shared.value, parts)
-            scratch.seek(0)
-            for one in pa.ipc.open_stream(scratch):
-                tokens, context, places, ids, rows, _ = _block(one.to_pylist()[0])
-                count, chance = seating.score(tokens, context, shared.value)
-                sums = [np.bincount(places, x, len(ids)) for x in (np.ones(len(places)), count > 0, np.log10(count + 0.1), np.log10(chance))]
-                yield pa.RecordBatch.from_arrays([one.column("run"), pa.array([np.array([ids, rows, *(s.view(np.int64) for s in sums)]).tobytes()])], ["run", "sums"])
+    blocks = word_blocks(documents, train, parts)
+
+    def ask(words: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        return Words(words, answers, parts).questions(words["part"][0].as_py())
+
+    def score(words: pa.Table, answers: pa.Table) -> pa.Table:
+        model, out = Words(words, answers, parts), []
+        whole = np.log10(model.tokens + 0.1 * (model.vocabulary + 1))
+        for run, (tokens, befores, places, contexts, ids, rows, _) in zip(words["run"].to_pylist(), _blocks(words)):
+            count, chance = model.score(tokens, befores, contexts)
+            sums = [np.bincount(places, x, len(ids)) for x in (np.ones(len(places)), count > 0, np.log10(count + 0.1) - whole, np.log10(chance))]
+            out.append((run, model.tokens, np.array([ids, rows, *(s.view(np.int64) for s in sums)]).tobytes()))
+        return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], ["run", "tokens", "sums"])
+
+    question = "context_part long, part long, " + ", ".join(f"{n} binary" for n in QUESTION[2:-4]) + f", {TOTALS}"
+    reply = "part long, context_part long, customers binary, tables binary, seated binary, " + TOTALS
+    asked = blocks.groupBy("part").applyInArrow(lambda words: ask(words), question)
+    for _ in range(ROUNDS - 1):
+        answers = asked.groupBy("context_part").applyInArrow(answer, reply)
+        asked = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda words, answers: ask(words, answers), question)
+    answers = asked.groupBy("context_part").applyInArrow(answer, reply)
+    scored = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "run long, tokens long, sums binary")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, held = None, []
+        run, held, tokens = None, [], 0
         for batch in batches:
-            for own, sums in zip(batch.column("run").to_pylist(), batch.column("sums").to_pylist()):
+            for own, tokens, sums in zip(*(batch.column(c).to_pylist() for c in ("run", "tokens", "sums"))):
                 if own != run and held:
-                    yield _documents(held)
+                    yield _documents(held, tokens)
                     held = []
                 run = own
                 held.append(np.frombuffer(sums, np.int64).reshape(6, -1))
         if held:
-            yield _documents(held)
+            yield _documents(held, tokens)
 
-    scored = word_blocks(documents, train, parts).mapInArrow(score, "run long, sums binary")
-    kind = "doc_id long, n double, k double, base double, score double"
+    kind = "doc_id long, n double, k double, base double, score double, tokens long"
     sums = scored.repartition("run").sortWithinPartitions("run").mapInArrow(add, kind)
-    whole = float(np.log10(totals.tokens + 0.1 * (totals.vocabulary + 1)))
     return sums.select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
         F.col("n").cast("long").alias("n_tokens"),
         F.col("k").cast("long").alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n") * whole).alias("base_score"),
+        F.col("tokens").alias("train_tokens"),
+        F.col("base").alias("base_score"),
         "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n")).alias("perplexity"),
     )
