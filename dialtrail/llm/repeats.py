@@ -10,8 +10,11 @@ Repeated phrases are then brought together with the bytes around them, each text
 giving every phrase in context once. In phrase order, the strings of ``length``
 bytes around each occurrence are compared with those of the others, which finds
 exactly the strings that start in two places. Repeats inside one text are found
-where the text is. Phrases are streamed in order: a task remembers the strings of
-the phrase at hand, never all its occurrences.
+where the text is.
+
+A common phrase would bring too much to one task. Its occurrences are dealt by all the
+bytes around them instead: equal surroundings repeat as a whole, and one of each kind
+is cut into its strings, which are dealt and compared one by one.
 """
 
 from __future__ import annotations
@@ -82,8 +85,17 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
+def _surroundings(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, marks: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Places of each text's distinct phrases in context; of all, the reach of strings over them and its hash."""
+    half = length // 2
+    low = np.maximum(starts - (length - half), offsets[owner])
+    high = np.minimum(starts + length, offsets[owner + 1])
+    around = stretch_hashes(prefix_sums(data), low, high)
+    return _distinct(owner, marks, around), low, high, around
+
+
 def phrase_rows(texts: DataFrame, length: int) -> DataFrame:
-    """(mark, key): each text's distinct phrases."""
+    """(mark, key, n): each text's distinct phrases, and in how many surroundings each stands."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,118 +103,173 @@ def phrase_rows(texts: DataFrame, length: int) -> DataFrame:
             for first, data, offsets in _pieces(batch):
                 marks, starts = phrases(data, offsets, length)
                 owner = _owned(offsets, starts)
+                once = _surroundings(data, offsets, owner, marks, starts, length)[0]
+                owner, marks = owner[once], marks[once]
+                order = np.lexsort((marks, owner))
+                owner, marks = owner[order], marks[order]
                 some = _distinct(owner, marks)
-                yield pa.RecordBatch.from_arrays([pa.array(marks[some].view(np.int64)), pa.array(keys[first + owner[some]])], ["mark", "key"])
+                n = np.diff(np.r_[some, len(marks)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(marks[some].view(np.int64)), pa.array(keys[first + owner[some]]), pa.array(n)], ["mark", "key", "n"])
 
-    return texts.mapInArrow(scan, "mark long, key long")
+    return texts.mapInArrow(scan, "mark long, key long, n int")
 
 
-def shared_phrases(rows: DataFrame) -> DataFrame:
-    """(key, marks): each text's phrases that occur in another row too."""
+def shared_phrases(rows: DataFrame, common: int) -> DataFrame:
+    """(key, marks, often): each text's phrases that occur in another row too, and those with over ``common`` occurrences."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, seen = None, None
+        waiting, seen = np.zeros((3, 0), np.int64), None
         for batch in batches:
-            marks, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            if waiting is not None:
-                marks, keys = np.r_[waiting[0], marks], np.r_[waiting[1], keys]
-            if not len(marks):
+            table = np.c_[waiting, np.array([c.to_numpy() for c in batch.columns], np.int64).reshape(3, -1)]
+            if not table.shape[1]:
                 continue
-            same = np.zeros(len(marks), bool)
-            same[1:] = marks[1:] == marks[:-1]
-            same[:-1] |= same[1:].copy()
-            same[0] |= marks[0] == seen
-            if same[-1]:
-                waiting, seen = None, marks[-1]
-            else:
-                waiting, seen = (marks[-1:], keys[-1:]), None
-            yield pa.RecordBatch.from_arrays([pa.array(marks[same]), pa.array(keys[same])], ["mark", "key"])
-
-    kept = rows.repartition("mark").sortWithinPartitions("mark").mapInArrow(keep, "mark long, key long")
-    return kept.groupBy("key").agg(F.collect_set("mark").alias("marks"))
+            group = np.cumsum(np.r_[0, table[0, 1:] != table[0, :-1]])
+            often, shared = np.bincount(group, table[2]) > common, np.bincount(group) > 1
+            if table[0, 0] == seen:
+                often[0] = shared[0] = True
+            # The last phrase may go on; it waits until it ends or is known to be common.
+            ready = group < len(often) - 1 + (often[-1] and shared[-1])
+            waiting, seen = table[:, ~ready], table[0, -1] if ready[-1] else None
+            out = ready & shared[group]
+            yield pa.RecordBatch.from_arrays([pa.array(table[0, out]), pa.array(table[1, out]), pa.array(often[group[out]])], ["mark", "key", "often"])
+        if waiting.shape[1] > 1:
+            yield pa.RecordBatch.from_arrays([pa.array(waiting[0]), pa.array(waiting[1]), pa.array(np.zeros(waiting.shape[1], bool))], ["mark", "key", "often"])
+
+    kept = rows.repartition("mark").sortWithinPartitions("mark").mapInArrow(keep, "mark long, key long, often boolean")
+    return kept.groupBy("key").agg(F.collect_set("mark").alias("marks"), F.collect_set(F.when(F.col("often"), F.col("mark"))).alias("often"))
 
 
 def contexts(texts: DataFrame, length: int) -> DataFrame:
-    """(mark, key, row, place, before, around): shared phrases with the bytes that a string over them can reach.
+    """(mark, key, row, place, before, around, often): shared phrases with the bytes that a string over them can reach.
 
-    Equal rows have one key; ``row`` tells them apart.
+    Equal rows have one key; ``row`` tells them apart. Where ``often`` holds, mark stands for phrase and surroundings.
     """
-    half = length // 2
-    reach = length - half
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, numbers, wanted = batch.column("key").to_numpy(), batch.column("row").to_numpy(), batch.column("marks")
+            keys, numbers = batch.column("key").to_numpy(), batch.column("row").to_numpy()
             for first, data, offsets in _pieces(batch):
                 marks, starts = phrases(data, offsets, length)
                 owner = _owned(offsets, starts)
-                list_ends = np.asarray(wanted.offsets)[first : first + len(offsets)]
-                listed = np.asarray(wanted.values)[list_ends[0] : list_ends[-1]].view(np.uint64)
-                holder = np.repeat(np.arange(len(offsets) - 1), np.diff(list_ends))
-                code = lambda m, o: mix(m + o.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                some = np.flatnonzero(np.isin(code(marks, owner), code(listed, holder)))
-                low = np.maximum(starts[some] - reach, offsets[owner[some]])
-                high = np.minimum(starts[some] + half + reach, offsets[owner[some] + 1])
-                around = stretch_hashes(prefix_sums(data), low, high)
-                once = _distinct(owner[some], marks[some], around)
+
+                def among(name: str) -> np.ndarray:
+                    wanted = batch.column(name)
+                    ends = np.asarray(wanted.offsets)[first : first + len(offsets)]
+                    listed = np.asarray(wanted.values)[ends[0] : ends[-1]].view(np.uint64)
+                    holder = np.repeat(np.arange(len(offsets) - 1), np.diff(ends))
+                    code = lambda m, o: mix(m + o.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                    return np.isin(code(marks, owner), code(listed, holder))
+
+                some, often = np.flatnonzero(among("marks")), among("often")
+                once, low, high, around = _surroundings(data, offsets, owner[some], marks[some], starts[some], length)
                 some, low, high = some[once], low[once], high[once]
+                dealt = np.where(often[some], mix(marks[some] + around[once]), marks[some])
                 for at in range(0, len(some), 5000):
                     part = slice(at, at + 5000)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(marks[some[part]].view(np.int64)),
+                            pa.array(dealt[part].view(np.int64)),
                             pa.array(keys[first + owner[some[part]]]),
                             pa.array(numbers[first + owner[some[part]]]),
                             pa.array(starts[some[part]] - offsets[owner[some[part]]]),
                             pa.array((starts[some[part]] - low[part]).astype(np.int32)),
                             pa.array([data[a:b].tobytes() for a, b in zip(low[part], high[part])], pa.binary()),
+                            pa.array(often[some[part]]),
                         ],
-                        ["mark", "key", "row", "place", "before", "around"],
+                        ["mark", "key", "row", "place", "before", "around", "often"],
                     )
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return numbered.mapInArrow(cut, "mark long, key long, row long, place long, before int, around binary")
+    return numbered.mapInArrow(cut, "mark long, key long, row long, place long, before int, around binary, often boolean")
+
+
+def _spans(keys: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Key, start and end of the stretches that strings at these places cover."""
+    order = np.lexsort((begins, keys))
+    keys, begins = keys[order], begins[order]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (begins[1:] > begins[:-1] + length)
+    firsts = np.flatnonzero(fresh)
+    ends = begins[np.r_[firsts[1:], len(keys)] - 1] + length if len(keys) else begins
+    return keys[firsts], begins[firsts], ends
 
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     """(key, spans): start and end of the repeated strings around each text's shared phrases."""
-    half = length // 2
+    names = ["string", "key", "row", "start", "end"]
+    kinds = ", ".join(f"{n} long" for n in names)
+
+    def settle(part: pa.RecordBatch, seen: int | None) -> pa.RecordBatch:
+        """Repeated strings of whole groups as spans; strings still to be compared have the end -1."""
+        mark, key, row, place, before = (part.column(c).to_numpy() for c in names_in)
+        often = part.column("often").to_numpy(zero_copy_only=False)
+        data, offsets = text_bytes(part.column("around"))
+        first = np.r_[True, mark[1:] != mark[:-1]]
+        group = np.cumsum(first) - 1
+        whole = often & ((np.bincount(group)[group] > 1) | (mark == seen))
+        first &= mark != seen
+        begin = place - before
+        long = whole & (np.diff(offsets) >= length)
+        hashes, starts = string_hashes(data, offsets, length)
+        owner = _owned(offsets, starts)
+        at = begin[owner] + starts - offsets[owner]
+        code = mix(hashes + mark[owner].view(np.uint64))
+        _, kind, count = np.unique(code, return_inverse=True, return_counts=True)
+        # A phrase that overlaps itself brings one string several times from the same place.
+        twice = np.flatnonzero((count[kind] > 1) & ~often[owner])
+        places = twice[_distinct(code[twice], row[owner[twice]], at[twice])]
+        twice = twice[np.bincount(kind[places], minlength=len(count))[kind[twice]] > 1]
+        found = [np.r_[a, b] for a, b in zip(_spans(key[owner[twice]], at[twice], length), (key[long], begin[long], begin[long] + np.diff(offsets)[long]))]
+        single = np.flatnonzero((often & first)[owner])
+        spread = mix(found[0].view(np.uint64) + found[1].view(np.uint64)).view(np.int64)
+        done = (spread, found[0], np.zeros(len(spread), np.int64), found[1], found[2])
+        still = (hashes[single].view(np.int64), key[owner[single]], row[owner[single]], at[single], np.full(len(single), -1))
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[a, b]) for a, b in zip(done, still)], names)
+
+    names_in = ("mark", "key", "row", "place", "before")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Strings of the phrase at hand that were seen once, with their places, and those seen again.
-        held = np.zeros((0, 4), np.int64)
-        again = np.zeros(0, np.int64)
-        last = None
+        waiting, seen = None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 4000):
                 part = batch.slice(at, 4000)
-                mark, key, row, place = (part.column(c).to_numpy() for c in ("mark", "key", "row", "place"))
-                data, offsets = text_bytes(part.column("around"))
-                hashes, starts = string_hashes(data, offsets, length)
-                if mark[0] != last:
-                    held, again = held[:0], again[:0]
-                owner = _owned(offsets, starts)
-                begin = place[owner] - part.column("before").to_numpy()[owner] + starts - offsets[owner]
-                code = mix(hashes + mark[owner].view(np.uint64)).view(np.int64)
-                table = np.concatenate([held, np.column_stack([code, key[owner], begin, row[owner]])])
-                values, kind, count = np.unique(table[:, 0], return_inverse=True, return_counts=True)
-                # A phrase that overlaps itself brings one string several times from the same place.
-                often = np.flatnonzero(count[kind] > 1)
-                often = often[_distinct(*table[often][:, [0, 3, 2]].T)]
-                twice = (np.bincount(kind[often], minlength=len(values)) > 1) | np.isin(values, again)
-                found = table[twice[kind]]
-                last = mark[-1]
-                current = np.r_[np.full(len(held), last == mark[0]), mark[owner] == last]
-                held, again = table[current & ~twice[kind]], np.union1d(again if last == mark[0] else again[:0], table[current & twice[kind]][:, 0])
-                order = np.lexsort((found[:, 2], found[:, 1]))
-                keys, begins = found[order, 1], found[order, 2]
-                fresh = np.ones(len(keys), bool)
-                fresh[1:] = (keys[1:] != keys[:-1]) | (begins[1:] > begins[:-1] + length)
-                firsts = np.flatnonzero(fresh)
-                ends = begins[np.r_[firsts[1:], len(keys)] - 1] + length if len(keys) else begins
-                yield pa.RecordBatch.from_arrays([pa.array(keys[firsts]), pa.array(begins[firsts]), pa.array(ends)], ["key", "start", "end"])
-
-    spans = rows.repartition("mark").sortWithinPartitions("mark").mapInArrow(compare, "key long, start long, end long")
+                if waiting is not None:
+                    part = pa.Table.from_batches([waiting, part]).combine_chunks().to_batches()[0]
+                mark = part.column("mark").to_numpy()
+                # The last group may go on. Equal surroundings need not wait for more once there are two.
+                end = int(np.flatnonzero(np.r_[True, mark[1:] != mark[:-1]])[-1])
+                if part.column("often")[end].as_py() and (len(mark) - end > 1 or mark[-1] == seen):
+                    end = len(mark)
+                waiting = part.slice(end) if end < len(mark) else None
+                if end:
+                    yield settle(part.slice(0, end), seen)
+                    seen = mark[-1] if end == len(mark) else None
+        if waiting is not None:
+            yield settle(waiting, seen)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Strings that stand in two places; the places of a string come in order."""
+        last, again = np.zeros((5, 0), np.int64), False
+        for batch in batches:
+            table = np.array([c.to_numpy() for c in batch.columns], np.int64).reshape(5, -1)
+            done = table[:, table[4] >= 0]
+            table = np.c_[last, table[:, table[4] < 0]]
+            fresh = np.ones(table.shape[1], bool)
+            fresh[1:] = (table[[0, 2, 3], 1:] != table[[0, 2, 3], :-1]).any(0)
+            table = table[:, fresh]
+            same = np.zeros(table.shape[1], bool)
+            same[1:] = table[0, 1:] == table[0, :-1]
+            both = same.copy()
+            both[:-1] |= same[1:]
+            # The row kept from before is given out once, when its string is first seen again.
+            both[:1] &= not again
+            again = bool(same[-1:].any()) or (again and table.shape[1] == 1)
+            last = table[:, -1:]
+            found = _spans(table[1, both], table[3, both], length)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[a, b]) for a, b in zip(found, done[[1, 3, 4]])], ["key", "start", "end"])
+
+    found = rows.repartition("mark").sortWithinPartitions("mark").mapInArrow(compare, kinds)
+    spans = found.repartition("string").sortWithinPartitions("string", "row", "start").mapInArrow(confirm, "key long, start long, end long")
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -221,18 +288,19 @@ def covered(data: np.ndarray, spans: list[tuple[int, int]], length: int) -> np.n
     return np.cumsum(depth[:-1]) > 0
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, common: int = 1000) -> DataFrame:
     """One row for each document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes).
 
     A byte goes when it lies in a string of ``length`` bytes that also starts anywhere
     else, in another text or in the same one. Null texts count as empty; texts shorter than
     ``length`` stay whole; of repeated rows nothing of that length stays. An empty table
-    gives no rows.
+    gives no rows. Phrases with over ``common`` occurrences are spread over many tasks,
+    which does not change the result.
     """
     ship_package(documents.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text).withColumn("key", F.xxhash64("doc_id", "text"))
-    shared = shared_phrases(phrase_rows(texts.select("key", "text"), length))
+    shared = shared_phrases(phrase_rows(texts.select("key", "text"), length), common)
     # Both joins read the same columns of ``texts``, so Spark deals the texts out once for the two.
     spans = repeated_strings(contexts(texts.join(shared, "key"), length), length)
 
