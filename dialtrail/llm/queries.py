@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.llm.decontamination import find_leaks
+from dialtrail.llm.divergence import source_divergence
 from dialtrail.llm.jaccard import similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm.language_model import score_documents
@@ -88,3 +89,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     scores = score_documents(read(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words most."""
+    return source_divergence(read(spark, folder, "documents"))
