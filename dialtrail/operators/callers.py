@@ -34,6 +34,16 @@ def _distinct_contacts(calls: DataFrame) -> DataFrame:
     return with_id.unionByName(calls.where(F.col("id").isNull()).drop("call_key"))
 
 
+def one_row_per_contact(calls: DataFrame, *columns: str) -> DataFrame:
+    """``id``, ``call_key`` and ``columns`` of each contact's stored row with the smallest ``call_key``.
+
+    Rows with a NULL or 0 id are contacts of their own, and are keys of their own in the shuffle.
+    """
+    alone = F.when(F.coalesce("id", F.lit(0)) == 0, F.col("call_key"))
+    first = calls.groupBy("id", alone.alias("alone")).agg(F.min(F.struct("call_key", *columns)).alias("first"))
+    return first.select("id", "first.*")
+
+
 def caller_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Sessions of each caller: a call more than ``gap_minutes`` after the previous one starts a new one."""
     gap = gap_minutes * 60

@@ -6,13 +6,14 @@ report's own parameters, and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.functions.links import lacks_scheme, with_scheme
-from dialtrail.operators import callers, reports
+from dialtrail.operators import callers, reports, sales
 from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods, previous_day_periods
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
@@ -104,6 +105,16 @@ def sale_revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     return reports.sale_revenue_by_campaign(_calls(spark, root))
 
 
+def campaign_cost_per_sale(spark: SparkSession, root: str, first: str = "2025-03-01", last: str = "2025-04-20") -> DataFrame:
+    """What each campaign costs and the calls, sales and revenue that it brings."""
+    return sales.campaign_cost_per_sale(_calls(spark, root), read_table(spark, root, "campaign_spend"), first, last)
+
+
+def sale_credit_by_campaign(spark: SparkSession, root: str, lookback: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Each sale shared among the campaigns behind the buyer's recent calls."""
+    return sales.sale_credit_by_campaign(_calls(spark, root), lookback)
+
+
 def calls_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Every stored call with campaign names and site domain."""
     return reports.calls_with_dimensions(

@@ -21,6 +21,8 @@ QUERIES = {
     "erp_match_gap_histogram": reports.erp_match_gap_histogram,
     "campaign_call_funnel": reports.campaign_call_funnel,
     "sale_revenue_by_campaign": reports.sale_revenue_by_campaign,
+    "campaign_cost_per_sale": reports.campaign_cost_per_sale,
+    "sale_credit_by_campaign": reports.sale_credit_by_campaign,
     "calls_with_dimensions": reports.calls_with_dimensions,
     "orphan_dimension_keys": reports.orphan_dimension_keys,
     "unlinked_erp_calls": reports.unlinked_erp_calls,
@@ -63,7 +65,7 @@ QUERIES = {
     "site_domain_conflicts": reports.site_domain_conflicts,
     "campaign_name_history": reports.campaign_name_history,
 }
-TABLES = ("web_calls", "feed_responses", "erp_calls", "campaigns", "sites")
+TABLES = ("web_calls", "feed_responses", "erp_calls", "campaigns", "sites", "campaign_spend")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
