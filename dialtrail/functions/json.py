@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 BLANK_PATTERN = r"^[ \t\r\n]*$"
@@ -46,3 +47,31 @@ def json_text_reason(c: Column | str) -> Column:
 def to_json_keep_nulls(c: Column) -> Column:
     """JSON text of an array or struct that writes null members instead of dropping them."""
     return F.to_json(c, {"ignoreNullFields": "false"})
+
+
+# Parsing a number into text keeps whole numbers as they are and rewrites others (12.50, 1e3).
+REWRITTEN_NUMBER = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# Everything up to the next number outside a string, then the number. Each quantifier is
+# possessive, so long texts take neither stack nor second tries.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+NUMBER_MARK = "\ue000"
+
+
+def with_number_text(body: Column, mark: str = "") -> Column:
+    """JSON text whose numbers are strings (after ``mark``) when parsing would change the text of one."""
+    return F.when(body.rlike(REWRITTEN_NUMBER), F.regexp_replace(body, NEXT_NUMBER, f'$1"{mark}$2"')).otherwise(body)
+
+
+def with_numbers(c: Column) -> Column:
+    """JSON text cut from one that has its numbers as strings after ``NUMBER_MARK``, as it was before."""
+    return F.regexp_replace(c, f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
+def only_object(body: Column, schema: T.StructType) -> Column:
+    """``body`` parsed when it is one JSON object and nothing else, NULL otherwise.
+
+    Parsing stops after the first value, so the text is parsed between marks that any text after it would break.
+    """
+    marked = T.StructType([*schema.fields, T.StructField("last", T.BooleanType())])
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), body, F.lit(',{"last":true}]}')), T.StructType([T.StructField("v", T.ArrayType(marked))]))["v"]
+    return F.when((F.size(wrapped) == 2) & wrapped[1]["last"], wrapped[0])

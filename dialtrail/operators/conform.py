@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 from dialtrail.functions.arrays import join_with_spaces
 from dialtrail.functions.time import parse_call_time
 from dialtrail.schema import ARRAY_FIELDS, BOUNDED_FIELDS, CALL_FIELDS, INT_FIELDS
-from dialtrail.sources.feeds import INTEGER_TEXT
-
-RECORD_KEYS = ("response_id", "request_day", "page", "received_at")
+from dialtrail.functions.json import with_number_text
+from dialtrail.sources.feeds import INTEGER_TEXT, RECORD_KEYS
 
 
 def stored_int(c: Column) -> Column:
@@ -70,20 +69,19 @@ def stored_columns() -> list[Column]:
     return out
 
 
-def conform_records(records: DataFrame, check_day: bool = False) -> DataFrame:
+def conform_records(records: DataFrame, check_day: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Every record with its ``reasons`` and the 50 fields in stored types plus call time and day.
 
     The checks and conversions all run in one projection over the records;
-    ``raw_id`` keeps the id as it arrived. Callers that filter on ``reasons``
+    ``raw_id`` keeps the id as it arrived, and columns named in ``carry`` stay. Callers that filter on ``reasons``
     and then join should checkpoint this result first, so that the filter's
     large expression does not travel into later plans as a constraint.
     """
     keys = [k for k in RECORD_KEYS if k in records.columns]
-    extra = ["record_json"] if "record_json" in records.columns else []
     ts = parse_call_time("call_date")
     return records.select(
         *keys,
-        *extra,
+        *carry,
         F.col("id").alias("raw_id"),
         reject_reasons(check_day).alias("reasons"),
         *stored_columns(),
@@ -107,7 +105,7 @@ def project_fields(raw_records: DataFrame, spec: Sequence[tuple[str, bool]]) ->
     """
     included = [name for name, include in spec if include]
     schema = T.StructType([T.StructField(name, T.StringType(), True) for name in included])
-    parsed = raw_records.select("response_id", F.from_json("record_json", schema).alias("rec"))
+    parsed = raw_records.select("response_id", F.from_json(with_number_text(F.col("record_json")), schema).alias("rec"))
     return parsed.select("response_id", *[F.col("rec").getField(name).alias(name) for name in included])
 
 

@@ -15,13 +15,11 @@ def rejects(records: DataFrame) -> DataFrame:
     """Records that cannot be stored, each with every reason, its id and time as given.
 
     A record is rejected when it breaks a type rule or, with a parseable time,
-    belongs to another day than the one requested. The raw record text is kept
-    when the records carry it.
+    belongs to another day than the one requested.
     """
     checked = with_reasons(records, check_day=True)
-    raw = ["record_json"] if "record_json" in records.columns else []
     return checked.where(F.size("reasons") > 0).select(
-        "response_id", "request_day", F.col("id").alias("raw_id"), "call_date", "reasons", *raw
+        "response_id", "position", "request_day", F.col("id").alias("raw_id"), "call_date", "reasons"
     )
 
 
@@ -59,13 +57,10 @@ def schema_drift(raw_records: DataFrame) -> DataFrame:
 
 def feed_vs_stored(conformed: DataFrame, calls: DataFrame) -> DataFrame:
     """Per day present in both the feed and the table: contact ids on one side only."""
-    feed_ids = (
-        conformed.where((F.col("call_day") == F.col("request_day")) & F.col("id").isNotNull())
-        .select(F.col("call_day").alias("day"), "id")
-        .distinct()
-    )
+    fed = conformed.where(F.col("call_day") == F.col("request_day")).select(F.col("call_day").alias("day"), "id").distinct()
+    feed_ids = fed.where(F.col("id").isNotNull())
     stored_ids = calls.where(F.col("call_day").isNotNull()).select(F.col("call_day").alias("day"), "id")
-    feed_days = feed_ids.select("day").distinct()
+    feed_days = fed.select("day").distinct()
     stored_days = stored_ids.select("day").distinct()
     both = feed_days.join(stored_days, "day")
     feed_side = feed_ids.join(both, "day", "left_semi")

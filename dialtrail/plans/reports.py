@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.functions.links import lacks_scheme, with_scheme
+from dialtrail.functions.time import as_date, days_between
 from dialtrail.operators import callers, reports, sales
 from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods, previous_day_periods
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
@@ -23,8 +24,8 @@ from dialtrail.operators.filters import range_scope_condition
 from dialtrail.operators.keys import assign_surrogate_keys, stored_max
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import tune_for_wide_records
-from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, rows_of_days, write_day_partitions
-from dialtrail.sources.feeds import source_calls, source_campaigns, source_sites, unwrap_envelopes
+from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, replace_rejects, rows_of_days, write_day_partitions
+from dialtrail.sources.feeds import last_successful, raw_records, source_calls, source_campaigns, source_sites, unwrap_envelopes, with_raw_text
 from dialtrail.sources.tables import read_calls, read_table, scan_erp_calls
 
 
@@ -309,7 +310,7 @@ def unwrap_envelopes_job(spark: SparkSession, root: str, warehouse: Warehouse |
 
 def source_calls_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per call record of each page's last successful response."""
-    return source_calls(_responses(spark, root)).drop("received_at")
+    return source_calls(_responses(spark, root)).drop("received_at", "position")
 
 
 def source_campaigns_report(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +336,7 @@ DEFAULT_PROJECTION = (
 
 def project_fields_report(spark: SparkSession, root: str, spec: Sequence[tuple[str, bool]] = DEFAULT_PROJECTION) -> DataFrame:
     """Call records projected onto an ordered field list."""
-    return project_fields(source_calls(_responses(spark, root), keep_raw=True), spec)
+    return project_fields(raw_records(last_successful(_responses(spark, root), "calls")), spec)
 
 
 def conform_types_job(spark: SparkSession, root: str, days: Sequence[str] | None = None, warehouse: Warehouse | None = None) -> DataFrame:
@@ -343,7 +344,8 @@ def conform_types_job(spark: SparkSession, root: str, days: Sequence[str] | None
     warehouse = warehouse or Warehouse.fresh(spark, "conform_types")
     records = source_calls(_responses(spark, root), days=days)
     checked = materialise(conform_records(records))
-    append_table(checked.where(F.size("reasons") > 0).select("response_id", "request_day", "raw_id", "call_date", "reasons"), warehouse.quarantine)
+    rejected = checked.where(F.size("reasons") > 0).select("response_id", "request_day", "raw_id", "call_date", "reasons")
+    replace_rejects(rejected, [as_date(d) for d in days or []], warehouse.quarantine)
     valid = checked.where(F.size("reasons") == 0)
     return valid.select(
         "response_id", "id", "call_date", "numa", "wait_time", "duration", "site_id", "ac_id", "city", "is_transfer", "file_link", "tags"
@@ -353,8 +355,9 @@ def conform_types_job(spark: SparkSession, root: str, days: Sequence[str] | None
 def quarantine_rejects_job(spark: SparkSession, root: str, first: str = "2025-04-18", last: str = "2025-05-01", warehouse: Warehouse | None = None) -> DataFrame:
     """Every landed call record that cannot be stored, with all reasons, written to quarantine."""
     warehouse = warehouse or Warehouse.fresh(spark, "quarantine_rejects")
-    rejected = materialise(rejects(source_calls(_responses(spark, root), first=first, last=last, keep_raw=True)))
-    append_table(rejected, warehouse.quarantine)
+    responses = _responses(spark, root)
+    rejected = materialise(rejects(source_calls(responses, first=first, last=last)))
+    replace_rejects(materialise(with_raw_text(rejected, responses).drop("position")), days_between(first, last), warehouse.quarantine)
     return rejected.select("response_id", "request_day", "raw_id", "call_date", "reasons")
 
 
@@ -380,7 +383,7 @@ def late_record_report(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per request day, records with unknown keys or missing declared fields."""
-    return schema_drift(source_calls(_responses(spark, root), keep_raw=True))
+    return schema_drift(raw_records(last_successful(_responses(spark, root), "calls")))
 
 
 def feed_vs_stored_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -399,7 +402,7 @@ def insert_new_campaigns_job(spark: SparkSession, root: str, day: str = "2025-04
     snapshot = source_campaigns(_responses(spark, root), days=[day])
     added = new_campaigns(campaigns, snapshot, null_aware)
     keyed = materialise(
-        assign_surrogate_keys(added, ["id", "name"], stored_max(campaigns, "campaign_key"), key="campaign_key", num_partitions=1)
+        assign_surrogate_keys(added, ["id", "name"], stored_max(campaigns, "campaign_key"), key="campaign_key")
     ).select("campaign_key", "id", "name")
     append_table(keyed, warehouse.campaigns)
     return keyed

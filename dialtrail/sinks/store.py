@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.schema import DERIVED_CALL_COLUMNS, STORED_CALL_COLUMNS
@@ -28,6 +28,13 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise_counted(df: DataFrame, counts: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """A checkpoint of ``df`` and the number of its rows that meet each condition, counted as they are written."""
+    seen = Observation()
+    written = materialise(df.observe(seen, *(F.count_if(c).alias(name) for name, c in counts.items())))
+    return written, {name: int(n) for name, n in seen.get.items()}
+
+
 def rows_of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Rows whose ``call_day`` is among ``days`` (NULL, the unparseable-time partition, included)."""
     wanted = days.select(F.col("call_day").alias("_day")).distinct()
@@ -48,15 +55,24 @@ def write_day_partitions(calls: DataFrame, path: str) -> None:
 def replace_days(calls: DataFrame, days: Iterable[dt.date | None], path: str) -> None:
     """Make ``calls`` the whole content of the given days' partitions; other days stay as they are.
 
-    ``calls`` must be materialised and hold rows of these days only. A day without
-    rows is left empty, which a dynamic overwrite alone would not do. None names the
+    ``calls`` must be materialised and hold rows of these days only. None names the
     partition of calls whose time does not parse.
     """
-    write_day_partitions(calls, path)
-    filled = {row["call_day"] for row in calls.select("call_day").distinct().collect()}
-    nothing = calls.select(*CALL_TABLE_COLUMNS).drop("call_day").limit(0)
+    _replace_partitions(calls.select(*CALL_TABLE_COLUMNS), "call_day", days, path)
+
+
+def replace_rejects(rejected: DataFrame, days: Iterable[dt.date], path: str) -> None:
+    """Make ``rejected`` (materialised) all that is quarantined for the given request days."""
+    _replace_partitions(rejected, "request_day", days, path)
+
+
+def _replace_partitions(rows: DataFrame, column: str, days: Iterable[dt.date | None], path: str) -> None:
+    """A day without rows is left empty, which a dynamic overwrite alone would not do."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
+    nothing = rows.drop(column).limit(0)
     for day in set(days) - filled:
-        nothing.write.mode("overwrite").parquet(f"{path}/call_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={day or '__HIVE_DEFAULT_PARTITION__'}")
 
 
 def append_day_partitions(calls: DataFrame, path: str) -> None:
@@ -73,14 +89,16 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def record_counts(spark: SparkSession, path: str, job: str, run_date: str | dt.date | None, counts: dict[str, int]) -> DataFrame:
-    """Append one audit row per stage count and return them."""
-    rows = [(job, None if run_date is None else str(run_date), stage, int(n)) for stage, n in counts.items()]
-    audit = spark.createDataFrame(rows, "job string, run_date string, stage string, n_rows bigint").withColumn(
-        "recorded_at", F.localtimestamp()
-    )
-    audit.write.mode("append").parquet(path)
-    return audit
+def record_counts(spark: SparkSession, path: str, job: str, run_date: str | dt.date | None, counts: dict[str, int]) -> None:
+    """Append one audit row per stage count of a run."""
+    record_runs(spark, path, job, {run_date: counts})
+
+
+def record_runs(spark: SparkSession, path: str, job: str, runs: dict[str | dt.date | None, dict[str, int]]) -> None:
+    """Append one audit row per run date and stage."""
+    rows = [(job, None if run is None else str(run), stage, int(n)) for run, counts in runs.items() for stage, n in counts.items()]
+    audit = spark.createDataFrame(rows, "job string, run_date string, stage string, n_rows bigint")
+    audit.withColumn("recorded_at", F.localtimestamp()).write.mode("append").parquet(path)
 
 
 def export_to_database(

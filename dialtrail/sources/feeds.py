@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtrail.functions.json import NUMBER_MARK, only_object, with_number_text, with_numbers
 from dialtrail.functions.time import as_date
 from dialtrail.schema import (
     CALL_ENVELOPE_SCHEMA,
@@ -33,6 +34,7 @@ from dialtrail.schema import (
 )
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+RECORD_KEYS = ("response_id", "request_day", "page", "received_at", "position")
 RESPONSE_KEYS = ("response_id", "feed", "request_day", "page", "http_status", "received_at")
 
 
@@ -49,7 +51,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     ``message`` is the body's message when it has one; ``n_records`` counts the
     records of a successful response. The body is parsed without building records.
     """
-    env = F.from_json("body", OUTCOME_ENVELOPE_SCHEMA)
+    env = only_object(F.col("body"), OUTCOME_ENVELOPE_SCHEMA)
     parsed = responses.select(*RESPONSE_KEYS, env.alias("env"))
     ok = (F.col("http_status") == 200) & F.coalesce(F.col("env.success"), F.lit(False))
     n = F.when(F.col("env.data").isNull(), F.lit(0)).otherwise(F.size("env.data"))
@@ -76,8 +78,8 @@ def unwrap_envelopes(responses: DataFrame) -> DataFrame:
 
 
 def successful(responses: DataFrame, feed: str) -> DataFrame:
-    """Responses of ``feed`` with HTTP 200 whose body is an object with ``success`` true."""
-    success = F.from_json("body", OUTCOME_ENVELOPE_SCHEMA).getField("success")
+    """Responses of ``feed`` with HTTP 200 whose body is one object with ``success`` true."""
+    success = only_object(F.col("body"), OUTCOME_ENVELOPE_SCHEMA).getField("success")
     return responses.where((F.col("feed") == feed) & (F.col("http_status") == 200) & F.coalesce(success, F.lit(False)))
 
 
@@ -111,20 +113,28 @@ def last_successful(
     )
 
 
-def call_records(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
+def call_records(winners: DataFrame) -> DataFrame:
     """Explode call responses into one row per record, typed by the declared input schema.
 
     Fields match by exact, case-sensitive name; unknown keys are dropped and
-    absent keys are NULL. With ``keep_raw`` each record keeps its JSON text in
-    ``record_json`` (parsed twice, so only for reject handling and schema audits).
+    absent keys are NULL. Numbers keep their text. ``position`` is the record's place in its response.
     """
-    base = ["response_id", "request_day", "page", "received_at"]
-    if keep_raw:
-        exploded = winners.select(*base, F.explode(F.from_json("body", RAW_ENVELOPE_SCHEMA).getField("data")).alias("record_json"))
-        rec = F.from_json("record_json", CALL_RECORD_SCHEMA).alias("rec")
-        return exploded.select(*base, "record_json", rec).select(*base, "record_json", *[F.col(f"rec.{n}").alias(n) for n in CALL_FIELD_NAMES])
-    exploded = winners.select(*base, F.explode(F.from_json("body", CALL_ENVELOPE_SCHEMA).getField("data")).alias("rec"))
-    return exploded.select(*base, *[F.col(f"rec.{n}").alias(n) for n in CALL_FIELD_NAMES])
+    data = F.from_json(with_number_text(F.col("body")), CALL_ENVELOPE_SCHEMA).getField("data")
+    exploded = winners.select("response_id", "request_day", "page", "received_at", F.posexplode(data).alias("position", "rec"))
+    return exploded.select(*RECORD_KEYS, *[F.col(f"rec.{n}").alias(n) for n in CALL_FIELD_NAMES])
+
+
+def raw_records(responses: DataFrame) -> DataFrame:
+    """Every record of some responses as its JSON text: ``response_id, request_day, position, record_json``."""
+    data = F.from_json(with_number_text(F.col("body"), NUMBER_MARK), RAW_ENVELOPE_SCHEMA).getField("data")
+    exploded = responses.select("response_id", "request_day", F.posexplode(data).alias("position", "record_json"))
+    return exploded.withColumn("record_json", with_numbers(F.col("record_json")))
+
+
+def with_raw_text(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """``records`` with their JSON text, cut only from the bodies of responses that hold one of them."""
+    wanted = responses.join(records.select("response_id").distinct(), "response_id", "left_semi").dropDuplicates(["response_id"])
+    return records.join(raw_records(wanted).drop("request_day"), ["response_id", "position"], "left")
 
 
 def source_calls(
@@ -132,10 +142,9 @@ def source_calls(
     days: Sequence[str | dt.date] | None = None,
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
-    keep_raw: bool = False,
 ) -> DataFrame:
     """Call records of each page's last successful response, with the 50-field input schema."""
-    return call_records(last_successful(responses, "calls", True, days, first, last), keep_raw)
+    return call_records(last_successful(responses, "calls", True, days, first, last))
 
 
 def source_campaigns(responses: DataFrame, days: Sequence[str | dt.date] | None = None) -> DataFrame:
