@@ -188,21 +188,21 @@ def visitor_identity_components(calls: DataFrame) -> DataFrame:
     return all_calls.join(sizes, "component_key").select("call_key", "component_key", "component_size")
 
 
-def dedupe_calls(calls: DataFrame) -> DataFrame:
-    """One row per contact id: the copy with the smallest ``call_key``, its link filled from a dropped copy.
+def stored_copies(calls: DataFrame) -> DataFrame:
+    """The rows of contacts stored more than once: ``call_key, call_day, kept, link``.
 
-    Rows with NULL id are all kept. Adds ``dropped`` (rows removed for that id).
+    The row with the smallest ``call_key`` is kept. Its ``link`` is its own or, without one, that of the
+    first dropped copy that has one. Rows with a NULL id are no copies.
     """
-    keyed = calls.where(F.col("id").isNotNull())
-    summary = keyed.groupBy("id").agg(
-        F.min("call_key").alias("_keep"),
-        F.min_by("erp_call_id", F.when(F.col("erp_call_id").isNotNull(), F.col("call_key"))).alias("_fill"),
-        (F.count(F.lit(1)) - 1).alias("dropped"),
-    )
-    kept = (
-        keyed.join(summary, "id")
-        .where(F.col("call_key") == F.col("_keep"))
-        .withColumn("erp_call_id", F.coalesce(F.col("erp_call_id"), F.col("_fill")))
-        .drop("_keep", "_fill")
-    )
-    return kept.unionByName(calls.where(F.col("id").isNull()).withColumn("dropped", F.lit(0).cast("long")))
+    rows = calls.where(F.col("id").isNotNull()).select("id", "call_key", "call_day", "erp_call_id")
+    repeated = rows.groupBy("id").agg(
+        F.min("call_key").alias("first"), F.min_by("erp_call_id", F.when(F.col("erp_call_id").isNotNull(), F.col("call_key"))).alias("fill"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1")
+    kept = F.col("call_key") == F.col("first")
+    return rows.join(repeated, "id").select("call_key", "call_day", kept.alias("kept"), F.coalesce("erp_call_id", "fill").alias("link"))
+
+
+def without_copies(calls: DataFrame, copies: DataFrame) -> DataFrame:
+    """``calls`` without the dropped ``copies``; kept rows have their link."""
+    known = calls.join(copies.select("call_key", "kept", "link"), "call_key", "left").where(F.coalesce("kept", F.lit(True)))
+    return known.withColumn("erp_call_id", F.coalesce("erp_call_id", "link")).drop("kept", "link")

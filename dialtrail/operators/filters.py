@@ -8,7 +8,7 @@ Each takes and returns a DataFrame and expects ``call_ts``/``call_day`` (see
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,13 @@ def day_condition(first: str | dt.date, last: str | dt.date | None = None) -> Co
     return text & F.col("call_day").between(F.lit(first), F.lit(last))
 
 
+def on_days(days: Iterable[dt.date | None]) -> Column:
+    """Parsed call time on one of ``days``; None stands for a time that does not parse."""
+    dated = [d for d in days if d is not None]
+    listed = day_condition(min(dated), max(dated)) & F.col("call_day").isin(dated) if dated else F.lit(False)
+    return listed | F.col("call_day").isNull() if None in days else listed
+
+
 def period_condition(d: str | dt.date, bounds: str = "open") -> Column:
     """Parsed call time inside day ``d`` (both ends excluded under ``open``)."""
     d = as_date(d)

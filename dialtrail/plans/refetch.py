@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtrail.functions.time import in_own_day_open
+from dialtrail.operators.filters import on_days
 from dialtrail.operators.keys import assign_surrogate_keys, stored_max
 from dialtrail.operators.refetch import latest_records, updated_calls
 from dialtrail.plans.imports import KEY_ORDER, Inputs, complete_calls
@@ -46,9 +47,7 @@ def merge_refetched_calls(spark: SparkSession, root: str, warehouse: Warehouse |
         counts.setdefault(row["call_day"], {"calls_added": 0, "calls_updated": 0})[f"calls_{row['action']}"] = row["count"]
     changed_days = {r["old_day"] for r in updated.select("old_day").distinct().collect()} | set(counts)
     if changed_days:
-        listed = F.col("call_day").isin([d for d in changed_days if d is not None])
-        of_days = listed | F.col("call_day").isNull() if None in changed_days else listed
-        others = calls.where(of_days).join(updated.select("call_key"), "call_key", "left_anti")
+        others = calls.where(on_days(changed_days)).join(updated.select("call_key"), "call_key", "left_anti")
         whole = materialise(others.select(*CALL_TABLE_COLUMNS).unionByName(merged.drop("action")))
         replace_days(whole, changed_days, warehouse.calls)
         record_runs(spark, warehouse.audit, "merge_refetched_calls", counts)

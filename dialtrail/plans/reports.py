@@ -19,12 +19,20 @@ from dialtrail.operators.checks import check_feeds, count_period, daily_load_sta
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
 from dialtrail.operators.feed_audits import audit_json, encode_json_fields, feed_vs_stored, late_records, rejects, schema_drift
-from dialtrail.operators.filters import day_condition, filter_period, filter_schemeless_links, filter_sites, filter_unmatched, scope_condition
-from dialtrail.operators.filters import range_scope_condition
+from dialtrail.operators.filters import (
+    day_condition,
+    filter_period,
+    filter_schemeless_links,
+    filter_sites,
+    filter_unmatched,
+    on_days,
+    range_scope_condition,
+    scope_condition,
+)
 from dialtrail.operators.keys import assign_surrogate_keys, stored_max
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import tune_for_wide_records
-from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, replace_rejects, rows_of_days, write_day_partitions
+from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, replace_rejects, write_day_partitions
 from dialtrail.sources.feeds import last_successful, raw_records, source_calls, source_campaigns, source_sites, unwrap_envelopes, with_raw_text
 from dialtrail.sources.tables import read_calls, read_table, scan_erp_calls
 
@@ -454,28 +462,24 @@ def repair_stored_links_job(
     warehouse = warehouse or Warehouse.fresh(spark, "repair_stored_links")
     calls = _calls(spark, root)
     scope = F.coalesce(range_scope_condition(first, last, site_ids), F.lit(False))
-    repaired = materialise(
-        calls.withColumn("repaired", scope & lacks_scheme("file_link")).withColumn("file_link", with_scheme("file_link", scope))
-    )
-    changed_days = repaired.where("repaired").select("call_day").distinct()
-    write_day_partitions(rows_of_days(repaired, changed_days), warehouse.calls)
-    record_counts(spark, warehouse.audit, "repair_stored_links", None, {"links_repaired": repaired.where("repaired").count()})
-    return repaired.select("call_key", "file_link")
+    repaired = {row["call_day"]: row["count"] for row in calls.where(scope & lacks_scheme("file_link")).groupBy("call_day").count().collect()}
+    if repaired:
+        changed = calls.where(on_days(repaired)).withColumn("file_link", with_scheme("file_link", scope))
+        replace_days(materialise(changed), repaired, warehouse.calls)
+    record_counts(spark, warehouse.audit, "repair_stored_links", None, {"links_repaired": sum(repaired.values())})
+    return calls.select("call_key", with_scheme("file_link", scope).alias("file_link"))
 
 
 def dedupe_stored_calls_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per contact id, keeping the earliest copy and its link; rewrites days that lose rows."""
     warehouse = warehouse or Warehouse.fresh(spark, "dedupe_stored_calls")
     calls = _calls(spark, root)
-    kept = materialise(callers.dedupe_calls(calls))
-    kept_keys = kept.select("call_key")
-    dropped = calls.join(kept_keys, "call_key", "left_anti")
-    changed_days = materialise(dropped.select("call_day").distinct())
-    days = [row["call_day"] for row in changed_days.collect()]
-    replace_days(materialise(rows_of_days(kept, changed_days)), days, warehouse.calls)
-    record_counts(spark, warehouse.audit, "dedupe_stored_calls", None, {"rows_removed": dropped.count()})
-    return kept.select("call_key", "id", "erp_call_id")
-
+    copies = materialise(callers.stored_copies(calls))
+    dropped = {row["call_day"]: row["count"] for row in copies.where("not kept").groupBy("call_day").count().collect()}
+    if dropped:
+        replace_days(materialise(callers.without_copies(calls.where(on_days(dropped)), copies)), dropped, warehouse.calls)
+    record_counts(spark, warehouse.audit, "dedupe_stored_calls", None, {"rows_removed": sum(dropped.values())})
+    return callers.without_copies(calls.select("call_key", "id", "erp_call_id"), copies)
 
 
 # Oracle SQL (DuckDB) for the maintenance jobs and the ERP scan, default parameters.

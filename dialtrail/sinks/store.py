@@ -35,12 +35,6 @@ def materialise_counted(df: DataFrame, counts: dict[str, Column]) -> tuple[DataF
     return written, {name: int(n) for name, n in seen.get.items()}
 
 
-def rows_of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows whose ``call_day`` is among ``days`` (NULL, the unparseable-time partition, included)."""
-    wanted = days.select(F.col("call_day").alias("_day")).distinct()
-    return rows.join(wanted, rows["call_day"].eqNullSafe(wanted["_day"]), "left_semi")
-
-
 def write_day_partitions(calls: DataFrame, path: str) -> None:
     """Replace the ``call_day`` partitions present in ``calls``; other days stay as they are."""
     (

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from dialtrail.operators.callers import caller_sessions, dedupe_calls, missed_call_callbacks, visitor_identity_components
+from dialtrail.operators.callers import caller_sessions, missed_call_callbacks, stored_copies, visitor_identity_components, without_copies
 from dialtrail.operators.reports import top_k_per_group
 from dialtrail.sources.tables import with_call_time
 
@@ -114,7 +114,7 @@ def test_dedupe_keeps_earliest_copy_and_fills_link(spark):
     df = spark.createDataFrame(
         [(1, 10, None), (2, 10, 77), (3, 10, 88), (4, None, None), (5, None, 3), (6, 11, 5)], "call_key long, id int, erp_call_id long"
     )
-    got = sorted((r.call_key, r.id, r.erp_call_id) for r in dedupe_calls(df).collect())
+    got = sorted((r.call_key, r.id, r.erp_call_id) for r in without_copies(df, stored_copies(df.withColumn("call_day", F.lit(None).cast("date")))).collect())
     assert got == [(1, 10, 77), (4, None, None), (5, None, 3), (6, 11, 5)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dialtrail.operators.conform import conform_types
-from dialtrail.plans.linking import relink_days
+from dialtrail.plans.linking import late_links, with_links
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.sources.feeds import call_records, source_calls, successful
 from dialtrail.sources.tables import read_calls, read_table
@@ -69,6 +69,7 @@ def test_erp_stream_relink_equals_one_relink(spark, data_dir):
     folder = landing_copy(spark, source, "erp_calls", 3)
     wh = Warehouse(tempfile.mkdtemp(prefix="dialtrail-test-wh-"))
     streamed = erp_stream_relink(spark, folder, wh, wh.path("_cp"), max_files_per_trigger=1)
-    batch = relink_days(read_calls(spark, source), read_table(spark, source, "erp_calls"), "2025-03-01", "2025-04-30")
+    calls = read_calls(spark, source)
+    batch = with_links(calls, late_links(calls, read_table(spark, source, "erp_calls"), "2025-03-01", "2025-04-30"))
     cols = ["call_key", "erp_call_id"]
     assert rows(streamed, cols) == rows(batch, cols)

@@ -10,8 +10,9 @@ from conftest import rows_of
 from dialtrail.functions.time import parse_call_time
 from dialtrail.operators.callers import missed_call_callbacks
 from dialtrail.operators.filters import filter_period
-from dialtrail.plans.linking import apply_matches_job
-from dialtrail.plans.reports import dedupe_stored_calls_job
+from dialtrail.operators.checks import stored_per_day
+from dialtrail.plans.linking import apply_matches_job, relink_late_erp_calls_job
+from dialtrail.plans.reports import dedupe_stored_calls_job, repair_stored_links_job
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.sinks.store import CALL_TABLE_COLUMNS, write_day_partitions
 from dialtrail.sources.api import fetch_feeds_job
@@ -117,3 +118,19 @@ def test_fetched_responses_are_landed_once(spark, data_dir):
     landed = fetch_feeds_job(spark, root, days["first"], days["last"], new_warehouse())
     columns = ["response_id", "feed", "request_day", "page", "http_status", "received_at", "body"]
     assert rows_of(landed.select(columns)) == rows_of(given.select(columns).distinct())
+
+
+def test_the_guard_reads_only_days_of_its_range(spark, data_dir, capsys):
+    stored_per_day(read_calls(spark, f"{data_dir}/sf0.01"), "2025-04-10", "2025-05-01").explain("formatted")
+    assert "GreaterThanOrEqual(call_date,2025-04-10)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [relink_late_erp_calls_job, repair_stored_links_job, dedupe_stored_calls_job])
+def test_maintenance_writes_whole_days_and_no_others(spark, data_dir, job):
+    root, warehouse = f"{data_dir}/sf0.01", new_warehouse()
+    result = {r.call_key: r.asDict() for r in job(spark, root, warehouse=warehouse).collect()}
+    stored = {r.call_key: r.asDict() for r in read_calls(spark, root).collect()}
+    changed = {r["call_day"] for key, r in stored.items() if key not in result or any(result[key][c] != r[c] for c in result[key])}
+    written = {r.call_key: r.asDict() for r in spark.read.parquet(warehouse.calls).collect()}
+    expected = {key: {**stored[key], **r} for key, r in result.items() if stored[key]["call_day"] in changed}
+    assert changed and written == expected
