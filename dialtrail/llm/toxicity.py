@@ -39,6 +39,8 @@ CLASS_DISCOUNT = 3.0
 SHARED_DISCOUNT = 0.75
 TELLING_WORDS = 3
 MEMORY_WORDS = 500_000
+BATCH = 500
+"""Texts that are scored at once."""
 
 _LETTERS = bytes(
     32 if c < 128 and not chr(c).isalnum() else c + 32 if 65 <= c <= 90 else c for c in range(256)
@@ -56,9 +58,9 @@ def _sequences(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray,
     A sequence holds at most ``order`` bytes and never reaches past the word's start.
     """
     data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    gaps = np.flatnonzero(data == 32)
-    at = np.arange(1, len(data))
-    owner = np.searchsorted(gaps, at, "left") - 1
+    gaps = np.flatnonzero(data == 32).astype(np.int32)
+    at = np.arange(1, len(data), dtype=np.int32)
+    owner = np.cumsum(data == 32, dtype=np.int32)[:-1] - 1
     start = np.maximum(gaps[owner], at - order + 1)
     sums = prefix_sums(data)
     return stretch_hashes(sums, start, at + 1), stretch_hashes(sums, start, at), owner
@@ -133,7 +135,10 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> Toxicity
         turn[own] = np.arange(len(own)) % 2
     model = _spelling([(t, y) for t, y, k in zip(texts, labels, turn) if k == 0])
     rest = np.flatnonzero(turn == 1) if (turn == 1).any() else np.arange(len(turn))
-    curve = fit_logistic(model.evidence([texts[i] for i in rest]), labels[rest], weights[rest])
+    evidence = np.concatenate([model.evidence([texts[i] for i in rest[at : at + BATCH]]) for at in range(0, len(rest), BATCH)])
+    curve = fit_logistic(evidence, labels[rest], weights[rest])
+    # One model at a time is in memory.
+    del model
     final = _spelling(list(zip(texts, labels)))
     final.curve = curve
     return final
@@ -146,22 +151,22 @@ def _spelling(rows: list[tuple[str, int]]) -> ToxicityModel:
     words = sorted(set(used[0]) | set(used[1]))
     if not words:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([0.0, 1.0, 0.0]))
-    sequences, contexts, owner = _sequences(words, ORDER)
-    classes = []
-    for counts in used:
-        n = np.array([counts[w] for w in words], float)[owner]
-        classes.append(_Counts(sequences[n > 0], contexts[n > 0], n[n > 0], CLASS_DISCOUNT))
-    longer, lower = sequences, []
-    for order in range(ORDER - 1, 0, -1):
-        shorter, before, _ = _sequences(words, order)
-        _, kinds = np.unique(longer, return_index=True)
-        lower.append(_Counts(shorter[kinds], before[kinds], np.ones(len(kinds)), SHARED_DISCOUNT))
-        longer = shorter
-    keys, kinds = np.unique(sequences, return_index=True)
+    used_in = [np.array([counts[w] for w in words], np.float32) for counts in used]
+    del used
+    keys, kinds = np.unique(_sequences(words, ORDER)[0], return_index=True)
     shared = np.full(len(kinds), 1 / 256)
-    for order, counts in zip(range(1, ORDER), reversed(lower)):
+    # Each order is built, used and dropped before the next one.
+    for order in range(1, ORDER):
+        _, longer = np.unique(_sequences(words, order + 1)[0], return_index=True)
         found, before, _ = _sequences(words, order)
+        counts = _Counts(found[longer], before[longer], np.ones(len(longer)), SHARED_DISCOUNT)
         shared = counts.probability(found[kinds], before[kinds], shared)
+        del longer, found, before, counts
+    sequences, contexts, owner = _sequences(words, ORDER)
+    classes = []
+    for counts in used_in:
+        n = counts[owner]
+        classes.append(_Counts(sequences[n > 0], contexts[n > 0], n[n > 0], CLASS_DISCOUNT))
     ordinary, toxic = (c.probability(keys, contexts[kinds], shared) for c in classes)
     seen = np.unique(contexts)
     freed = [find(c.contexts, c.freed, seen, 1.0) for c in classes]
@@ -189,7 +194,7 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel, text: str = "text
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            parts = [shared.value.score(batch.iloc[i : i + 500]) for i in range(0, len(batch), 500)]
+            parts = [shared.value.score(batch.iloc[i : i + BATCH]) for i in range(0, len(batch), BATCH)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return score(documents[text])
