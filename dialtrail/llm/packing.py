@@ -27,15 +27,18 @@ from dialtrail.session import checkpoint_dir, ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-level vocabulary divides text before merging bytes."""
 
+END_OF_TEXT = "<|endoftext|>"
+"""The one string that is a token of its own wherever a text holds it."""
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END = 0
 NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content; no string in a text is special to it."""
+    """The tokenizer of a rank file's content; the first free id is that of ``END_OF_TEXT``."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
 def token_table(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def token_table(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
-                ids = [np.append(encoding.encode_to_numpy(t or ""), END).astype("<u4") for t in rows.column("text").to_pylist()]
+                ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), END).astype("<u4") for t in rows.column("text").to_pylist()]
                 counts = np.fromiter(map(len, ids), np.int64, len(ids))
                 starts = start + np.cumsum(counts) - counts
                 start += int(counts.sum())
