@@ -8,14 +8,16 @@ all customers of the context restaurants again, and the last steps are averaged.
 Words are dealt to tasks by hash, and so are contexts. A word's task counts its
 customers in every context and knows its share of the parent restaurant. A context's
 task gets the counts of all words in it, seats them, and answers each word's task
-with the restaurant's totals and the tables of its words. After ``ROUNDS`` exchanges,
-in which the parent follows the tables, the words' tasks score every word of every
-document. No task or driver holds all words or all contexts.
+with the tables of its words. There are ``ROUNDS`` exchanges, in which the parent
+follows the tables; counts travel in the first only, and the restaurants' totals in the last. Then
+the words' tasks score every word of every document. No task or driver holds all
+words or all contexts. All draws follow from hashes of word and context, so the seating does
+not depend on the number of tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -31,7 +33,7 @@ DISCOUNT, PARENT_DISCOUNT = 0.8, 0.7
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 8, 4
 EXACT = 256
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 23
 END = np.uint64(0x5851F42D4C957F2D)
 """Stands for the end of a text, which is also the context of its first word."""
 
@@ -45,8 +47,10 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
     """Words of runs of documents, dealt into ``parts`` by hash: one row for each run and part.
 
     words: distinct words, sorted; counts: how often each follows in befores and
-    places; befores point into contexts, places into doc_ids, rows and train.
+    places; befores point into contexts, places into docs (numbers in the run) and train. The part
+    of the text end, which every document has, also gets the run's doc_ids.
     """
+    end_part = int(dealt(np.array([END]), parts)[0])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +72,10 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
                     docs, places = np.unique(owner[one], return_inverse=True)
                     contexts, befores = np.unique(context[one], return_inverse=True)
                     pointers = (x.astype(np.uint32 if len(kind) > 65535 else np.uint16) for x, kind in ((befores, contexts), (places, docs)))
-                    arrays = (kinds, counts.astype(np.uint32), contexts, *pointers)
-                    at = first + docs
-                    out.append((int(part[one[0]]), int(rows[first]), *(a.tobytes() for a in arrays), ids[at].astype(np.int64).tobytes(), rows[at].tobytes(), flags[at].tobytes()))
+                    here = int(part[one[0]])
+                    own_ids = ids[first + docs].astype(np.int64) if here == end_part else np.zeros(0)
+                    arrays = (kinds, counts.astype(np.uint32), contexts, *pointers, docs.astype(np.uint32), flags[first + docs], own_ids)
+                    out.append((here, int(rows[first]), *(a.tobytes() for a in arrays)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], NAMES)
 
     kind = "part long, run long, " + ", ".join(f"{n} binary" for n in NAMES[2:])
@@ -83,7 +88,7 @@ def word_blocks(documents: DataFrame, train: Column, parts: int) -> DataFrame:
     return rows.mapInArrow(scan, kind)
 
 
-NAMES = ["part", "run", "words", "counts", "contexts", "befores", "places", "doc_ids", "rows", "train"]
+NAMES = ["part", "run", "words", "counts", "contexts", "befores", "places", "docs", "train", "doc_ids"]
 NO_ID = -(1 << 63)
 
 
@@ -93,7 +98,7 @@ def _blocks(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         row = table.slice(i, 1).to_pylist()[0]
         tokens = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.uint32))
         befores, places = (np.frombuffer(row[c], np.uint32 if len(row[c]) == 4 * len(tokens) else np.uint16) for c in ("befores", "places"))
-        columns = (np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["rows"], np.int64), np.frombuffer(row["train"], bool))
+        columns = (np.frombuffer(row["docs"], np.uint32), np.frombuffer(row["train"], bool), row["doc_ids"])
         yield tokens, befores, places, np.frombuffer(row["contexts"], np.uint64), *columns
 
 
@@ -125,6 +130,11 @@ class Customers:
         return rows
 
 
+def chances_of(codes: np.ndarray, step: int) -> np.ndarray:
+    """A number from 0 to 1 for each code and step."""
+    return (mix(codes + np.uint64(step + 1) * np.uint64(0xD1B54A32D192ED03)) >> np.uint64(11)) * 2.0**-53
+
+
 @cache
 def log_seatings(n: int, discount: float) -> np.ndarray:
     """Log of the weight of all ways to seat ``n`` customers at 1 to ``n`` tables (generalised Stirling numbers)."""
@@ -135,12 +145,12 @@ def log_seatings(n: int, discount: float) -> np.ndarray:
     return np.logaddexp(np.r_[joined, -np.inf], np.r_[-np.inf, less])
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng) -> np.ndarray:
+def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, chance: np.ndarray) -> np.ndarray:
     """One Gibbs step: seat all customers of every group anew and give the groups' numbers of tables.
 
-    ``fresh`` is a group's weight for a new table. Predictions need only the number of tables, so that is
+    ``fresh`` is a group's weight for a new table and ``chance`` its draw from 0 to 1. Predictions need only the number of tables, so that is
     drawn from its distribution given the customers: exactly for up to ``EXACT`` customers, and
-    for more from a binomial with the mean and variance of the saddle point (within about 2 %).
+    for more from a normal with the mean and variance of the saddle point (within about 2 %).
     """
     tables = np.ones(len(customers))
     order = np.argsort(customers, kind="stable")
@@ -149,7 +159,7 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng) -> np.n
         if 1 < n <= EXACT:
             weights = log_seatings(n, discount) + np.log(fresh[own])[:, None] * np.arange(1, n + 1)
             chances = np.cumsum(np.exp(weights - weights.max(1, keepdims=True)), 1)
-            tables[own] = 1 + (chances < rng.random((len(own), 1)) * chances[:, -1:]).sum(1)
+            tables[own] = 1 + (chances < chance[own, None] * chances[:, -1:]).sum(1)
     many = np.flatnonzero(customers > EXACT)
     if len(many):
         n, weight = customers[many].astype(float), fresh[many]
@@ -161,21 +171,22 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng) -> np.n
         rest = np.exp(high)
         mean = -weight / discount * np.expm1(discount * high)
         spread = mean - n * rest / (rest + (1 - discount) * (1 - rest))
-        trials = np.ceil(mean / np.clip(1 - spread / mean, 1e-6, 1))
-        tables[many] = np.minimum(1 + rng.binomial(trials.astype(np.int64), np.minimum(mean * (1 - 1 / n) / trials, 1)), n)
+        # The draw's last digits are a second draw.
+        normal = np.sqrt(-2 * np.log1p(-chance[many])) * np.cos(2 * np.pi * (chance[many] * 2.0**26 % 1))
+        tables[many] = np.clip(np.rint(mean + np.sqrt(np.maximum(spread, 0)) * normal), 1, n)
     return tables
 
 
-def seat_restaurants(customers: np.ndarray, owner: np.ndarray, single: np.ndarray, parent: np.ndarray, rng) -> tuple[np.ndarray, np.ndarray]:
+def seat_restaurants(customers: np.ndarray, owner: np.ndarray, single: np.ndarray, parent: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean tables of each pair with several customers, and of each restaurant.
 
     ``owner`` is a pair's restaurant, ``parent`` its word's probability in the parent,
-    and ``single`` counts the restaurants' words with one customer.
+    ``single`` counts the restaurants' words with one customer, and ``codes`` settle the draws.
     """
     tables, mean = np.ones(len(customers)), np.zeros(len(customers))
     for step in range(BURN_IN + SAMPLES):
         every = single + np.bincount(owner, tables, len(single))
-        tables = seat(customers, (STRENGTH + DISCOUNT * every[owner]) * parent, DISCOUNT, rng)
+        tables = seat(customers, (STRENGTH + DISCOUNT * every[owner]) * parent, DISCOUNT, chances_of(codes, step))
         if step >= BURN_IN:
             mean += tables / SAMPLES
     return mean, single + np.bincount(owner, mean, len(single))
@@ -186,7 +197,7 @@ class Words:
 
     def __init__(self, blocks: pa.Table, answers: pa.Table | None, parts: int):
         customers, asked = Customers(), [np.zeros(0, np.uint64)]
-        for tokens, befores, places, contexts, _, _, train in _blocks(blocks):
+        for tokens, befores, places, contexts, _, train, _ in _blocks(blocks):
             learnt = train[places]
             customers.add(tokens[learnt], contexts[befores[learnt]])
             asked.append(contexts)
@@ -208,31 +219,37 @@ class Words:
         if answers is not None:
             answers = answers.sort_by("context_part").to_pydict()
             values = lambda name: np.frombuffer(b"".join(answers[name]), np.float32).astype(float)
-            self.guests_of, self.tables_of = np.zeros(len(self.contexts)), np.zeros(len(self.contexts))
-            self.guests_of[self.order], self.tables_of[self.order] = values("customers"), values("tables")
+            if any(answers["customers"]):
+                self.guests_of, self.tables_of = np.zeros(len(self.contexts)), np.zeros(len(self.contexts))
+                self.guests_of[self.order], self.tables_of[self.order] = values("customers"), values("tables")
             self.tables[self.many] = values("seated")
             self.tokens, self.vocabulary, self.served = (answers[c][0] for c in ("tokens", "vocabulary", "served"))
             self.every = sum(answers["every"])
         guests = np.bincount(self.word, self.tables, len(self.words))
         fresh = np.full(len(guests), (STRENGTH + PARENT_DISCOUNT * self.served) / (self.vocabulary + 1))
-        rng = np.random.default_rng(11)
-        self.shared = sum(seat(np.rint(guests).astype(np.int64), fresh, PARENT_DISCOUNT, rng) for _ in range(SAMPLES)) / SAMPLES
+        draws = (seat(np.rint(guests).astype(np.int64), fresh, PARENT_DISCOUNT, chances_of(self.words, step)) for step in range(SAMPLES))
+        self.shared = sum(draws) / SAMPLES
         self.gain = guests - PARENT_DISCOUNT * self.shared
 
-    def questions(self, part: int) -> pa.Table:
-        """One row for each part of contexts: what they need to know about these words."""
-        customers = np.bincount(self.context, self.customers, len(self.contexts))[self.order]
-        single = np.bincount(self.context, self.customers == 1, len(self.contexts))[self.order]
-        place = np.empty(len(self.order), np.int64)
-        place[self.order] = np.arange(len(self.order))
-        owner, many, gain = place[self.context[self.many]], self.customers[self.many], self.gain[self.word[self.many]]
+    def questions(self, part: int, first: bool) -> pa.Table:
+        """One row for each part of contexts: what they need to know about these words, after the first time only what has changed."""
+        gain = self.gain[self.word[self.many]].astype(np.float32)
+        if first:
+            customers = np.bincount(self.context, self.customers, len(self.contexts))[self.order]
+            single = np.bincount(self.context, self.customers == 1, len(self.contexts))[self.order]
+            place = np.empty(len(self.order), np.int64)
+            place[self.order] = np.arange(len(self.order))
+            owner, many = place[self.context[self.many]], self.customers[self.many]
+            codes = (self.codes[self.many] >> np.uint64(48)).astype(np.uint16)
         totals = (int(self.customers.sum()), len(self.words), float(self.shared.sum()), float(self.tables.sum()))
         out = []
         for k in range(self.parts):
             own, pairs = slice(*self.ends[k : k + 2]), slice(*self.many_ends[k : k + 2])
-            arrays = (self.contexts[self.order[own]], customers[own].astype(np.int64), single[own].astype(np.uint32))
-            of_pairs = ((owner[pairs] - self.ends[k]).astype(np.uint32), many[pairs], gain[pairs].astype(np.float32))
-            out.append((k, part, *(a.tobytes() for a in (*arrays, *of_pairs)), *totals))
+            known = [b""] * 6
+            if first:
+                of_contexts = (self.contexts[self.order[own]], customers[own].astype(np.int64), single[own].astype(np.uint32))
+                known = [a.tobytes() for a in (*of_contexts, (owner[pairs] - self.ends[k]).astype(np.uint32), many[pairs], codes[pairs])]
+            out.append((k, part, *known, gain[pairs].tobytes(), *totals))
         return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], QUESTION)
 
     def score(self, tokens: np.ndarray, befores: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,14 +268,17 @@ class Words:
         return count, (own + (STRENGTH + DISCOUNT * self.tables_of[place]) * parent) / (STRENGTH + self.guests_of[place])
 
 
-QUESTION = ["context_part", "part", "contexts", "customers", "single", "owner", "many", "gain", "tokens", "vocabulary", "served", "every"]
+QUESTION = ["context_part", "part", "contexts", "customers", "single", "owner", "many", "codes", "gain", "tokens", "vocabulary", "served", "every"]
 ANSWER = ["part", "context_part", "customers", "tables", "seated", "tokens", "vocabulary", "served", "every"]
 TOTALS = "tokens long, vocabulary long, served double, every double"
 
 
-def answer(questions: pa.Table) -> pa.Table:
-    """Seat all customers of one part of the contexts; one row for each part of words."""
-    asked = questions.to_pydict()
+def answer(questions: pa.Table, news: pa.Table, last: bool) -> pa.Table:
+    """Seat all customers of one part of the contexts; one row for each part of words.
+
+    ``questions`` are those of the first round and ``news`` those of this one.
+    """
+    asked, news = questions.sort_by("part").to_pydict(), news.sort_by("part").to_pydict()
     arrays = lambda name, kind: [np.frombuffer(x, kind) for x in asked[name]]
     contexts = arrays("contexts", np.uint64)
     ends = np.cumsum([0, *map(len, contexts)])
@@ -266,23 +286,33 @@ def answer(questions: pa.Table) -> pa.Table:
     customers, single = (np.bincount(place, np.concatenate(arrays(*c)), len(kinds)) for c in (("customers", np.int64), ("single", np.uint32)))
     owners = arrays("owner", np.uint32)
     owner = place[np.concatenate([o + at for o, at in zip(owners, ends)]).astype(np.int64)]
-    tokens, vocabulary, served, every = (sum(asked[c]) for c in QUESTION[-4:])
-    parent = (np.concatenate(arrays("gain", np.float32)) + (STRENGTH + PARENT_DISCOUNT * served) / (vocabulary + 1)) / (STRENGTH + every)
-    seated, tables = seat_restaurants(np.concatenate(arrays("many", np.int64)), owner, single, parent, np.random.default_rng(11))
+    tokens, vocabulary, served, every = (sum(news[c]) for c in QUESTION[-4:])
+    gain = np.frombuffer(b"".join(news["gain"]), np.float32)
+    parent = (gain + (STRENGTH + PARENT_DISCOUNT * served) / (vocabulary + 1)) / (STRENGTH + every)
+    codes = pair_code(np.concatenate(arrays("codes", np.uint16)).astype(np.uint64), kinds[owner])
+    seated, tables = seat_restaurants(np.concatenate(arrays("many", np.int64)), owner, single, parent, codes)
     seats, out = np.cumsum([0, *map(len, owners)]), []
     for i, part in enumerate(asked["part"]):
-        own = place[ends[i] : ends[i + 1]]
+        own = place[ends[i] : ends[i + 1]] if last else place[:0]
         values = (customers[own], tables[own], seated[seats[i] : seats[i + 1]])
         out.append((part, asked["context_part"][i], *(v.astype(np.float32).tobytes() for v in values), tokens, vocabulary, served, float(tables.sum())))
     return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], ANSWER)
 
 
-def _documents(blocks: list[np.ndarray], tokens: int) -> pa.RecordBatch:
+def _answer_again(last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda questions, news: answer(questions, news, last)
+
+
+SUMS = {"docs": np.uint32, "n": np.uint32, "k": np.uint32, "base": np.float64, "score": np.float64}
+
+
+def _documents(blocks: list[dict[str, bytes]], tokens: int) -> pa.RecordBatch:
     """The documents of one run with their sums over all parts."""
-    table = np.concatenate(blocks, axis=1)
-    _, first, place = np.unique(table[1], return_index=True, return_inverse=True)
-    sums = [np.bincount(place, column.view(np.float64), len(first)) for column in table[2:]]
-    return pa.RecordBatch.from_arrays([pa.array(table[0, first]), *map(pa.array, sums), pa.array(np.full(len(first), tokens))], ["doc_id", "n", "k", "base", "score", "tokens"])
+    ids = np.frombuffer(b"".join(b["doc_ids"] for b in blocks), np.int64)
+    columns = {name: np.concatenate([np.frombuffer(b[name], kind) for b in blocks]) for name, kind in SUMS.items()}
+    docs = columns.pop("docs")
+    sums = [np.bincount(docs, c.astype(float), len(ids)) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, sums), pa.array(np.full(len(ids), tokens))], ["doc_id", "n", "k", "base", "score", "tokens"])
 
 
 def score_documents(documents: DataFrame, train: Column) -> DataFrame:
@@ -300,35 +330,37 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     blocks = word_blocks(documents, train, parts)
 
     def ask(words: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-        return Words(words, answers, parts).questions(words["part"][0].as_py())
+        return Words(words, answers, parts).questions(words["part"][0].as_py(), answers is None)
 
     def score(words: pa.Table, answers: pa.Table) -> pa.Table:
         model, out = Words(words, answers, parts), []
         whole = np.log10(model.tokens + 0.1 * (model.vocabulary + 1))
-        for run, (tokens, befores, places, contexts, ids, rows, _) in zip(words["run"].to_pylist(), _blocks(words)):
+        for run, (tokens, befores, places, contexts, docs, _, ids) in zip(words["run"].to_pylist(), _blocks(words)):
             count, chance = model.score(tokens, befores, contexts)
-            sums = [np.bincount(places, x, len(ids)) for x in (np.ones(len(places)), count > 0, np.log10(count + 0.1) - whole, np.log10(chance))]
-            out.append((run, model.tokens, np.array([ids, rows, *(s.view(np.int64) for s in sums)]).tobytes()))
-        return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], ["run", "tokens", "sums"])
+            sums = [np.bincount(places, x, len(docs)) for x in (np.ones(len(places)), count > 0, np.log10(count + 0.1) - whole, np.log10(chance))]
+            out.append((run, model.tokens, ids, *(x.astype(kind).tobytes() for x, kind in zip([docs, *sums], SUMS.values()))))
+        return pa.Table.from_arrays([pa.array(c) for c in zip(*out)], ["run", "tokens", "doc_ids", *SUMS])
 
     question = "context_part long, part long, " + ", ".join(f"{n} binary" for n in QUESTION[2:-4]) + f", {TOTALS}"
     reply = "part long, context_part long, customers binary, tables binary, seated binary, " + TOTALS
     asked = blocks.groupBy("part").applyInArrow(lambda words: ask(words), question)
-    for _ in range(ROUNDS - 1):
-        answers = asked.groupBy("context_part").applyInArrow(answer, reply)
-        asked = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda words, answers: ask(words, answers), question)
-    answers = asked.groupBy("context_part").applyInArrow(answer, reply)
-    scored = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "run long, tokens long, sums binary")
+    answers = asked.groupBy("context_part").applyInArrow(lambda first: answer(first, first, ROUNDS == 1), reply)
+    for turn in range(2, ROUNDS + 1):
+        news = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda words, answers: ask(words, answers), question)
+        both = asked.groupBy("context_part").cogroup(news.groupBy("context_part"))
+        answers = both.applyInArrow(_answer_again(turn == ROUNDS), reply)
+    sums = "run long, tokens long, doc_ids binary, " + ", ".join(f"{n} binary" for n in SUMS)
+    scored = blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, sums)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, held, tokens = None, [], 0
         for batch in batches:
-            for own, tokens, sums in zip(*(batch.column(c).to_pylist() for c in ("run", "tokens", "sums"))):
-                if own != run and held:
+            for block in batch.to_pylist():
+                if block["run"] != run and held:
                     yield _documents(held, tokens)
                     held = []
-                run = own
-                held.append(np.frombuffer(sums, np.int64).reshape(6, -1))
+                run, tokens = block["run"], block["tokens"]
+                held.append(block)
         if held:
             yield _documents(held, tokens)
 
