@@ -21,7 +21,7 @@ from dialtrail.operators.reports import (
     operator_hourly_load,
 )
 from dialtrail.schema import CALL_FIELD_NAMES
-from dialtrail.sources.feeds import source_calls, unwrap_envelopes
+from dialtrail.sources.feeds import RECORD_KEYS, source_calls, unwrap_envelopes
 from dialtrail.sources.tables import with_call_time
 
 T = dt.datetime
@@ -211,7 +211,7 @@ def test_all_fifty_fields_read_by_name(spark):
     record.update(id=7, call_date="2025-04-20 10:00:00", numa="79990000000")
     rows = [(1, "calls", dt.date(2025, 4, 20), 1, "", "", 200, T(2025, 4, 21), _body([record]))]
     out = source_calls(_responses(spark, rows))
-    assert out.columns[4:] == list(CALL_FIELD_NAMES)
+    assert out.columns == [*RECORD_KEYS, *CALL_FIELD_NAMES]
     row = out.first()
     assert row.id == "7" and row.numa == "79990000000"
 
