@@ -4,12 +4,9 @@
 and day, so many days are fetched in parallel by the executors. Each partition
 opens its own API session, requests the day's bounds ('yyyy-MM-dd 00:00:00' to
 'yyyy-MM-dd 23:59:59'), closes the session in ``finally`` and yields the raw
-responses. The transport is pluggable:
-
-* ``https``: the live API (login, one GET per feed and day, logout). The
-  password is read from an option and never logged or put into a row.
-* ``landed``: replays responses already landed in a ``feed_responses`` table,
-  for reprocessing and tests; Arrow reads only the partition's feed and day.
+responses. The transport (``https``, the live API) can be replaced in
+``TRANSPORTS``. The password is read from an option and never logged or put into a row.
+Responses that have already landed are read as the Parquet table that they are.
 
 Because a task can be retried, fetched responses should be landed once and
 all later work should read the landed table. :func:`land_responses` writes them
@@ -30,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from dialtrail.functions.time import days_between
+from dialtrail.functions.time import as_date, days_between
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import ship_package
-from dialtrail.sources.tables import table_path
+from dialtrail.sources.tables import read_table
 
 FEED_PATHS = {"calls": "v1/call/", "campaigns": "v1/ac/", "sites": "v1/site/"}
 FETCHED_SCHEMA = (
@@ -104,35 +101,7 @@ class HttpsTransport:
         yield (response_key(feed, day, 1, received), feed, day, 1, date_from, date_till, status, received, body)
 
 
-LANDED_COLUMNS = ["response_id", "feed", "request_day", "page", "date_from", "date_till", "http_status", "received_at", "body"]
-
-
-class LandedTransport:
-    """Replays landed responses of one feed and day from a Parquet table, each response once."""
-
-    def __init__(self, options: dict[str, str]):
-        self.path = options["landed_path"]
-
-    def open(self) -> None:
-        return None
-
-    def close(self) -> None:
-        return None
-
-    def fetch(self, feed: str, day: dt.date) -> Iterator[tuple]:
-        import pyarrow.dataset as ds
-
-        wanted = (ds.field("feed") == feed) & (ds.field("request_day") == day)
-        seen = set()
-        for batch in ds.dataset(self.path, format="parquet").to_batches(columns=LANDED_COLUMNS, filter=wanted, batch_size=64):
-            for row in batch.to_pylist():
-                key = row["response_id"]
-                if key is None or key not in seen:
-                    seen.add(key)
-                    yield tuple(row.values())
-
-
-TRANSPORTS = {"https": HttpsTransport, "landed": LandedTransport}
+TRANSPORTS = {"https": HttpsTransport}
 
 
 class FeedReader(DataSourceReader):
@@ -190,9 +159,9 @@ def land_responses(responses: DataFrame, path: str) -> None:
 
 
 def fetch_feeds_job(spark: SparkSession, root: str, first: str = "2025-04-18", last: str = "2025-05-01", warehouse: Warehouse | None = None) -> DataFrame:
-    """Fetch every feed for a range of days through the landed-table transport and land the responses."""
+    """Land every response of a range of days once, from a table in which files picked up twice repeat."""
     warehouse = warehouse or Warehouse.fresh(spark, "fetch_feeds")
-    fetched = fetch_feeds(spark, first, last, transport="landed", landed_path=table_path(root, "feed_responses"))
+    responses = read_table(spark, root, "feed_responses").where(F.col("request_day").between(F.lit(as_date(first)), F.lit(as_date(last))))
     target = warehouse.path("landing")
-    land_responses(fetched, target)
+    land_responses(responses.dropDuplicates(["response_id"]), target)
     return spark.read.parquet(target).drop("_feed", "_day")

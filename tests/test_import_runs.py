@@ -6,17 +6,32 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from dialtrail.plans.imports import STAGES, Inputs, daily_import_audit_history_job, import_days, stage_counts_job
-from dialtrail.plans.reports import feed_vs_stored_diff, project_fields_report, source_calls_report, unwrap_envelopes_job
+from dialtrail.plans.imports import (
+    STAGES,
+    Inputs,
+    append_rows_job,
+    daily_import_audit_history_job,
+    import_days,
+    refresh_staging_job,
+    stage_counts_job,
+    sync_dimensions_job,
+)
+from dialtrail.plans.reports import (
+    encode_json_fields_report,
+    feed_vs_stored_diff,
+    late_record_report,
+    project_fields_report,
+    source_calls_report,
+    unwrap_envelopes_job,
+)
 from dialtrail.plans.warehouse import Warehouse
-from dialtrail.sources.tables import read_table
+from dialtrail.sources.tables import read_if_present, read_table
 from dialtrail.streaming.incremental import incremental_import
 
-LISTS = ("campaigns_fetched", "sites_fetched", "campaigns_inserted", "sites_inserted", "campaigns_renamed")
-
 
 def new_warehouse():
     return Warehouse(tempfile.mkdtemp(prefix="dialtrail-test-wh-"))
@@ -109,3 +124,50 @@ def test_a_day_whose_feed_has_no_id_is_compared(spark, data_dir):
     root = made_up_tables(spark, data_dir, [("calls", "2025-04-10", 1, 200, body({"id": None, "call_date": "2025-04-10 10:00:00"}))])
     found = feed_vs_stored_diff(spark, root).collect()
     assert {(r.id, r.side) for r in found} == {(r.id, "stored_only") for r in stored.collect()} and found
+
+
+LISTS_OF_A_DAY = [
+    ("campaigns", "2025-05-01", 1, 200, body({"id": "1000001", "name": "Spring"}, {"id": 1000001, "name": "Spring"}, {"id": "x", "name": None, "more": 1})),
+    ("sites", "2025-05-01", 1, 200, body({"id": 1000002, "domain": "shop.example"})),
+    ("sites", "2025-05-02", 1, 500, None),
+]
+
+
+def test_staging_keeps_the_last_list_when_a_day_has_none(spark, data_dir):
+    root, warehouse = made_up_tables(spark, data_dir, LISTS_OF_A_DAY), new_warehouse()
+    campaigns = refresh_staging_job(spark, root, "campaigns", "2025-05-01", warehouse)
+    assert sorted(map(tuple, campaigns.collect()), key=repr) == [(1000001, "Spring"), (1000001, "Spring"), (None, None)]
+    assert [tuple(r) for r in refresh_staging_job(spark, root, "sites", "2025-05-01", warehouse).collect()] == [(1000002, "shop.example")]
+    assert refresh_staging_job(spark, root, "sites", "2025-05-02", warehouse).count() == 0
+    assert [tuple(r) for r in spark.read.parquet(warehouse.sites_staging).collect()] == [(1000002, "shop.example")]
+
+
+def test_dimension_sync_adds_new_rows_and_keeps_all_others(spark, data_dir):
+    root = made_up_tables(spark, data_dir, LISTS_OF_A_DAY)
+    campaigns, sites = read_table(spark, root, "campaigns"), read_table(spark, root, "sites")
+    stored = [("campaign", *r) for r in campaigns.collect()] + [("site", None, *r) for r in sites.collect()]
+    top = max(r[1] for r in stored if r[1])
+    added = [("campaign", top + 1, 1000001, "Spring"), ("campaign", top + 2, 1000001, "Spring"), ("site", None, 1000002, "shop.example")]
+    assert sorted(map(tuple, sync_dimensions_job(spark, root, "2025-05-01").collect()), key=repr) == sorted(stored + added, key=repr)
+    assert sorted(map(tuple, sync_dimensions_job(spark, root, "2025-05-02").collect()), key=repr) == sorted(stored, key=repr)
+
+
+def test_append_late_records_and_json_fields(spark, data_dir):
+    call = {"id": 5, "call_date": "2025-04-30 10:00:00", "tags": ["a", None], "file_link": []}
+    root, warehouse = made_up_tables(spark, data_dir, [("calls", "2025-05-01", 1, 200, body(call, call, {"id": "bad"}))]), new_warehouse()
+    stored = read_table(spark, root, "web_calls")
+    assert tuple(append_rows_job(spark, root, "2025-05-01", warehouse).first()) == (2, stored.count() + 2)
+    written = spark.read.parquet(warehouse.calls).select("id", "tags", "file_link", F.col("call_day").cast("string"), "call_key").collect()
+    assert [tuple(r)[:4] for r in written] == [(5, "a ", "", "2025-04-30")] * 2 and len({r.call_key for r in written}) == 2
+    assert tuple(append_rows_job(spark, root, "2025-05-02").first()) == (0, stored.count())
+    assert [(r.raw_id, r.days_late, r.landed_at) for r in late_record_report(spark, root).collect()] == [("5", 1, dt.datetime(2025, 6, 1))] * 2
+    found = [tuple(None if v is None else json.loads(v) for v in r[2:]) for r in encode_json_fields_report(spark, root).collect()]
+    assert found.count(([], ["a", None], {"file_link": [], "tags": ["a", None]})) == 2
+    assert found.count((None, None, {"file_link": None, "tags": None})) == 1
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark):
+    folder = tempfile.mkdtemp(prefix="dialtrail-test-root-")
+    assert read_if_present(spark, f"{folder}/none") is None
+    with pytest.raises(AnalysisException):
+        read_if_present(spark, folder)
