@@ -28,27 +28,44 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(quality_score(docs, model) >= 0.5)
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that is the doc_id or, without one, a number of the row's own above all ids."""
+    key = spare_name(docs, "row_key")
+    return docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.monotonically_increasing_id())), key
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of similar texts.
 
-    Rows that repeat both doc_id and text are one document. Rows without a doc_id belong to no group.
+    Rows that repeat both doc_id and text are one document. A row without a doc_id stays only if no similar one has an id.
     """
-    groups = similar_groups(docs.filter("doc_id is not null"))
-    surplus = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    surplus = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(surplus, key, "left_anti").dropDuplicates([key, "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    leaks = find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mark in the place of all personal data; ``n_chars`` follows the new text."""
-    found = docs.withColumn("_spans", personal_spans(docs, fit_tagger(docs)))
-    changed = F.size("_spans") > 0
-    out = found.withColumn("text", redacted(F.col("text"), F.col("_spans")))
+    spans = spare_name(docs, "spans")
+    found = docs.withColumn(spans, personal_spans(docs, fit_tagger(docs)))
+    changed = F.size(spans) > 0
+    out = found.withColumn("text", redacted(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
