@@ -1,4 +1,4 @@
-"""What campaigns cost and what they bring: cost per sale, and sales shared among campaigns.
+"""What campaigns, new callers and search phrases bring: costs, calls, sales and revenue.
 
 Stored calls can hold one contact several times, so every report here counts the
 contact's first stored row.
@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtrail.functions.text import normalise_term
 from dialtrail.functions.time import as_date, wall_seconds
 from dialtrail.operators.callers import one_row_per_contact
 from dialtrail.operators.filters import day_condition
@@ -103,6 +104,43 @@ def sale_credit_by_campaign(calls: DataFrame, lookback: dt.timedelta = dt.timede
     return credit.where("sales > 0").select("ac_id", F.col("sales").cast("double"), F.col("revenue").cast("double"))
 
 
+def caller_cohort_revenue(calls: DataFrame) -> DataFrame:
+    """Callers grouped by the week of their first call: how many call in each later week, and what they spend.
+
+    Calls are summed per caller and week first, so a number with very many calls is a few rows from then on.
+    All callers of a cohort call in its first week, so that week's count is the cohort's size.
+    """
+    contacts = one_row_per_contact(calls, "call_day", "numa", "sale_cost").where("call_day is not null and numa <> ''")
+    contacts = contacts.select("numa", F.trunc("call_day", "week").alias("week"), money_amount(F.col("sale_cost")).alias("amount"))
+    weeks = contacts.groupBy("numa", "week").agg(F.count("amount").alias("sales"), F.sum("amount").alias("revenue"))
+    weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("numa")))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    cohorts = weeks.groupBy("cohort_week", since).agg(F.count(F.lit(1)).alias("active_callers"), F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active_callers"))).over(Window.partitionBy("cohort_week"))
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue")
+    return cohorts.select("cohort_week", "weeks_since", size.alias("cohort_size"), "active_callers", "sales", revenue)
+
+
+def search_phrase_value(calls: DataFrame, longest: int = 3) -> DataFrame:
+    """Calls, sales and revenue of every phrase of one to ``longest`` words in the search queries behind calls.
+
+    A call counts once for each phrase its query holds. Equal queries are summed before they are cut into phrases.
+    """
+    contacts = one_row_per_contact(calls, "search_query", "sale_cost").where("search_query is not null")
+    searched = contacts.select(normalise_term("search_query").alias("term"), money_amount(F.col("sale_cost")).alias("amount")).where("term <> ''")
+    measures = [F.count(F.lit(1)).alias("calls"), F.count("amount").alias("sales"), F.sum("amount").alias("revenue")]
+    terms = searched.groupBy("term").agg(*measures).withColumn("_words", F.split("term", " "))
+
+    def phrases(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("_words") - (n - 1))
+        return F.when(F.size("_words") >= n, F.transform(starts, lambda i: F.array_join(F.slice("_words", i, n), " "))).otherwise(F.array())
+
+    held = terms.select("calls", "sales", "revenue", F.explode(F.array_distinct(F.concat(*map(phrases, range(1, longest + 1))))).alias("phrase"))
+    totals = held.groupBy("phrase").agg(*(F.sum(c).alias(c) for c in ("calls", "sales", "revenue")))
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue")
+    return totals.select("phrase", F.size(F.split("phrase", " ")).alias("words"), "calls", "sales", revenue)
+
+
 # The same reports in plain SQL (DuckDB), with default parameters.
 
 CONTACTS_SQL = f"""
@@ -148,3 +186,14 @@ behind AS (
 shares AS (SELECT ac_id, amount, count(*) OVER (PARTITION BY call_key) AS n FROM behind)
 SELECT ac_id, sum(1.0 / n) AS sales, sum(CAST(amount AS DOUBLE) / n) AS revenue FROM shares GROUP BY ac_id
 """
+
+CALLER_COHORT_REVENUE_SQL = f"""
+WITH {CONTACTS_SQL},
+weekly AS (SELECT numa, CAST(date_trunc('week', call_day) AS DATE) AS week, amount FROM contacts WHERE call_day IS NOT NULL AND numa <> ''),
+firsts AS (SELECT numa, min(week) AS cohort_week FROM weekly GROUP BY numa),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT numa) AS active_callers, count(amount) AS sales, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM weekly JOIN firsts USING (numa) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week
+"""

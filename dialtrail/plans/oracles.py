@@ -7,7 +7,7 @@ statements live beside the code they check.
 
 from __future__ import annotations
 
-from dialtrail.operators import checks, dimensions, filters, reports, sales
+from dialtrail.operators import ad_clicks, checks, dimensions, filters, reports, sales
 from dialtrail.plans import linking
 from dialtrail.plans import reports as jobs
 from dialtrail.sources import feeds
@@ -27,6 +27,8 @@ ORACLE_SQL: dict[str, str] = {
     "sale_revenue_by_campaign": reports.SALE_REVENUE_BY_CAMPAIGN_SQL,
     "campaign_cost_per_sale": sales.CAMPAIGN_COST_PER_SALE_SQL,
     "sale_credit_by_campaign": sales.SALE_CREDIT_BY_CAMPAIGN_SQL,
+    "caller_cohort_revenue": sales.CALLER_COHORT_REVENUE_SQL,
+    "export_click_conversions": ad_clicks.CLICK_CONVERSIONS_SQL,
     "calls_with_dimensions": reports.CALLS_WITH_DIMENSIONS_SQL,
     "orphan_dimension_keys": reports.ORPHAN_DIMENSION_KEYS_SQL,
     "unlinked_erp_calls": reports.UNLINKED_ERP_CALLS_SQL,

@@ -7,6 +7,7 @@ report's own parameters, and returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dialtrail.functions.links import lacks_scheme, with_scheme
 from dialtrail.functions.time import as_date, days_between
-from dialtrail.operators import callers, reports, sales
+from dialtrail.operators import callers, forecast, reports, sales
 from dialtrail.operators.checks import check_feeds, count_period, daily_load_status, pending_periods, previous_day_periods
 from dialtrail.operators.conform import conform_records, flatten_arrays, project_fields
 from dialtrail.operators.dimensions import check_keys, checked_new_sites, new_campaigns, rename_campaigns
@@ -30,6 +31,7 @@ from dialtrail.operators.filters import (
     scope_condition,
 )
 from dialtrail.operators.keys import assign_surrogate_keys, stored_max
+from dialtrail.operators.pseudonyms import pseudonymised_logs
 from dialtrail.plans.warehouse import Warehouse
 from dialtrail.session import tune_for_wide_records
 from dialtrail.sinks.store import append_table, materialise, overwrite_table, record_counts, replace_days, replace_rejects, write_day_partitions
@@ -124,6 +126,30 @@ def sale_credit_by_campaign(spark: SparkSession, root: str, lookback: dt.timedel
     return sales.sale_credit_by_campaign(_calls(spark, root), lookback)
 
 
+def caller_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """New callers followed week by week: how many call again and what they spend."""
+    return sales.caller_cohort_revenue(_calls(spark, root))
+
+
+def search_phrase_value(spark: SparkSession, root: str) -> DataFrame:
+    """The words and phrases of search queries with their calls, sales and revenue."""
+    return sales.search_phrase_value(_calls(spark, root))
+
+
+def forecast_call_volume(spark: SparkSession, root: str, first_day: str | dt.date = "2025-04-14") -> DataFrame:
+    """Calls to expect per site and clock hour in the seven days from ``first_day``."""
+    return forecast.forecast_call_volume(_calls(spark, root), first_day)
+
+
+def pseudonymise_call_logs(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Both call logs with tokens in place of phone numbers.
+
+    The same ``secret`` gives the same tokens in every run. Without one, a secret is drawn for this run and
+    forgotten, so the result can be matched within itself and with nothing else.
+    """
+    return pseudonymised_logs(_calls(spark, root), read_table(spark, root, "erp_calls"), secret or secrets.token_hex(32))
+
+
 def calls_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Every stored call with campaign names and site domain."""
     return reports.calls_with_dimensions(

@@ -5,7 +5,7 @@ import pytest
 from conftest import normalise, rows_of
 from collections import Counter
 
-from dialtrail.plans import linking, reports
+from dialtrail.plans import advertising, linking, reports
 from dialtrail.plans.oracles import ORACLE_SQL
 
 QUERIES = {
@@ -23,6 +23,8 @@ QUERIES = {
     "sale_revenue_by_campaign": reports.sale_revenue_by_campaign,
     "campaign_cost_per_sale": reports.campaign_cost_per_sale,
     "sale_credit_by_campaign": reports.sale_credit_by_campaign,
+    "caller_cohort_revenue": reports.caller_cohort_revenue,
+    "export_click_conversions": advertising.export_click_conversions,
     "calls_with_dimensions": reports.calls_with_dimensions,
     "orphan_dimension_keys": reports.orphan_dimension_keys,
     "unlinked_erp_calls": reports.unlinked_erp_calls,
