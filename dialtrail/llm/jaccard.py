@@ -9,8 +9,9 @@ size that counts all shingles of all documents by hash.
 Relations between sets save most comparisons:
 
 * equal sets are found by their signatures and handled as one;
-* index lists are skipped by size and by position: an entry too far back in
-  either set, or of too different a size, cannot reach the threshold;
+* index lists are kept in blocks of about equal size and position. An entry too far back
+  in either set, or of too different a size, cannot reach the threshold, so whole pairs of blocks are
+  skipped before any of their entries meet;
 * in every list, each set is first compared with the first set of about its
   size. Sets that turn out alike form a group, and from then on a set takes over
   its group's answers: only pairs between different groups are compared.
@@ -20,6 +21,7 @@ No list is cut and no pair between different groups is left out, so the groups a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -35,6 +37,10 @@ from dialtrail.sinks.store import materialise
 
 CELLS = 1 << 20
 STRIPES = 16
+BLOCK_RATIO = 1.05
+"""How much the set sizes within a block of an index list may differ."""
+BLOCK_PLACES = 64
+"""Into how many parts a set's positions are divided for the blocks."""
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -135,6 +141,21 @@ def _possible(least: Fraction) -> Column:
     return (small * q >= large * p) & (rest * (p + q) >= (F.col("n") + F.col("m")) * p)
 
 
+def reachable_blocks(lists: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs of blocks (element, block, facing) of one list that hold entries which can belong to sets alike enough.
+
+    A list has a few thousand blocks at most, whatever its length, and usually as many as it has different set sizes.
+    """
+    p, q = least.numerator, least.denominator
+    facts = [F.min("n").alias("small"), F.max("n").alias("large"), F.max(F.col("n") - F.col("at")).alias("rest"), F.count(F.lit(1)).alias("entries")]
+    blocks = lists.groupBy("element", "block").agg(*facts)
+    facing = blocks.select("element", *(F.col(c).alias(f"facing_{c}") for c in ("block", "small", "large", "rest")))
+    sizes = F.least("large", "facing_large") * q >= F.greatest("small", "facing_small") * p
+    places = F.least("rest", "facing_rest") * (p + q) >= (F.col("small") + F.col("facing_small")) * p
+    apart = (F.col("block") != F.col("facing_block")) | (F.col("entries") > 1)
+    return blocks.join(facing, "element").filter(sizes & places & apart).select("element", "block", F.col("facing_block").alias("facing"))
+
+
 def alike(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
@@ -156,18 +177,19 @@ def similar_groups(documents: DataFrame, size: int = 5, least: Fraction = Fracti
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signed_sets(documents, size, least)
     marks = ["n", "mark", "check"]
+    named = materialise(signed.select("doc_id", *marks))
     kinds = signed.filter("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node"), F.min_by("head", "doc_id").alias("head"))
     lists = materialise(shared_entries(kinds.select("node", F.col("n").cast("int"), F.posexplode("head").alias("at", "element"))))
 
     band = F.floor(F.log("n") / F.log(F.lit(least.denominator / least.numerator)))
-    lists = lists.withColumn("band", band)
+    block = F.floor(F.log("n") / math.log(BLOCK_RATIO)) * 256 + F.floor(F.col("at") * BLOCK_PLACES / F.col("n"))
+    lists = lists.withColumns({"band": band, "block": block.cast("int")})
     firsts = lists.groupBy("element", "band").agg(F.min(F.struct("node", "n", "at")).alias("f"))
     firsts = firsts.select("element", "band", F.col("f.node").alias("b"), F.col("f.n").alias("m"), F.col("f.at").alias("bt"))
     near_first = lists.join(firsts, ["element", "band"]).filter((F.col("node") > F.col("b")) & _possible(least))
     first_pairs = materialise(near_first.select(F.col("node").alias("a"), "b").distinct())
 
-    partner = lists.select("element", F.col("node").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"))
-    paired = lists.join(partner, (lists["element"] == partner["element"]) & (F.col("node") != F.col("b")) & _possible(least), "left_semi")
+    paired = lists.join(reachable_blocks(lists, least), ["element", "block"], "left_semi")
     nodes = materialise(paired.select(F.col("node").alias("doc_id")).distinct())
     sets = materialise(full_sets(documents.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size))
     links = materialise(alike(first_pairs, sets, least))
@@ -175,12 +197,12 @@ def similar_groups(documents: DataFrame, size: int = 5, least: Fraction = Fracti
     grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "band")
     mixed = grouped.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("element")
     grouped = materialise(grouped.join(mixed, "element"))
-    other = grouped.select("element", F.col("node").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"), F.col("group").alias("other"))
-    crossing = grouped.join(other, "element").filter((F.col("group") < F.col("other")) & _possible(least))
+    other = grouped.select("element", F.col("block").alias("facing"), F.col("node").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"), F.col("group").alias("other"))
+    facing = grouped.join(reachable_blocks(grouped, least), ["element", "block"])
+    crossing = facing.join(other, ["element", "facing"]).filter((F.col("group") < F.col("other")) & _possible(least))
     rest = crossing.select(F.col("node").alias("a"), "b").distinct()
     more = materialise(alike(rest, sets, least))
 
-    named = signed.select("doc_id", *marks)
     first = named.filter("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node"))
     equal = named.join(first, marks, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("node", "doc_id").alias("node"))
     final = components(links.unionByName(more))
