@@ -4,8 +4,8 @@ One caller number can hold a large share of all calls, so no operator here
 puts all of one number's calls into one window. Sessions and callbacks are
 computed inside (number, time bucket) groups, and only a small per-bucket
 summary (one row per number and bucket) carries state across bucket edges.
-Identity groups are found by iterative label propagation, whose aggregates
-pre-aggregate before every shuffle.
+Identity groups are the connected components of links between the first calls
+of shared identifiers.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtrail.llm.components import components
 from dialtrail.sinks.store import materialise
 
 SECONDS_PER_DAY = 86400
@@ -138,13 +139,11 @@ def callback_service_levels(calls: DataFrame) -> DataFrame:
 def visitor_identity_components(calls: DataFrame) -> DataFrame:
     """Connected groups of calls that share a caller number, visitor id or analytics client id.
 
-    Label propagation on the bipartite graph of calls and identifiers: each
-    identifier takes the smallest label of its calls, each call the smallest
-    label of its identifiers and then the label of that label (pointer
-    jumping), until nothing changes. Both steps are grouped
-    aggregates, so a very common identifier is pre-aggregated in every task.
-    Each round is checkpointed to keep the plan short. Rounds run until no
-    label changes, so every group is complete.
+    The first call of each identifier stands for it. Identifiers of one call only
+    link nothing and are left out. Each call then links the first calls of its
+    identifiers with one another, and only those links, far fewer than the calls,
+    go through the rounds that find connected groups; every call follows the first
+    call it hangs on. A very common identifier is pre-aggregated in every task.
     """
     ident = F.array_compact(
         F.array(
@@ -154,35 +153,15 @@ def visitor_identity_components(calls: DataFrame) -> DataFrame:
             ]
         )
     )
-    edges = materialise(
-        calls.select("call_key", F.explode(ident).alias("ident")).select(
-            "call_key", F.col("ident.kind").alias("kind"), F.col("ident.value").alias("value")
-        )
-    )
-    labels = materialise(edges.select("call_key").distinct().withColumn("label", F.col("call_key")))
-    while True:
-        ident_label = edges.join(labels, "call_key").groupBy("kind", "value").agg(F.min("label").alias("ident_label"))
-        proposed = edges.join(ident_label, ["kind", "value"]).groupBy("call_key").agg(F.min("ident_label").alias("new_label"))
-        hopped = labels.join(proposed, "call_key", "left").select(
-            "call_key",
-            F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            F.col("label").alias("old_label"),
-        )
-        # Pointer jumping: a call's label is itself a call of the same group, so
-        # taking that call's label is safe and halves long chains every round.
-        targets = hopped.select(F.col("call_key").alias("target"), F.col("label").alias("target_label"))
-        updated = materialise(
-            hopped.join(targets, hopped["label"] == targets["target"], "left").select(
-                "call_key",
-                F.least(F.col("label"), F.coalesce(F.col("target_label"), F.col("label"))).alias("label"),
-                "old_label",
-            )
-        )
-        labels = updated.select("call_key", "label")
-        if updated.where(F.col("label") != F.col("old_label")).limit(1).count() == 0:
-            break
-    all_calls = calls.select("call_key").join(labels, "call_key", "left").withColumn(
-        "component_key", F.coalesce(F.col("label"), F.col("call_key"))
+    edges = calls.select("call_key", F.explode(ident).alias("ident")).select("call_key", "ident.*")
+    firsts = edges.groupBy("kind", "value").agg(F.min("call_key").alias("first"), F.max("call_key").alias("last")).where("first < last")
+    hung = edges.join(firsts.drop("last"), ["kind", "value"]).groupBy("call_key")
+    homes = materialise(hung.agg(F.min("first").alias("home"), F.collect_set("first").alias("firsts")))
+    links = homes.select(F.explode("firsts").alias("a"), F.col("home").alias("b")).where("a > b")
+    groups = components(links).withColumnRenamed("node", "home")
+    labels = homes.select("call_key", "home").join(groups, "home", "left").select("call_key", F.coalesce("component", "home").alias("label"))
+    all_calls = calls.select("call_key").join(labels, "call_key", "left").select(
+        "call_key", F.coalesce("label", "call_key").alias("component_key")
     )
     sizes = all_calls.groupBy("component_key").agg(F.count(F.lit(1)).alias("component_size"))
     return all_calls.join(sizes, "component_key").select("call_key", "component_key", "component_size")

@@ -5,6 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from dialtrail.llm.components import components
+from dialtrail.operators import callers
 from dialtrail.operators.callers import caller_sessions, missed_call_callbacks, stored_copies, visitor_identity_components, without_copies
 from dialtrail.operators.reports import top_k_per_group
 from dialtrail.sources.tables import with_call_time
@@ -110,6 +112,17 @@ def test_identity_components_union_find(spark):
     assert got == want
 
 
+def test_identity_rounds_see_only_links_between_first_calls(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(callers, "components", lambda links: seen.append(links.distinct().count()) or components(links))
+    # Made-up numbers and ids: 200 calls of one number, 200 of another, each with its own client; one visitor has both numbers.
+    rows = [(k, str(k % 2), "v" if k > 398 else None, f"c{k}") for k in range(1, 401)] + [(401, "", None, "alone"), (402, None, None, None)]
+    calls = spark.createDataFrame(rows, "call_key long, numa string, visitor_id string, ua_client_id string")
+    found = {r.call_key: (r.component_key, r.component_size) for r in visitor_identity_components(calls).collect()}
+    assert found == {k: (1, 400) for k in range(1, 401)} | {401: (401, 1), 402: (402, 1)}
+    assert seen == [2]
+
+
 def test_dedupe_keeps_earliest_copy_and_fills_link(spark):
     df = spark.createDataFrame(
         [(1, 10, None), (2, 10, 77), (3, 10, 88), (4, None, None), (5, None, 3), (6, 11, 5)], "call_key long, id int, erp_call_id long"
