@@ -69,6 +69,24 @@ def test_rows_stay_open_only_where_an_outside_row_could_be_closer():
         assert {r[1:3] for r in pair_up(inner, 4 * MINUTE, 8 * MINUTE) if not r[4]} <= {r[:2] for r in everything}
 
 
+@pytest.mark.parametrize("erp_share", [0.5, 0.3, 0.0])
+def test_a_number_without_a_quiet_minute_is_settled_in_a_few_rounds(erp_share):
+    rng = random.Random(8)
+    points = sorted((rng.randrange(0, 8 * 3600) * 10**6, rng.random() < erp_share, i) for i in range(6000))
+    left = [(t, None if is_erp else i, i if is_erp else None) for t, is_erp, i in points]
+    expected = greedy([(r[1], "", r[0]) for r in left if r[1] is not None], [(r[2], "", r[0]) for r in left if r[1] is None])
+    found, shift = set(), 0
+    for _ in range(12):
+        blocks = {}
+        for row in left:
+            blocks.setdefault(row[0] - (row[0] + shift) % (60 * MINUTE), []).append(row)
+        rows = [r for start, own in blocks.items() for r in pair_up(own, start, start + 60 * MINUTE)]
+        found |= {(r[1], r[2], "paired" if r[3] is not None else "tracking_only" if r[2] is None else "erp_only", None if r[3] is None else r[3] / 1e6) for r in rows if not r[4]}
+        left = sorted((r[:3] for r in rows if r[4]), key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2] or 0))
+        shift = 30 * MINUTE - shift
+    assert not left and found == expected
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_stored_tables(spark, data_dir, name):
     calls = one_row_per_contact(read_calls(spark, f"{data_dir}/{name}"), "numa", "call_ts")
