@@ -10,7 +10,7 @@ import pytest
 
 from dialtrail.llm.components import components
 from dialtrail.llm.decontamination import find_leaks
-from dialtrail.llm.jaccard import similar_groups
+from dialtrail.llm.jaccard import marked_documents, similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
@@ -72,6 +72,14 @@ def test_short_texts_of_one_template_are_not_paired(spark):
     assert groups.filter("count > 1").collect() == [(100_000, 200)]
 
 
+def test_only_compared_texts_leave_the_scan(spark):
+    texts = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    wanted = texts.filter("doc_id % 7 = 0").select("doc_id")
+    picked = marked_documents(texts, wanted)
+    assert wanted.join(picked, "doc_id", "left_anti").isEmpty() and picked.count() <= wanted.count() + 5
+    assert picked.filter("text != concat('text ', doc_id)").isEmpty()
+
+
 def check_against_brute_force(frame, texts, **options):
     data = [(t or "").encode() for t in texts]
     counts = {}
