@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from dialtrail.llm.components import components
 from dialtrail.llm.decontamination import find_leaks
-from dialtrail.llm.jaccard import marked_documents, similar_groups
+from dialtrail.llm.jaccard import marked_documents, not_told_apart, signed_sets, similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
@@ -80,6 +81,24 @@ def test_only_compared_texts_leave_the_scan(spark):
     assert picked.filter("text != concat('text ', doc_id)").isEmpty()
 
 
+def test_sketches_tell_unlike_sets_apart_and_lose_no_link(spark):
+    """Made-up texts that keep a known part of the first one of their size, compared with all others."""
+    rng, texts = random.Random(8), []
+    for n in (3, 40, 130, 250, 900):
+        base = [rng.choice(WORDS) for _ in range(n)]
+        texts += [" ".join(base[: n - n * k // 20] + [rng.choice(WORDS) for _ in range(n * k // 20)]) for k in range(0, 20, 2)]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in (t.split() for t in texts)]
+    # Id 0 has a second text, so nothing is known of its set.
+    named = signed_sets(spark.createDataFrame([*enumerate(texts), (0, "another text")], "doc_id long, text string"), 5, Fraction(3, 4))
+    near = lambda n, m: 3 * max(n, m) <= 4 * min(n, m)
+    every = [(a, b) for a in range(len(texts)) for b in range(a) if not b or near(len(sets[a]), len(sets[b]))]
+    left = {tuple(r) for r in not_told_apart(spark.createDataFrame(every, "a long, b long"), named, Fraction(3, 4)).collect()}
+    linked = {(a, b) for a, b in every if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert linked <= left and {(a, 0) for a in range(1, len(texts))} <= left
+    unlike = {(a, b) for a, b in every if b and 2 * len(sets[a] & sets[b]) < len(sets[a] | sets[b]) and len(sets[b]) > 30}
+    assert len(left & unlike) < len(unlike) / 20
+
+
 def check_against_brute_force(frame, texts, **options):
     data = [(t or "").encode() for t in texts]
     counts = {}
