@@ -19,7 +19,7 @@ from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import load_encoding, pack
 from dialtrail.llm.pii import Tagger, fit_tagger, pattern_spans, personal_spans, redacted
 from dialtrail.llm.quality import fit_quality, quality_score
-from dialtrail.llm.repeats import remove_repeats
+from dialtrail.llm.repeats import phrases, reach, remove_repeats
 from dialtrail.llm.sharding import shard_documents
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -127,6 +127,20 @@ def test_common_phrases_are_spread_with_the_same_result(spark, texts):
         check_against_brute_force(spark.createDataFrame([*enumerate(more)], "doc_id long, text string"), more, common=common)
 
 
+def test_strings_are_sent_with_their_smallest_phrase_only():
+    """Made-up letters: each string is within the reach of its smallest phrase, and of few others."""
+    data = np.random.default_rng(2).integers(97, 123, 30_000).astype(np.uint8)
+    offsets = np.array([0, 150, 10_000, 10_200, 30_000])
+    marks, starts = phrases(data, offsets, 200)
+    owner = np.searchsorted(offsets, starts, "right") - 1
+    low, high = reach(offsets, owner, marks, starts, 200)
+    times = np.zeros(len(data), int)
+    for a, b in zip(low, high):
+        times[a : b - 199] += 1
+    whole = np.concatenate([np.arange(a, b - 199) for a, b in zip(offsets, offsets[1:])])
+    assert times[whole].min() == 1 and times.sum() < 1.05 * len(whole)
+
+
 def test_unique_text_beside_a_shared_run_stays(spark):
     rng = random.Random(8)
     texts = [f"{prose(rng, 60)}{unit * 150}{prose(rng, 60)}" for unit in (" a", " a", "And ", "And ")]
