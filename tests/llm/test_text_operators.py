@@ -3,15 +3,17 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dialtrail.llm.components import components
 from dialtrail.llm.decontamination import find_leaks
-from dialtrail.llm.jaccard import marked_documents, not_told_apart, signed_sets, similar_groups
+from dialtrail.llm.jaccard import full_sets, marked_documents, not_told_apart, signed_sets, similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
@@ -21,6 +23,7 @@ from dialtrail.llm.pii import Tagger, fit_tagger, pattern_spans, personal_spans,
 from dialtrail.llm.quality import fit_quality, quality_score
 from dialtrail.llm.repeats import phrases, reach, remove_repeats
 from dialtrail.llm.sharding import shard_documents
+from dialtrail.llm.text_arrays import runs, shingles, text_bytes, words
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
 
@@ -81,6 +84,24 @@ def test_only_compared_texts_leave_the_scan(spark):
     assert picked.filter("text != concat('text ', doc_id)").isEmpty()
 
 
+def test_whole_sets_need_one_python_worker_a_task(documents, capsys):
+    wanted = documents.filter("doc_id < 9").select("doc_id")
+    sets = full_sets(documents.select("doc_id", "text"), wanted, 5)
+    sets.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.node for r in sets.collect()} >= set(range(9))
+
+
+def test_hashing_many_texts_needs_little_memory():
+    data, offsets = text_bytes(pa.array(["some words of a text " * 50] * 4000))
+    tracemalloc.start()
+    for first, last in runs(offsets):
+        shingles(*words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+
+
 def test_sketches_tell_unlike_sets_apart_and_lose_no_link(spark):
     """Made-up texts that keep a known part of the first one of their size, compared with all others."""
     rng, texts = random.Random(8), []
