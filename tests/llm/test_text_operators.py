@@ -19,10 +19,11 @@ from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
 from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import load_encoding, pack
-from dialtrail.llm.pii import Tagger, fit_tagger, pattern_spans, personal_spans, redacted
+from dialtrail.llm.pii import TAGS, Tagger, fit_tagger, pattern_spans, personal_spans, possible_spans, reading_windows, redacted, spans_of
 from dialtrail.llm.quality import fit_quality, quality_score
 from dialtrail.llm.repeats import phrases, reach, remove_repeats
 from dialtrail.llm.sharding import shard_documents
+from dialtrail.llm.tagger import best_paths
 from dialtrail.llm.text_arrays import runs, shingles, text_bytes, words
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -251,6 +252,36 @@ def test_personal_data(spark):
     assert Tagger(None).tag(["a1"]) == [[]]
 
 
+def test_credentials_of_letters_alone_are_found_in_plain_text(spark):
+    """All credentials here are made up for the test; no text holds a digit or an at sign."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    plain = lambda n: " ".join(letters(rng.randint(2, 9)) for _ in range(n))
+    secrets = [letters(24) for _ in range(60)]
+    rows = [(i, f"{plain(rng.randrange(200))} password = {s} {plain(rng.randrange(200))}") for i, s in enumerate(secrets)] + [(i, plain(150)) for i in range(60, 120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = personal_spans(docs, fit_tagger(docs))
+    found = {r.doc_id: r.s for r in docs.select("doc_id", spans.alias("s")).collect()}
+    assert sum(any(rows[i][1][x.start : x.end] == secrets[i] for x in found[i]) for i in range(60)) >= 54
+    assert sum(bool(found[i]) for i in range(60, 120)) <= 3
+
+
+def test_every_letter_is_read_and_certain_letters_do_not_change_the_best_path():
+    for letters in (1, 48, 49, 96, 384, 385, 432, 433, 5000):
+        starts, sizes = reading_windows(letters)
+        assert starts[0] == 0 and (starts[1:] == (starts + sizes)[:-1] - 48).all() and starts[-1] + sizes[-1] >= letters
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        moves = 0.5 * rng.standard_normal((TAGS, TAGS)).astype(np.float32)
+        scores = rng.standard_normal((600, TAGS)).astype(np.float32)
+        scores[:, 0] += np.where(rng.random(600) < 0.9, 20, 0)
+        path = best_paths(scores, np.array([0]), np.array([600]), moves)
+        possible = possible_spans(scores, moves)
+        assert (path[~possible] == 0).all() and 0 < (~possible).sum() < 600
+        tagger, begins = Tagger({"moves": moves}), np.array([0, 600])
+        assert tagger._decode(scores, begins, [600]) == [spans_of(path)]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
