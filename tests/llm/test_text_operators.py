@@ -19,11 +19,11 @@ from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
 from dialtrail.llm.near_vectors import near_vectors
 from dialtrail.llm.packing import load_encoding, pack
-from dialtrail.llm.pii import TAGS, Tagger, fit_tagger, pattern_spans, personal_spans, possible_spans, reading_windows, redacted, spans_of
+from dialtrail.llm.pii import TAGS, Tagger, fit_tagger, pattern_spans, personal_spans, possible_spans, reading_windows, redacted, spans_of, training_ids
 from dialtrail.llm.quality import fit_quality, quality_score
 from dialtrail.llm.repeats import phrases, reach, remove_repeats
 from dialtrail.llm.sharding import shard_documents
-from dialtrail.llm.tagger import best_paths
+from dialtrail.llm.tagger import best_paths, emissions, new_weights
 from dialtrail.llm.text_arrays import runs, shingles, text_bytes, words
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -282,6 +282,23 @@ def test_every_letter_is_read_and_certain_letters_do_not_change_the_best_path():
         assert tagger._decode(scores, begins, [600]) == [spans_of(path)]
 
 
+def test_windows_of_several_lengths_are_read_together_as_if_alone():
+    rng = np.random.default_rng(9)
+    weights, codes, sizes = new_weights(22, TAGS), rng.integers(0, 22, (384, 9)), np.array([384, 384, 288, 288, 288, 192, 96, 96, 96])
+    together = emissions(weights, codes, sizes)
+    for i, size in enumerate(sizes):
+        alone = emissions(weights, codes[:size, i : i + 1], sizes[i : i + 1])
+        assert np.allclose(together[:size, :, i], alone[:, :, 0], atol=1e-5)
+
+
+def test_training_documents_of_a_large_table_are_the_first_of_all(spark):
+    docs = spark.range(3000).selectExpr("id % 2900 AS doc_id", "concat('word', if(id % 7 = 0, ' 5', ''), if(id % 11 = 0, repeat(' x', 50), '')) AS text")
+    for max_rows in (5, 60, 2000):
+        order = (~F.col("text").rlike("[0-9@]"), F.xxhash64("doc_id"), "doc_id")
+        expected = docs.filter(F.length("text") <= 60).orderBy(*order).limit(max_rows).select("doc_id").collect()
+        assert training_ids(docs, max_rows, 60) == expected
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
