op5_near_vectors: compare many small buckets in one call

Symptom: Most CPU time went into Python calls for buckets of a few vectors each.
Evidence: On 51,282 vectors one stage took nearly all of the run. It called Python once for each bucket, turned every vector twice there, and compared pairs in full that an earlier table had already counted.
Fix: 32 buckets are grouped into a pack and compared together; packs that grow large are split into blocks as buckets were. Only pairs that share a bucket for the first time are compared in full.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 467 -> 212 s, shuffle 1.04 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 312 -> 139 MB; at 6 GB of input CPU 3931 -> 774 s, shuffle 17.63 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 379 -> 315 MB; with hot keys, at 0.6 GB of input CPU 416 -> 220 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 349 -> 176 MB.

@@ -11,13 +11,15 @@ Inside a bucket, codes give an unbiased estimate of each pair's cosine and a
 bound on its error. Only pairs whose bound reaches the threshold are recomputed
 from the vectors, in double precision. A pair is counted in the first table where
 it meets, so counts need no list of pairs. Equal vectors are handled as one with a
-weight. Buckets beyond ``BLOCK`` vectors are split into blocks and every pair of
-blocks is a group of its own, so no task holds a whole large bucket.
+weight. Most buckets hold a few vectors only, so buckets are compared a pack at a
+time. Packs beyond ``BLOCK`` vectors are split into blocks and every pair of blocks
+is a group of its own, so no task holds a whole large bucket.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +32,8 @@ from dialtrail.session import ship_package
 from dialtrail.sinks.store import materialise
 
 BLOCK = 1024
+PACK = 32
+"""Buckets in a pack. They hold about eight vectors each, and a call of Python for each bucket would cost more than comparing them."""
 ERROR_WIDTH = 4.0
 """Standard deviations of estimation error that a bound allows for."""
 
@@ -58,18 +62,30 @@ def table_codes(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return out
 
 
-def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places (in ``x``, in ``y``) of pairs of unit vectors with a cosine of at least ``threshold``."""
+def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float, wanted: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in ``x``, in ``y``) of pairs of unit vectors with a cosine of at least ``threshold``.
+
+    Only pairs for which ``wanted`` holds are recomputed from the vectors. It takes the places in ``x`` and in ``y``.
+    """
     size = x.shape[1]
     turn = rotation(size, 1)
-    turned, other = x @ turn, y @ turn
+    turned = x @ turn
+    other = turned if y is x else y @ turn
     signs = np.where(turned > 0, 1.0, -1.0) / math.sqrt(size)
     factor = (signs * turned).sum(1)
-    estimate = (signs @ other.T) / factor[:, None]
     error = ERROR_WIDTH * np.sqrt(np.maximum(1 - factor**2, 0) / max(1, size - 1)) / factor
-    i, j = np.nonzero(estimate + error[:, None] >= threshold)
-    exact = np.concatenate([np.einsum("ij,ij->i", x[i[k : k + 65536]], y[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
-    return i[exact >= threshold], j[exact >= threshold]
+    highest = signs @ other.T
+    highest /= factor[:, None]
+    highest += error[:, None]
+    near, found = np.flatnonzero(highest >= threshold), [np.zeros((2, 0), np.int64)]
+    for k in range(0, len(near), 65536):
+        i, j = np.divmod(near[k : k + 65536], len(y))
+        some = wanted(i, j)
+        i, j = i[some], j[some]
+        exact = np.einsum("ij,ij->i", x[i], y[j])
+        found.append(np.stack([i, j])[:, exact >= threshold])
+    i, j = np.concatenate(found, 1)
+    return i, j
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -109,7 +125,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
         kinds.select("node", "weight", "vector").mapInArrow(encode, "node long, weight long, vector array<double>, codes array<int>")
     )
     met = coded.select("*", F.size("vector").alias("size"), F.posexplode("codes").alias("part", "code"))
-    key = ["size", "part", "code"]
+    met = met.withColumn("pack", F.pmod(F.xxhash64("code"), F.lit(max(1, (1 << bits) // PACK))))
+    key = ["size", "part", "pack"]
     crowds = met.groupBy(*key).agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1").withColumn("blocks", F.ceil(F.col("crowd") / BLOCK))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     placed = met.join(crowds, key).withColumn("block", block)
@@ -122,12 +139,18 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
         part, low, high = (group.column(c)[0].as_py() for c in ("part", "low", "high"))
         own = group.column("block").to_numpy()
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        i, j = linked_pairs(unit[left], unit[right], threshold)
+
+        def fresh(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            """Pairs that share this bucket and none of an earlier table, each once."""
+            i, j = left[i], right[j]
+            once = node[i] < node[j] if low == high else node[i] != node[j]
+            once &= codes[i, part] == codes[j, part]
+            once[once] = ~(codes[i[once], :part] == codes[j[once], :part]).any(1)
+            return once
+
+        x = unit[left]
+        i, j = linked_pairs(x, x if low == high else unit[right], threshold, fresh)
         i, j = left[i], right[j]
-        fresh = (node[i] != node[j]) & ~(codes[i, :part] == codes[j, :part]).any(1)
-        if low == high:
-            fresh &= i < j
-        i, j = i[fresh], j[fresh]
         links = np.bincount(i, weight[j], len(node)) + np.bincount(j, weight[i], len(node))
         root = local_roots(len(node), i, j)
         some = np.flatnonzero(links)

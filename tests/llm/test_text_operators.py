@@ -17,7 +17,7 @@ from dialtrail.llm.jaccard import full_sets, marked_documents, not_told_apart, s
 from dialtrail.llm.labelled import fold
 from dialtrail.llm import language_model
 from dialtrail.llm.language_model import score_documents
-from dialtrail.llm.near_vectors import near_vectors
+from dialtrail.llm.near_vectors import linked_pairs, near_vectors, plan_tables, table_codes
 from dialtrail.llm.packing import load_encoding, pack
 from dialtrail.llm.pii import TAGS, Tagger, fit_tagger, pattern_spans, personal_spans, possible_spans, reading_windows, redacted, spans_of, training_ids
 from dialtrail.llm.quality import fit_quality, quality_score
@@ -313,6 +313,32 @@ def test_vectors_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(300, 305))
 
 
+def test_vectors_of_a_pack_link_only_inside_their_buckets(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((1500, 8))
+    x[700:] = x[:800] + 0.3 * rng.standard_normal((800, 8))
+    x[1400:] = x[3] + 0.1 * rng.standard_normal((100, 8))
+    ids = np.r_[np.arange(1490), np.arange(10)]
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, x)] + [(None, None), (1490, [1.0, None]), (1491, [])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    codes = table_codes(unit, *plan_tables(len(x), 0.9, 0.95))
+    linked = (unit @ unit.T >= 0.9) & (codes[:, None] == codes).any(2) & (ids[:, None] != ids)
+    expected = {i: int(linked[ids == i].sum()) for i in range(1490)} | {None: 0, 1490: 0, 1491: 0}
+    assert {(r.vec_id, r.n_links) for r in found} == set(expected.items())
+    assert len(found) == len(rows)
+
+
+def test_only_wanted_pairs_are_compared_in_full():
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400, 16)) + 3
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    i, j = linked_pairs(x, x, 0.9, lambda i, j: (i < j) & (i % 7 == j % 7))
+    expected = np.argwhere(np.triu(x @ x.T >= 0.9, 1))
+    expected = expected[expected[:, 0] % 7 == expected[:, 1] % 7]
+    assert len(i) and np.array_equal(np.stack([i, j], 1), expected)
+
+
 def test_language_model_base_score_and_gain(documents, texts):
     train = fold(F.col("doc_id"), 10) != 0
     rows = score_documents(documents, train).collect()
