@@ -23,7 +23,7 @@ from dialtrail.llm.pii import TAGS, Tagger, fit_tagger, pattern_spans, personal_
 from dialtrail.llm.quality import fit_quality, quality_score
 from dialtrail.llm.repeats import phrases, reach, remove_repeats
 from dialtrail.llm.sharding import shard_documents
-from dialtrail.llm.tagger import best_paths, emissions, new_weights
+from dialtrail.llm.tagger import _lstm, best_paths, emissions, new_weights
 from dialtrail.llm.text_arrays import runs, shingles, text_bytes, words
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -291,6 +291,15 @@ def test_windows_of_several_lengths_are_read_together_as_if_alone():
         assert np.allclose(together[:size, :, i], alone[:, :, 0], atol=1e-5)
 
 
+def test_both_directions_read_a_window_as_in_training():
+    rng = np.random.default_rng(8)
+    weights, codes = new_weights(22, TAGS), rng.integers(0, 22, (96, 5))
+    x = weights["embed"][codes]
+    states, _ = _lstm(np.stack([x, x[::-1]], 1), *(np.stack([weights[f"{side}_{k}"] for side in ("left", "right")]) for k in "wb"))
+    expected = np.concatenate([states[:, 0], states[::-1, 1]], 2) @ weights["out"] + weights["bias"]
+    assert np.allclose(emissions(weights, codes, np.full(5, 96)), expected.transpose(0, 2, 1), atol=1e-4)
+
+
 def test_training_documents_of_a_large_table_are_the_first_of_all(spark):
     docs = spark.range(3000).selectExpr("id % 2900 AS doc_id", "concat('word', if(id % 7 = 0, ' 5', ''), if(id % 11 = 0, repeat(' x', 50), '')) AS text")
     for max_rows in (5, 60, 2000):
