op5_near_vectors: send single-precision vectors as they are

Symptom: The run shuffled many times the size of its table.
Evidence: Every vector goes to all of its buckets, as double-precision numbers, though the table holds single-precision ones.
Fix: Vectors keep the precision of the table between tasks and are widened where they are compared, so lengths, estimates and cosines are computed from the same numbers as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 467 -> 212 s, shuffle 1.04 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 312 -> 139 MB; at 6 GB of input CPU 3931 -> 774 s, shuffle 17.63 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 379 -> 315 MB; with hot keys, at 0.6 GB of input CPU 416 -> 220 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 349 -> 176 MB.

@@ -89,7 +89,7 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float, wanted: Callabl
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
@@ -102,11 +102,13 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
     """
     spark = embeddings.sparkSession
     ship_package(spark)
-    values = F.col("embedding").cast("array<double>")
+    # Single precision is kept where the table has it: vectors are most of what is sent between tasks.
+    number = "float" if embeddings.select("embedding").schema[0].dataType.simpleString() == "array<float>" else "double"
+    values = F.col("embedding").cast(f"array<{number}>")
     sound = F.coalesce(
         F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < 1e150)) & F.exists(values, lambda v: F.abs(v) > 1e-150), F.lit(False)
     )
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(sound, F.transform(values, lambda v: v + 0.0)).alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(sound, F.transform(values, lambda v: (v + 0.0).cast(number))).alias("vector"))
     named = materialise(rows.select("vec_id", "vector", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")).alias("kind"), F.size("vector").alias("size")))
     kinds = materialise(
         named.filter("vector is not null").groupBy("kind", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
@@ -122,7 +124,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(list(codes), pa.list_(pa.int32()))], ["node", "weight", "vector", "codes"])
 
     coded = materialise(
-        kinds.select("node", "weight", "vector").mapInArrow(encode, "node long, weight long, vector array<double>, codes array<int>")
+        kinds.select("node", "weight", "vector").mapInArrow(encode, f"node long, weight long, vector array<{number}>, codes array<int>")
     )
     met = coded.select("*", F.size("vector").alias("size"), F.posexplode("codes").alias("part", "code"))
     met = met.withColumn("pack", F.pmod(F.xxhash64("code"), F.lit(max(1, (1 << bits) // PACK))))

@@ -16,6 +16,7 @@ from dialtrail.llm.decontamination import find_leaks
 from dialtrail.llm.jaccard import full_sets, marked_documents, not_told_apart, signed_sets, similar_groups
 from dialtrail.llm.labelled import fold
 from dialtrail.llm import language_model
+from dialtrail.llm import near_vectors as vectors_module
 from dialtrail.llm.language_model import score_documents
 from dialtrail.llm.near_vectors import linked_pairs, near_vectors, plan_tables, table_codes
 from dialtrail.llm.packing import load_encoding, pack
@@ -26,6 +27,7 @@ from dialtrail.llm.sharding import shard_documents
 from dialtrail.llm.tagger import _lstm, best_paths, emissions, new_weights
 from dialtrail.llm.text_arrays import runs, shingles, text_bytes, words
 from dialtrail.llm.toxicity import fit_toxicity, toxicity_score
+from dialtrail.sinks.store import materialise
 from pyspark.sql import functions as F
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -338,6 +340,21 @@ def test_vectors_of_a_pack_link_only_inside_their_buckets(spark):
     assert len(found) == len(rows)
 
 
+def test_single_precision_vectors_are_sent_as_they_are_with_the_same_result(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((300, 8)).astype(np.float32)
+    x[200:] = x[:100] + np.float32(0.2) * x[100:200]
+    x[::50, 0] = -0.0
+    rows = [(i % 290, v.tolist()) for i, v in enumerate(x)] + [(0, x[0].tolist()), (300, None), (301, [None, 1.0]), (302, [float("inf")]), (303, []), (304, [0.0])]
+    single = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    sent = []
+    monkeypatch.setattr(vectors_module, "materialise", lambda df: sent.append(dict(df.dtypes).get("vector")) or materialise(df))
+    found = near_vectors(single)
+    assert {*sent} - {None} == {"array<float>"}
+    double = near_vectors(single.withColumn("embedding", F.col("embedding").cast("array<double>")))
+    assert sorted(map(str, found.collect())) == sorted(map(str, double.collect()))
+
+
 def test_only_wanted_pairs_are_compared_in_full():
     rng = np.random.default_rng(3)
     x = rng.standard_normal((400, 16)) + 3
