op5_near_vectors: size packs of buckets by their vectors

Symptom: In tables of over 100 million vectors, packs of 32 buckets would grow with the table, and so would the work for each vector.
Evidence: The number of buckets has an upper bound, so beyond it buckets hold more and more vectors. This follows from the code; no table of that size was run.
Fix: The number of packs follows the number of vectors, 256 to a pack on average.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 467 -> 212 s, shuffle 1.04 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 312 -> 139 MB; at 6 GB of input CPU 3931 -> 774 s, shuffle 17.63 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 379 -> 315 MB; with hot keys, at 0.6 GB of input CPU 416 -> 220 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 349 -> 176 MB.

@@ -32,8 +32,8 @@ from dialtrail.session import ship_package
 from dialtrail.sinks.store import materialise
 
 BLOCK = 1024
-PACK = 32
-"""Buckets in a pack. They hold about eight vectors each, and a call of Python for each bucket would cost more than comparing them."""
+PACK = 256
+"""Vectors in a pack, on average. A call of Python for each small bucket would cost more than comparing its vectors."""
 ERROR_WIDTH = 4.0
 """Standard deviations of estimation error that a bound allows for."""
 
@@ -113,7 +113,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
     kinds = materialise(
         named.filter("vector is not null").groupBy("kind", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
     )
-    bits, tables = plan_tables(kinds.count(), threshold, recall)
+    count = kinds.count()
+    bits, tables = plan_tables(count, threshold, recall)
 
     def encode(batches):
         for batch in batches:
@@ -127,7 +128,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
         kinds.select("node", "weight", "vector").mapInArrow(encode, f"node long, weight long, vector array<{number}>, codes array<int>")
     )
     met = coded.select("*", F.size("vector").alias("size"), F.posexplode("codes").alias("part", "code"))
-    met = met.withColumn("pack", F.pmod(F.xxhash64("code"), F.lit(max(1, (1 << bits) // PACK))))
+    met = met.withColumn("pack", F.pmod(F.xxhash64("code"), F.lit(max(1, count // PACK))))
     key = ["size", "part", "pack"]
     crowds = met.groupBy(*key).agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1").withColumn("blocks", F.ceil(F.col("crowd") / BLOCK))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
